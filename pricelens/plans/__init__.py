@@ -6,12 +6,21 @@ Several jobs ship a DuckDB statement of what they compute, as
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
+_INCLUDE = re.compile(r"/\*include (\w+)\*/")
+
+
 def reference_sql(name: str) -> str:
-    """Text of the reference statement ``<name>.sql`` of this package."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Text of the reference statement ``<name>.sql`` of this package.
+
+    ``/*include other*/`` is replaced by the statement ``other.sql``, so one
+    statement can use another as a subquery.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_names() -> list[str]:

@@ -134,6 +134,28 @@ class Warehouse:
         self._commit(name, version, {"paths": [data], "batches": f"{data}.batches"})
         return self.read(name, version)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table as a new version; return the added rows read back."""
+        version = self.version(name)
+        manifest = self._manifest(name, version)
+        data = f"{self.root}/{name}/a{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        cols = [f.name for f in self.schema(name).fields]
+        df.select(*cols).write.mode("errorifexists").parquet(data)
+        paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
+        self._commit(name, version + 1, {"paths": paths + [data],
+                                         "batches": manifest.get("batches")})
+        return self.spark.read.schema(self.schema(name)).parquet(data)
+
+    def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
+        """Rows of the given batches from the batch folder of the current version."""
+        manifest = self._manifest(name, self.version(name))
+        folder = manifest.get("batches")
+        schema = self.schema(name)
+        if not folder or not self.files.exists(folder) or not batch_ids:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
+        return df.filter(df["batch_id"].isin(*batch_ids)).select(*[f.name for f in schema.fields])
+
     def write_batches(self, name: str, df: DataFrame) -> None:
         """Add or replace whole batches (by ``batch_id``) of a table in place.
 
@@ -144,7 +166,8 @@ class Warehouse:
         version = self.version(name)
         manifest = self._manifest(name, version)
         if not manifest.get("batches"):
-            manifest = {"paths": manifest["paths"],
+            paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
+            manifest = {"paths": paths,
                         "batches": f"{self.root}/{name}/v{version + 1:08d}-batches"}
             self._commit(name, version + 1, manifest)
         cols = [f.name for f in self.schema(name).fields]
