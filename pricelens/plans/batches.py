@@ -44,6 +44,17 @@ def log_rows(warehouse: Warehouse, loader: str, batch_ids: Sequence[int],
     warehouse.append("load_log", df)
 
 
+def log_batches(warehouse: Warehouse, loader: str, as_of: dict[int, _dt.datetime],
+                complete: bool) -> None:
+    """Append one load-log row per batch, each with its own load time."""
+    if not as_of:
+        return
+    rows = [(loader, int(b), t, complete) for b, t in sorted(as_of.items())]
+    df = warehouse.spark.createDataFrame(
+        rows, "loader string, batch_id bigint, as_of timestamp_ntz, complete boolean")
+    warehouse.append("load_log", df)
+
+
 def mark_complete(warehouse: Warehouse, loader: str, batch_ids: Sequence[int],
                   as_of: _dt.datetime) -> None:
     log_rows(warehouse, loader, batch_ids, as_of, True)

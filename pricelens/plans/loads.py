@@ -17,7 +17,7 @@ from pricelens.functions.price_text import NO_OFFER, parse_price
 from pricelens.operators.lookups import currency_by_code, currency_by_country
 from pricelens.operators.relational import assign_ids, max_id
 from pricelens.plans.batches import (PRICE_LOADERS, archive_batches, completed_batches,
-                                     mark_complete, pending_batch_ids, quarantine)
+                                     log_batches, pending_batch_ids, quarantine)
 from pricelens.profile import DEFAULT_PROFILE
 from pricelens.sources.tables import Tables
 from pricelens.sources.warehouse import Warehouse, open_warehouse
@@ -61,10 +61,14 @@ def staged_price_rejects(staged_prices: DataFrame, product_urls: DataFrame) -> D
             .filter(F.col("reason").isNotNull()).select("id", "batch_id", "reason"))
 
 
-def price_rows(classified: DataFrame, product_urls: DataFrame, as_of: _dt.datetime,
+def price_rows(classified: DataFrame, product_urls: DataFrame, stamps: DataFrame,
                currency_ids: dict[str, int | None] | None = None,
                fixed_currency: int | None = None) -> DataFrame:
-    """Observation rows (without id) for the loadable classified offers."""
+    """Observation rows (without id) for the loadable classified offers.
+
+    ``stamps`` maps each batch_id to its load time (one row per batch, so it
+    is broadcast).
+    """
     good = classified.filter(F.col("reason").isNull())
     if fixed_currency is not None:
         currency = F.lit(fixed_currency).cast("long")
@@ -72,39 +76,60 @@ def price_rows(classified: DataFrame, product_urls: DataFrame, as_of: _dt.dateti
         ids = currency_ids or {}
         currency = F.when(F.col("p.currency_code") == "BRL", F.lit(ids.get("BRL"))) \
             .when(F.col("p.currency_code") == "USD", F.lit(ids.get("USD"))).cast("long")
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    return (good.join(tracked_urls(product_urls), "url")
+    stamped = good.join(F.broadcast(stamps), "batch_id")
+    return (stamped.join(tracked_urls(product_urls), "url")
             .select(F.col("id").alias("staged_id"), "product_id",
                     currency.alias("currency_id"), F.col("p.amount").alias("amount"),
-                    F.to_date(stamp).alias("observed_date"), stamp.alias("observed_at"),
+                    F.to_date("observed_at").alias("observed_date"), "observed_at",
                     "sales_rank", "batch_id"))
 
 
-def _load(warehouse: Warehouse, loader: str, as_of: _dt.datetime | None,
-          fixed_currency: int | None, clear_staging: bool) -> DataFrame:
-    as_of = as_of or _dt.datetime.now()
+def batch_stamps(spark: SparkSession, as_of: dict[int, _dt.datetime]) -> DataFrame:
+    return spark.createDataFrame([(int(b), t) for b, t in as_of.items()],
+                                 "batch_id bigint, observed_at timestamp_ntz")
+
+
+def load_price_batches(warehouse: Warehouse, batch_ids: list[int],
+                       as_of: dict[int, _dt.datetime], loader: str,
+                       fixed_currency: int | None = None,
+                       clear_staging: bool = False) -> DataFrame:
+    """Load whole staged batches into the price history and log them complete.
+
+    Rejects are quarantined, observations appended by batch (so a replayed
+    batch replaces its own rows), staging batches archived, optionally removed
+    from staging, and only then is each batch logged complete.
+    """
     w = warehouse
-    staged_all = w.read("staged_prices")
-    batch_ids = pending_batch_ids(staged_all, w.read("load_log"), PRICE_LOADERS)
     if not batch_ids:
         return w.spark.createDataFrame([], w.schema("prices"))
+    staged_all = w.read("staged_prices")
     staged = staged_all.filter(F.col("batch_id").isin(*batch_ids)).checkpoint(eager=True)
     urls = w.read("product_urls")
     classified = classify_offers(staged, urls).checkpoint(eager=True)
     quarantine(w, "staged_prices", classified.filter(F.col("reason").isNotNull()), "reason")
     currencies = w.read("currencies")
     ids = {c: currency_by_code(currencies, c) for c in ("BRL", "USD")}
-    rows = price_rows(classified, urls, as_of, ids, fixed_currency)
-    start = max_id(w.read("prices"))
+    rows = price_rows(classified, urls, batch_stamps(w.spark, as_of), ids, fixed_currency)
+    others = w.read("prices").filter(~F.coalesce(F.col("batch_id").isin(*batch_ids), F.lit(False)))
+    start = max_id(others)
     numbered = assign_ids(rows, ["batch_id", "staged_id", "product_id"], start).drop("staged_id")
     w.write_batches("prices", numbered)
     archive_batches(w, "staged_prices", staged)
     if clear_staging:
         w.replace("staged_prices", staged_all.filter(~F.col("batch_id").isin(*batch_ids)))
-    mark_complete(w, loader, batch_ids, as_of)
+    log_batches(w, loader, {b: as_of[b] for b in batch_ids}, complete=True)
     return w.read_batches("prices", batch_ids)
 
 
+def _load(warehouse: Warehouse, loader: str, as_of: _dt.datetime | None,
+          fixed_currency: int | None, clear_staging: bool) -> DataFrame:
+    as_of = as_of or _dt.datetime.now()
+    w = warehouse
+    batch_ids = pending_batch_ids(w.read("staged_prices"), w.read("load_log"), PRICE_LOADERS)
+    return load_price_batches(w, batch_ids, {b: as_of for b in batch_ids}, loader,
+                              fixed_currency, clear_staging)
+
+
 def load_prices(warehouse: Warehouse, as_of: _dt.datetime | None = None) -> DataFrame:
     """Append pending staged batches to the price history, currency from the symbol."""
     return _load(warehouse, "load_prices", as_of, None, clear_staging=False)

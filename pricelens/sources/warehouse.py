@@ -41,6 +41,10 @@ class FileStore:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
