@@ -292,11 +292,10 @@ def stage_prices(warehouse: Warehouse, request_urls: DataFrame | None = None,
     request_urls = request_urls if request_urls is not None else w.read("product_urls")
     staged = w.read("staged_prices")
     batch_id = _next_batch(staged) if batch_id is None else int(batch_id)
-    requests = price_requests(request_urls)
+    requests = price_requests(request_urls).checkpoint(eager=True)
     wanted = requests.select(F.col("canonical").alias("url")).distinct()
-    offers = extract.extract_offers(pages.join(wanted, "url", "left_semi"))
+    offers = extract.extract_offers(pages.join(wanted, "url", "left_semi")).checkpoint(eager=True)
     found = requests.join(offers.withColumnRenamed("url", "canonical"), "canonical")
-    found = found.checkpoint(eager=True)
     retry = requests.join(offers.select(F.col("url").alias("canonical")), "canonical", "left_anti")
     retry.write.mode("overwrite").parquet(f"{w.table_path('price_retry')}/batch_id={batch_id}")
     quarantine(w, "staged_prices",
