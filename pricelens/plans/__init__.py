@@ -20,7 +20,11 @@ def reference_sql(name: str) -> str:
     statement can use another as a subquery.
     """
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
+    return _INCLUDE.sub(lambda m: _without_comments(reference_sql(m.group(1))), text)
+
+
+def _without_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
 def reference_names() -> list[str]:

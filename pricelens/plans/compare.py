@@ -184,6 +184,29 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
                         price_gap(F.col("h.amount"), converted).alias("gap_pct"))
 
 
+def daily_gap_summary(prices: DataFrame, currencies: DataFrame, fx_rates: DataFrame,
+                      home: str = "BRL", foreign: str = "USD",
+                      max_ratio: float = 2.0) -> DataFrame:
+    """Market-wide view of the home premium per day.
+
+    Over the per-product daily gaps (prices known at day end), per day: how
+    many books have both prices, how many pass the plausibility bound
+    ``home < max_ratio * converted``, and among those the mean gap, its
+    approximate median and the share of books dearer at home.  Each day is
+    one group of a partial aggregate with mergeable sketches.
+    """
+    gaps = daily_gap_history(prices, currencies, fx_rates, home, foreign)
+    plausible = F.col("home_price") < F.lit(float(max_ratio)) * F.col("converted_price")
+    kept_gap = F.when(plausible, F.col("gap_pct"))
+    return gaps.groupBy("day").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count(kept_gap).alias("plausible_books"),
+        F.avg(kept_gap).alias("mean_gap_pct"),
+        F.percentile_approx(kept_gap, 0.5, 10000).alias("median_gap_pct"),
+        (F.count(F.when(plausible & (F.col("gap_pct") > 0), True))
+         / F.count(kept_gap)).alias("dearer_at_home_share"))
+
+
 def materialize_comparison(warehouse: Warehouse, **params) -> DataFrame:
     """Store the comparison as a new table version and return the stored rows.
 
@@ -224,5 +247,10 @@ def daily_gap_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_gap_history(t.prices, t.currencies, t.fx_rates)
 
 
+def daily_gap_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return daily_gap_summary(t.prices, t.currencies, t.fx_rates)
+
+
 def materialize_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize_comparison(open_warehouse(spark, tables_dir))

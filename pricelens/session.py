@@ -30,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "pricelens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        # Stored pages are large rows; keep Arrow batches to Python small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
