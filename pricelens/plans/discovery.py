@@ -54,11 +54,12 @@ class CategoryCrawl:
                  recursive: bool = True):
         self.pages = fetched_pages
         self.seeds = distinct_seeds(seed_lines)
-        self.newest = extract.parseable(fetched_pages).select("url", "html")
+        # URLs whose newest stored page has html; the html itself is not kept.
+        self.newest = extract.parseable(fetched_pages).select("url").checkpoint(eager=True)
         structure = extract.page_structure(fetched_pages).checkpoint(eager=True)
         self.structure = structure
         self.categories = extract.extract_categories(fetched_pages, structure)
-        index = traversal.page_index(self.newest, self.categories)
+        index = traversal.page_index(self.newest, self.categories).checkpoint(eager=True)
         self.max_depth, self.recursive = max_depth, recursive
         self.visited = traversal.walk(self.seeds, index, max_depth, recursive)
         self.leaves = traversal.leaves(self.visited, max_depth, recursive)
