@@ -108,13 +108,11 @@ def stale_watchlist(product_urls: DataFrame, prices: DataFrame,
     """Tracked URLs whose product has no price in the URL's currency in the last ``days``."""
     if as_of is None:
         as_of = prices.agg(F.max("observed_at").alias("m")).collect()[0]["m"]
-    spark = prices.sparkSession
-    schema = ("url_id bigint, product_id bigint, currency_id bigint, url string, "
-              "last_observed_at timestamp_ntz")
     urls = product_urls.select(F.col("id").alias("url_id"), "product_id", "currency_id", "url")
     if as_of is None:
         return urls.withColumn("last_observed_at", F.lit(None).cast("timestamp_ntz"))
-    at = F.lit(as_of).cast("timestamp_ntz")
+    # A text literal keeps the wall-clock time whatever the session time zone.
+    at = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     since = at - F.expr(f"INTERVAL {int(days)} DAYS")
     seen = prices.groupBy(*GROUP).agg(
         F.max(F.when(F.col("observed_at") <= at, F.col("observed_at"))).alias("last_observed_at"),
@@ -122,7 +120,6 @@ def stale_watchlist(product_urls: DataFrame, prices: DataFrame,
     out = (urls.join(seen, GROUP, "left")
            .filter(F.coalesce(F.col("recent"), F.lit(0)) == 0)
            .select("url_id", "product_id", "currency_id", "url", "last_observed_at"))
-    del spark, schema
     return out
 
 

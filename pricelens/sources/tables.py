@@ -15,8 +15,12 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        from pricelens.session import ensure_checkpoint_dir
+
         self.spark = spark
         self.folder = folder.rstrip("/")
+        # Iterative and order-dependent jobs checkpoint to the shared folder.
+        ensure_checkpoint_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -11,8 +11,22 @@ from pricelens.plans import reference_names, reference_sql
 ORDERED = {"price_comparison"}
 
 
+# Statements that state only some columns of a query: statement -> (query, columns).
+PARTIAL = {"daily_gap_counts": ("daily_gap_summary",
+                                ["day", "books", "plausible_books", "mean_gap_pct"])}
+WHOLE = [n for n in reference_names() if n not in PARTIAL]
+
+
+@pytest.mark.parametrize("statement", sorted(PARTIAL))
+def test_partial_reference_sql(spark, statement):
+    folder = data_dir("sf0.01")
+    name, columns = PARTIAL[statement]
+    expected = duck(folder).execute(reference_sql(statement)).df()
+    assert_same_rows(job(name)(spark, folder), expected, columns=columns)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
-@pytest.mark.parametrize("name", reference_names())
+@pytest.mark.parametrize("name", WHOLE)
 def test_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     expected = duck(folder).execute(reference_sql(name)).df()
