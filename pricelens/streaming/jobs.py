@@ -10,7 +10,7 @@ Upserting jobs keep one row per key with a streaming aggregation
 (``max(struct(order..., payload...))`` in update mode), so the state store
 holds exactly the current newest row per key, late or out-of-order rows
 only win when they are newer, and each micro-batch's changed keys are merged
-into a versioned table.
+into a ``KeyedTable`` by rewriting only the key buckets they fall in.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,13 +126,66 @@ def streaming_catalog_load(warehouse: Warehouse, staging_path: str, checkpoint:
 
 # -- upserted newest tables -------------------------------------------------
 
-def _upsert(w: Warehouse, name: str, changed: DataFrame, keys: list[str],
-            keep: DataFrame | None = None) -> None:
-    """Replace the rows of ``changed`` keys in table ``name`` (new version)."""
-    current = w.read(name)
-    rest = current.join(changed.select(*keys), keys, "left_anti")
-    incoming = keep if keep is not None else changed
-    w.replace(name, rest.unionByName(incoming.select(*current.columns)))
+UPSERT_BUCKETS = 64
+
+
+class KeyedTable:
+    """A table upserted by key, stored in hash buckets of the key.
+
+    An upsert rewrites only the buckets its keys fall in (dynamic partition
+    overwrite on ``bucket``), so a micro-batch costs the buckets it touches,
+    not the whole table.  Removed keys stay as tombstone rows (``live`` false)
+    so that a bucket whose keys all disappear is still rewritten.  Rewriting
+    a bucket with the same newest rows is harmless, so a replayed micro-batch
+    changes nothing.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: list[str],
+                 buckets: int = UPSERT_BUCKETS):
+        self.w, self.keys, self.buckets = warehouse, list(keys), buckets
+        self.path = warehouse.table_path(name)
+        self.public = schemas.TABLES[name]
+        self.stored = T.StructType(self.public.fields + [
+            T.StructField("live", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored_rows(self) -> DataFrame | None:
+        if not self.w.files.exists(self.path):
+            return None
+        return self.w.spark.read.schema(self.stored).option("basePath", self.path).parquet(self.path)
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace the rows of ``rows``' keys; ``removed`` keys become tombstones."""
+        cols = [f.name for f in self.public.fields]
+        incoming = rows.select(*cols).withColumn("live", F.lit(True))
+        if removed is not None:
+            gone = removed.select(*self.keys).join(rows.select(*self.keys), self.keys, "left_anti")
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.public.fields
+                     if f.name not in self.keys]
+            incoming = incoming.unionByName(
+                gone.select(*self.keys, *nulls).select(*cols).withColumn("live", F.lit(False)))
+        incoming = incoming.withColumn("bucket", self.bucket()).checkpoint(eager=True)
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = self._stored_rows()
+        merged = incoming
+        if current is not None:
+            kept = (current.filter(F.col("bucket").isin(*touched))
+                    .join(incoming.select(*self.keys), self.keys, "left_anti"))
+            merged = kept.unionByName(incoming)
+        # Materialise first: the buckets being rewritten are also being read.
+        merged = merged.checkpoint(eager=True)
+        (merged.select(*[f.name for f in self.stored.fields]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        rows = self._stored_rows()
+        if rows is None:
+            return self.w.spark.createDataFrame([], self.public)
+        return rows.filter(F.col("live")).select(*[f.name for f in self.public.fields])
 
 
 def newest_per_key(stream: DataFrame, keys: list[str], order: list[str],
@@ -151,11 +204,13 @@ def streaming_newest_pages(warehouse: Warehouse, pages_path: str, checkpoint: st
     stream = file_stream(w.spark, pages_path, schemas.FETCHED_PAGES, max_files)
     newest = newest_per_key(stream, ["url"], ["fetched_at", "html"], ["html", "fetched_at"])
 
+    table = KeyedTable(w, "newest_pages", ["url"])
+
     def handle(changed: DataFrame, epoch: int) -> None:
-        _upsert(w, "newest_pages", changed.checkpoint(eager=True), ["url"])
+        table.upsert(changed)
 
     _run_available(newest, handle, checkpoint, mode="update")
-    return w.read("newest_pages")
+    return table.read()
 
 
 def streaming_offer_extraction(warehouse: Warehouse, pages_path: str, checkpoint: str,
@@ -169,14 +224,16 @@ def streaming_offer_extraction(warehouse: Warehouse, pages_path: str, checkpoint
     stream = file_stream(w.spark, pages_path, schemas.FETCHED_PAGES, max_files)
     newest = newest_per_key(stream, ["url"], ["fetched_at", "html"], ["html", "fetched_at"])
 
+    table = KeyedTable(w, "stream_offers", ["url"])
+
     def handle(changed: DataFrame, epoch: int) -> None:
         changed = changed.checkpoint(eager=True)
         offers = extract.extract_offers(changed).join(
             changed.select("url", "fetched_at"), "url")
-        _upsert(w, "stream_offers", changed, ["url"], keep=offers)
+        table.upsert(offers, removed=changed)
 
     _run_available(newest, handle, checkpoint, mode="update")
-    return w.read("stream_offers")
+    return table.read()
 
 
 def streaming_latest_prices(warehouse: Warehouse, prices_path: str, checkpoint: str,
@@ -187,12 +244,13 @@ def streaming_latest_prices(warehouse: Warehouse, prices_path: str, checkpoint:
     latest = newest_per_key(stream, ["product_id", "currency_id"], ["observed_at", "id"],
                             ["id", "amount", "observed_at", "sales_rank"])
 
+    table = KeyedTable(w, "stream_latest_prices", ["product_id", "currency_id"])
+
     def handle(changed: DataFrame, epoch: int) -> None:
-        _upsert(w, "stream_latest_prices", changed.checkpoint(eager=True),
-                ["product_id", "currency_id"])
+        table.upsert(changed)
 
     _run_available(latest, handle, checkpoint, mode="update")
-    return w.read("stream_latest_prices")
+    return table.read()
 
 
 # -- jobs over a folder of tables ---------------------------------------------

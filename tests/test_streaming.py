@@ -57,3 +57,39 @@ def test_streaming_newest_pages_and_offers_match_batch(spark, tmp_path):
     batch = extract.extract_offers(pages)
     cols = ["url", "price_text", "sales_rank", "error"]
     assert _rows(offers, cols) == _rows(batch, cols)
+
+
+def test_upserts_survive_restart_and_late_rows(spark, tmp_path):
+    """Pages arrive in several files, out of order and across a restart (made-up pages)."""
+    import datetime as dt
+
+    from pricelens.sources import schemas
+
+    t = dt.datetime(2026, 3, 1)
+    offer = '<span class="offer-price">{}</span><li id="SalesRank">#{} in Books</li>'
+    files = [
+        [("https://h.example/a", offer.format("$1.00", 10), t),
+         ("https://h.example/b", offer.format("$2.00", 20), t)],
+        [("https://h.example/a", offer.format("$3.00", 30), t + dt.timedelta(days=2)),
+         ("https://h.example/c", "<p>no offer</p>", t)],
+        # Late rows: an older page for a, and a newer empty page for b.
+        [("https://h.example/a", offer.format("$9.00", 90), t - dt.timedelta(days=5)),
+         ("https://h.example/b", "", t + dt.timedelta(days=1)),
+         ("https://h.example/c", "<p>no offer</p>", t)],
+    ]
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    w = Warehouse(spark, data_dir("sf0.001"), str(tmp_path / "wh"))
+    ck_pages, ck_offers = str(tmp_path / "ck1"), str(tmp_path / "ck2")
+    for rows in files:
+        (spark.createDataFrame(rows, schemas.FETCHED_PAGES).coalesce(1)
+         .write.mode("append").parquet(str(folder)))
+        # Each run is a restart on the same checkpoints that sees one more file.
+        pages = jobs.streaming_newest_pages(w, str(folder), ck_pages)
+        offers = jobs.streaming_offer_extraction(w, str(folder), ck_offers)
+    everything = spark.read.schema(schemas.FETCHED_PAGES).parquet(str(folder))
+    assert everything.count() == sum(len(rows) for rows in files)
+    assert _rows(pages, ["url", "html", "fetched_at"]) == _rows(
+        extract.newest_pages(everything), ["url", "html", "fetched_at"])
+    got = {r["url"]: (r["price_text"], r["sales_rank"]) for r in offers.collect()}
+    assert got == {"https://h.example/a": ("$3.00", 30), "https://h.example/c": ("0", None)}
