@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.profile import DEFAULT_PROFILE
@@ -111,3 +111,8 @@ def search_url(isbn: str | Column, base: str | None = None) -> Column:
 def is_redirect(url: str | Column) -> Column:
     """Sponsored-redirect URLs, which the crawler never visits (case-sensitive)."""
     return _col(url).contains(DEFAULT_PROFILE.redirect_marker)
+
+
+def skip_redirects(requests: DataFrame, column: str = "url") -> DataFrame:
+    """Requests without sponsored-redirect URLs, which are never fetched."""
+    return requests.filter(~is_redirect(column))

@@ -96,15 +96,37 @@ def price_comparison(products: DataFrame, prices: DataFrame, product_urls: DataF
     per_isbn = top_per_key(per_product, ["isbn"], ["product_id"],
                            ["product_id", "title", "authors", "home_price", "foreign_price",
                             "home_rank"], lowest=True)
-    converted = F.col("foreign_price") * F.lit(rate)
-    kept = (per_isbn.withColumn("converted_price", converted)
-            .filter(F.col("home_price") < F.lit(float(max_ratio)) * F.col("converted_price")))
-    out = (kept.join(store_links(product_urls, home_id, foreign_id), "product_id", "left")
+    kept = plausible_gaps(convert_currency(per_isbn, rate), max_ratio)
+    out = (attach_links(kept, product_urls, home_id, foreign_id)
            .select("title", "isbn", "authors", F.col("home_rank").alias("sales_rank"),
                    "home_price", "foreign_price", "converted_price", "home_url",
                    "foreign_url",
                    price_gap(F.col("home_price"), F.col("converted_price")).alias("gap_pct")))
-    return out.orderBy(F.col("gap_pct").desc_nulls_last(), F.col("isbn").asc())
+    return rank_by_gap(out)
+
+
+def convert_currency(pairs: DataFrame, rate: float) -> DataFrame:
+    """Add ``converted_price``: the foreign price times the foreign-to-home rate."""
+    return pairs.withColumn("converted_price", F.col("foreign_price") * F.lit(float(rate)))
+
+
+def plausible_gaps(pairs: DataFrame, max_ratio: float = 2.0) -> DataFrame:
+    """Keep pairs whose home price is strictly below ``max_ratio`` times the converted one.
+
+    A zero converted price never passes; there is no lower bound.
+    """
+    return pairs.filter(F.col("home_price") < F.lit(float(max_ratio)) * F.col("converted_price"))
+
+
+def attach_links(pairs: DataFrame, product_urls: DataFrame, home_id: int,
+                 foreign_id: int) -> DataFrame:
+    """Add each product's highest-id home and foreign URL, NULL where absent."""
+    return pairs.join(store_links(product_urls, home_id, foreign_id), "product_id", "left")
+
+
+def rank_by_gap(rows: DataFrame) -> DataFrame:
+    """Largest gap first; ties by ISBN."""
+    return rows.orderBy(F.col("gap_pct").desc_nulls_last(), F.col("isbn").asc())
 
 
 def comparison_schema() -> str:

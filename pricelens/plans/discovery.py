@@ -40,7 +40,7 @@ def distinct_seeds(seed_lines: DataFrame) -> DataFrame:
 
 def page_lookup(requests: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Each distinct non-redirect request URL with its newest stored page, or found=false."""
-    wanted = requests.select("url").filter(~urls.is_redirect("url")).distinct()
+    wanted = urls.skip_redirects(requests.select("url")).distinct()
     newest = extract.newest_pages(fetched_pages.join(wanted, "url", "left_semi"))
     return (wanted.join(newest, "url", "left")
             .select("url", "html", "fetched_at", F.col("fetched_at").isNotNull().alias("found")))
@@ -276,7 +276,7 @@ def stage_links(warehouse: Warehouse, batch_id: int | None = None) -> DataFrame:
 
 def price_requests(request_urls: DataFrame, base: str | None = None) -> DataFrame:
     """Distinct non-redirect request URLs with the canonical URL they are read at."""
-    wanted = request_urls.select("url").filter(~urls.is_redirect("url")).distinct()
+    wanted = urls.skip_redirects(request_urls.select("url")).distinct()
     return wanted.select("url", urls.canonical_url(F.col("url"), base).alias("canonical"))
 
 

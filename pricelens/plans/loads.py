@@ -40,13 +40,18 @@ def attach_products(staged_prices: DataFrame, product_urls: DataFrame) -> DataFr
             .select("id", "product_id"))
 
 
+def priced_only(staged_prices: DataFrame) -> DataFrame:
+    """Drop rows whose price text is exactly '0' (the page had no offer); '$0.00' stays."""
+    return staged_prices.filter(F.col("price_text") != NO_OFFER)
+
+
 def classify_offers(staged_prices: DataFrame, product_urls: DataFrame) -> DataFrame:
     """Staged rows with parse result and rejection reason (NULL when loadable).
 
     '0' rows are dropped (no offer).  Checks in order: currency, amount, URL.
     """
     known = product_urls.select("url").distinct().withColumn("_known", F.lit(True))
-    parsed = (staged_prices.filter(F.col("price_text") != NO_OFFER)
+    parsed = (priced_only(staged_prices)
               .withColumn("p", parse_price(F.col("price_text")))
               .join(known, "url", "left"))
     reason = (F.when(F.col("p.status") == "unknown_currency", F.lit("unknown_currency"))
@@ -76,12 +81,21 @@ def price_rows(classified: DataFrame, product_urls: DataFrame, stamps: DataFrame
         ids = currency_ids or {}
         currency = F.when(F.col("p.currency_code") == "BRL", F.lit(ids.get("BRL"))) \
             .when(F.col("p.currency_code") == "USD", F.lit(ids.get("USD"))).cast("long")
-    stamped = good.join(F.broadcast(stamps), "batch_id")
+    stamped = stamp_observations(good, stamps)
     return (stamped.join(tracked_urls(product_urls), "url")
             .select(F.col("id").alias("staged_id"), "product_id",
                     currency.alias("currency_id"), F.col("p.amount").alias("amount"),
-                    F.to_date("observed_at").alias("observed_date"), "observed_at",
-                    "sales_rank", "batch_id"))
+                    "observed_date", "observed_at", "sales_rank", "batch_id"))
+
+
+def stamp_observations(rows: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Give every row its batch's load time (``observed_at``) and date.
+
+    The time is the load's, not the scrape's: all rows of one batch share it.
+    ``stamps`` has one row per batch, so it is broadcast.
+    """
+    return (rows.join(F.broadcast(stamps), "batch_id")
+            .withColumn("observed_date", F.to_date("observed_at")))
 
 
 def batch_stamps(spark: SparkSession, as_of: dict[int, _dt.datetime]) -> DataFrame:
