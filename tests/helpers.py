@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.10g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
@@ -54,7 +54,18 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats sort by a rounded value, so sums in another order still line up.
+    return tuple((x is None, str(type(x)),
+                  float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None,
@@ -67,4 +78,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _same(g, w), f"row {i}: {g} != {w}"

@@ -35,9 +35,9 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same_rows(got, expected, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["price_comparison", "latest_prices", "price_changes",
-                                  "price_anomalies", "new_products", "staged_price_rejects"])
+@pytest.mark.parametrize("name", WHOLE)
 def test_matches_reference_sql_on_odd_tables(spark, name):
+    """The small tables with nulls, repeated rows and repeated keys."""
     folder = data_dir("odd")
     expected = duck(folder).execute(reference_sql(name)).df()
     assert_same_rows(job(name)(spark, folder), expected, ordered=name in ORDERED)
