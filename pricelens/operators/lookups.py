@@ -28,6 +28,23 @@ def currency_by_code(currencies: DataFrame, code: str) -> int | None:
     return _single_id(currencies.filter(F.col("code") == code), f"code {code!r}")
 
 
+def currency_pair(currencies: DataFrame, home: str, foreign: str) -> tuple[int | None, int | None]:
+    """Ids of the home and foreign currencies by exact code, in one small job.
+
+    At most two rows per code reach the driver; a code matching several rows
+    is an error, as in ``currency_by_code``.
+    """
+    rows = (currencies.filter(F.col("code").isin(home, foreign)).select("code", "id")
+            .limit(4).collect())
+    ids: dict[str, list[int]] = {}
+    for r in rows:
+        ids.setdefault(r["code"], []).append(int(r["id"]))
+    for code, found in ids.items():
+        if len(found) > 1:
+            raise AmbiguousLookup(f"several currencies match code {code!r}")
+    return (ids.get(home, [None])[0], ids.get(foreign, [None])[0])
+
+
 def currency_by_country(currencies: DataFrame, country: str) -> int | None:
     """Id of the one currency of a country; None if there is none."""
     return _single_id(currencies.filter(F.col("country") == country), f"country {country!r}")

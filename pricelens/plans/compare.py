@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators.lookups import currency_by_code, latest_rate
+from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
 from pricelens.operators.relational import top_per_key
 from pricelens.sources.tables import Tables
 from pricelens.sources.warehouse import Warehouse, open_warehouse
@@ -85,8 +85,7 @@ def price_comparison(products: DataFrame, prices: DataFrame, product_urls: DataF
     Ordered by ``gap_pct`` descending, then ISBN.
     """
     spark = prices.sparkSession
-    home_id = currency_by_code(currencies, home)
-    foreign_id = currency_by_code(currencies, foreign)
+    home_id, foreign_id = currency_pair(currencies, home, foreign)
     rate = latest_rate(fx_rates, foreign_id, home_id)
     if rate is None:
         return spark.createDataFrame([], comparison_schema())
@@ -173,8 +172,7 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
     partition holds one product's days, a bound set by the calendar.
     """
     spark = prices.sparkSession
-    home_id = currency_by_code(currencies, home)
-    foreign_id = currency_by_code(currencies, foreign)
+    home_id, foreign_id = currency_pair(currencies, home, foreign)
     rate = latest_rate(fx_rates, foreign_id, home_id)
     schema = ("product_id bigint, day date, home_price double, foreign_price double, "
               "converted_price double, gap_pct double")
@@ -255,8 +253,7 @@ def latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return pair_prices(t.prices, t.products, currency_by_code(t.currencies, "BRL"),
-                       currency_by_code(t.currencies, "USD"))
+    return pair_prices(t.prices, t.products, *currency_pair(t.currencies, "BRL", "USD"))
 
 
 def converted_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:

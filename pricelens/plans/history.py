@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators.lookups import currency_by_code, latest_rate
+from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
 from pricelens.operators.ordered import global_positions, previous_values
 from pricelens.plans.compare import latest_pairs
 from pricelens.sources.tables import Tables
@@ -171,8 +171,7 @@ def _fit(rows: DataFrame) -> DataFrame:
 def foreign_price_model(prices: DataFrame, products: DataFrame, currencies: DataFrame,
                         home: str = "BRL", foreign: str = "USD") -> DataFrame:
     """Log-log least-squares fit of a book's latest foreign price on its home price."""
-    home_id = currency_by_code(currencies, home)
-    foreign_id = currency_by_code(currencies, foreign)
+    home_id, foreign_id = currency_pair(currencies, home, foreign)
     spark = prices.sparkSession
     if home_id is None or foreign_id is None:
         return spark.createDataFrame([], "intercept double, slope double, rows_used bigint, "
@@ -187,8 +186,7 @@ def predicted_foreign_prices(prices: DataFrame, products: DataFrame, currencies:
     schema = ("product_id bigint, home_price double, predicted_foreign_price double, "
               "predicted_converted double")
     spark = prices.sparkSession
-    home_id = currency_by_code(currencies, home)
-    foreign_id = currency_by_code(currencies, foreign)
+    home_id, foreign_id = currency_pair(currencies, home, foreign)
     if home_id is None or foreign_id is None:
         return spark.createDataFrame([], schema)
     model = foreign_price_model(prices, products, currencies, home, foreign).collect()
