@@ -209,3 +209,47 @@ def test_books_per_seed_and_leaf_match_python(spark, scale):
              for r in job("books_per_category")(spark, folder).collect()}
     assert books == {leaf: (len(v), len({i for i in v if i is not None}))
                      for leaf, v in per_leaf.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_images_match_python(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    items = sorted((r["page_url"], r["pos"], r["isbn"], r["image_url"])
+                   for r in job("extract_listings")(spark, folder).collect()
+                   if r["isbn"] is not None and r["image_url"] is not None)
+    first = {}
+    for page, pos, isbn, image in items:
+        first.setdefault(isbn, image)
+    ok = {}
+    for r in t.image_responses.collect():
+        if r["status"] == 200:
+            ok.setdefault(r["url"], []).append(bytes(r["content"]) if r["content"] is not None else None)
+    want_missing = {isbn: (image, isbn + ".jpg") for isbn, image in first.items() if image not in ok}
+    got_missing = {r["isbn"]: (r["image_url"], r["file_name"])
+                   for r in job("missing_images")(spark, folder).collect()}
+    assert got_missing == want_missing
+    want_assets = {}
+    for isbn, image in first.items():
+        contents = [c for c in ok.get(image, []) if c is not None]
+        if image in ok and contents:
+            want_assets[isbn] = max(contents, key=lambda c: (len(c), c))
+    got_assets = {r["isbn"]: bytes(r["content"]) for r in job("image_assets")(spark, folder).collect()
+                  if r["content"] is not None}
+    assert got_assets == want_assets
+
+
+def test_stage_prices_reads_canonical_pages(spark):
+    folder = data_dir("sf0.01")
+    offers = {r["url"]: (r["price_text"], r["sales_rank"], r["error"])
+              for r in job("extract_offers")(spark, folder).collect()}
+    requests = {r["url"] for r in Tables(spark, folder).product_urls.select("url").collect()
+                if "picassoRedirect" not in r["url"]}
+    want = {}
+    for url in requests:
+        found = offers.get(py_canonical(url))
+        if found is not None and found[2] is None:
+            want[url] = (found[0], found[1])
+    staged = job("stage_prices")(spark, folder).collect()
+    assert {r["url"]: (r["price_text"], r["sales_rank"]) for r in staged} == want
+    assert len({r["id"] for r in staged}) == len(staged)

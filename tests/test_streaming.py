@@ -93,3 +93,19 @@ def test_upserts_survive_restart_and_late_rows(spark, tmp_path):
         extract.newest_pages(everything), ["url", "html", "fetched_at"])
     got = {r["url"]: (r["price_text"], r["sales_rank"]) for r in offers.collect()}
     assert got == {"https://h.example/a": ("$3.00", 30), "https://h.example/c": ("0", None)}
+
+
+def test_streaming_catalog_load_matches_batch(spark, tmp_path):
+    from pricelens.plans import catalog
+
+    folder = data_dir("sf0.01")
+    batch = Warehouse(spark, folder, str(tmp_path / "batch"))
+    want = catalog.load_catalog(batch)
+    stream = Warehouse(spark, folder, str(tmp_path / "stream"))
+    got = jobs.streaming_catalog_load(stream, stream.inputs.path("staged_products"),
+                                      str(tmp_path / "ck"))
+    cols = ["title", "isbn", "authors"]
+    assert _rows(got, cols) == _rows(want, cols)
+    again = jobs.streaming_catalog_load(stream, stream.inputs.path("staged_products"),
+                                        str(tmp_path / "ck2"))
+    assert again.count() == 0
