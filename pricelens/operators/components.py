@@ -6,7 +6,7 @@ its neighbours, then the label of its label.  Labels only decrease, so the
 loop ends, and pointer jumping makes long chains collapse in a logarithmic
 number of rounds.  Each round is checkpointed to the shared checkpoint folder
 so that lineage does not grow with the number of rounds.  Only one number
-per round (how many labels changed) reaches the driver.
+per round (how many labels changed) reaches the Spark driver.
 """
 
 from __future__ import annotations

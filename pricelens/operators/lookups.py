@@ -31,7 +31,7 @@ def currency_by_code(currencies: DataFrame, code: str) -> int | None:
 def currency_pair(currencies: DataFrame, home: str, foreign: str) -> tuple[int | None, int | None]:
     """Ids of the home and foreign currencies by exact code, in one small job.
 
-    At most two rows per code reach the driver; a code matching several rows
+    At most two rows per code reach the Spark driver; a code matching several rows
     is an error, as in ``currency_by_code``.
     """
     rows = (currencies.filter(F.col("code").isin(home, foreign)).select("code", "id")

@@ -27,7 +27,7 @@ def completed_batches(load_log: DataFrame, loaders: Sequence[str]) -> DataFrame:
 
 def pending_batch_ids(staged: DataFrame, load_log: DataFrame,
                       loaders: Sequence[str]) -> list[int]:
-    """Staged batch ids not yet loaded by ``loaders``; one row per batch reaches the driver."""
+    """Staged batch ids not yet loaded by ``loaders``; one row per batch reaches the Spark driver."""
     pending = staged.select("batch_id").distinct().join(
         completed_batches(load_log, loaders), "batch_id", "left_anti")
     return sorted(int(r["batch_id"]) for r in pending.collect() if r["batch_id"] is not None)
