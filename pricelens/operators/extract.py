@@ -254,10 +254,9 @@ def extract_search_hits(pages: DataFrame) -> DataFrame:
 
 
 def top_search_hit(pages: DataFrame) -> DataFrame:
-    """Each page's first hit, when that hit has a link."""
+    """Each page's first hit, when that hit has a link (its href may be absent)."""
     hits = extract_search_hits(pages)
-    return hits.filter((F.col("pos") == 0) & F.col("error").isNull()
-                       & F.col("href").isNotNull()).select("page_url", "href")
+    return hits.filter((F.col("pos") == 0) & F.col("error").isNull()).select("page_url", "href")
 
 
 def page_structure(pages: DataFrame) -> DataFrame:
