@@ -145,6 +145,34 @@ def distinct_books_per_seed(crawl: CategoryCrawl) -> DataFrame:
         "seed_url", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_isbns"))
 
 
+def seed_coverage(crawl: CategoryCrawl) -> DataFrame:
+    """How completely each seed's leaf categories are stored.
+
+    Per distinct seed: its leaves, its listing pages (leaf pages and their
+    further pages), how many of those pages are stored, and how many leaves
+    have every listing page stored.  ``covered_share`` is
+    ``complete_leaves / leaves`` (NULL without leaves).  Seeds without leaves
+    give zeros.
+    """
+    stored = crawl.newest.select(F.col("url").alias("page_url"), F.lit(True).alias("stored"))
+    pages = (crawl.leaf_pages().join(stored, "page_url", "left")
+             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
+    per_leaf = pages.groupBy("seed_url", "leaf_url").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(F.col("stored").cast("long")).alias("stored_pages"))
+    per_seed = per_leaf.groupBy("seed_url").agg(
+        F.count(F.lit(1)).alias("leaves"),
+        F.sum("pages").alias("listing_pages"),
+        F.sum("stored_pages").alias("stored_pages"),
+        F.sum((F.col("pages") == F.col("stored_pages")).cast("long")).alias("complete_leaves"))
+    out = crawl.seeds.join(per_seed, "seed_url", "left")
+    counts = ["leaves", "listing_pages", "stored_pages", "complete_leaves"]
+    out = out.select("seed_url", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                   for c in counts])
+    return out.withColumn("covered_share", F.try_divide(F.col("complete_leaves").cast("double"),
+                                                        F.col("leaves").cast("double")))
+
+
 def crawl_retry_list(crawl: CategoryCrawl) -> DataFrame:
     """URLs the crawl needs whose page is not stored: seeds, categories, further pages."""
     seeds = crawl.seeds.select(F.col("seed_url").alias("url"), F.lit(0).alias("rank"))
@@ -404,6 +432,10 @@ def approx_distinct_books_per_seed_job(spark, tables_dir):
     return distinct_books_per_seed(_crawl(spark, tables_dir))
 
 
+def seed_coverage_job(spark, tables_dir):
+    return seed_coverage(_crawl(spark, tables_dir))
+
+
 def crawl_retry_list_job(spark, tables_dir):
     return crawl_retry_list(_crawl(spark, tables_dir))
 

@@ -253,3 +253,30 @@ def test_stage_prices_reads_canonical_pages(spark):
     staged = job("stage_prices")(spark, folder).collect()
     assert {r["url"]: (r["price_text"], r["sales_rank"]) for r in staged} == want
     assert len({r["id"] for r in staged}) == len(staged)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_seed_coverage_matches_python(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    stored = {r["url"] for r in extract.parseable(t.fetched_pages).select("url").collect()}
+    pager = {}
+    for r in job("pagination_links")(spark, folder).collect():
+        pager.setdefault(r["url"], []).append(r["subpage_url"])
+    per_seed = {}
+    for r in job("category_leaves")(spark, folder).collect():
+        pages = {r["url"], *pager.get(r["url"], [])}
+        per_seed.setdefault(r["seed_url"], []).append(pages)
+    seeds = {r["url"] for r in job("seed_urls")(spark, folder).collect()}
+    want = {}
+    for seed in seeds:
+        leaves = per_seed.get(seed, [])
+        n_pages = sum(len(p) for p in leaves)
+        n_stored = sum(len(p & stored) for p in leaves)
+        complete = sum(1 for p in leaves if p <= stored)
+        want[seed] = (len(leaves), n_pages, n_stored, complete,
+                      complete / len(leaves) if leaves else None)
+    got = {r["seed_url"]: (r["leaves"], r["listing_pages"], r["stored_pages"],
+                           r["complete_leaves"], r["covered_share"])
+           for r in job("seed_coverage")(spark, folder).collect()}
+    assert got == want
