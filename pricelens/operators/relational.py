@@ -32,11 +32,29 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     are copied from the chosen row.  Output columns are ``keys`` + ``payload``
     (order columns that are plain names and not in ``payload`` are dropped).
     """
-    order_cols = [_col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    packed = F.struct(*order_cols, *[F.col(p).alias(p) for p in payload])
+    packed, names = pack_order(order, payload)
     agg = F.min(packed) if lowest else F.max(packed)
     out = df.groupBy(*keys).agg(agg.alias("_top"))
-    return out.select(*keys, *[F.col(f"_top.{p}").alias(p) for p in payload])
+    return out.select(*keys, *[F.col(f"_top.{names[p]}").alias(p) for p in payload])
+
+
+def pack_order(order: Sequence[ColumnLike], payload: Sequence[str]) -> tuple[Column, dict]:
+    """A struct ordered by ``order`` that also carries ``payload``.
+
+    A payload column that is itself an order column is stored once, so a
+    large column such as page html is not carried twice through a shuffle.
+    Returns the struct and, per payload column, its field name in it.
+    """
+    fields, names = [], {}
+    for i, c in enumerate(order):
+        fields.append(_col(c).alias(f"_o{i}"))
+        if isinstance(c, str):
+            names.setdefault(c, f"_o{i}")
+    for p in payload:
+        if p not in names:
+            fields.append(F.col(p).alias(p))
+            names[p] = p
+    return F.struct(*fields), names
 
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],

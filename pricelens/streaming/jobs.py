@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators import extract
+from pricelens.operators.relational import pack_order
 from pricelens.plans.batches import PRICE_LOADERS, completed_batches, log_batches
 from pricelens.plans.catalog import load_catalog
 from pricelens.plans.loads import load_price_batches
@@ -191,10 +192,9 @@ class KeyedTable:
 def newest_per_key(stream: DataFrame, keys: list[str], order: list[str],
                    payload: list[str]) -> DataFrame:
     """Streaming aggregate holding the newest row per key (nulls order lowest)."""
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(c) for c in payload])
+    packed, names = pack_order(order, payload)
     return (stream.groupBy(*keys).agg(F.max(packed).alias("_top"))
-            .select(*keys, *[F.col(f"_top.{c}").alias(c) for c in payload]))
+            .select(*keys, *[F.col(f"_top.{names[c]}").alias(c) for c in payload]))
 
 
 def streaming_newest_pages(warehouse: Warehouse, pages_path: str, checkpoint: str,
