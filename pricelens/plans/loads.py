@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.price_text import NO_OFFER, parse_price
-from pricelens.operators.lookups import currency_by_code, currency_by_country
+from pricelens.operators.lookups import currency_by_country, currency_pair
 from pricelens.operators.relational import assign_ids, max_id
 from pricelens.plans.batches import (PRICE_LOADERS, archive_batches, completed_batches,
                                      log_batches, pending_batch_ids, quarantine)
@@ -122,7 +122,7 @@ def load_price_batches(warehouse: Warehouse, batch_ids: list[int],
     classified = classify_offers(staged, urls).checkpoint(eager=True)
     quarantine(w, "staged_prices", classified.filter(F.col("reason").isNotNull()), "reason")
     currencies = w.read("currencies")
-    ids = {c: currency_by_code(currencies, c) for c in ("BRL", "USD")}
+    ids = dict(zip(("BRL", "USD"), currency_pair(currencies, "BRL", "USD")))
     rows = price_rows(classified, urls, batch_stamps(w.spark, as_of), ids, fixed_currency)
     others = w.read("prices").filter(~F.coalesce(F.col("batch_id").isin(*batch_ids), F.lit(False)))
     start = max_id(others)
