@@ -292,14 +292,8 @@ def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
 def stage_links(warehouse: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Stage the foreign match of every staged ISBN as one batch of links."""
     w = warehouse
-    links = w.read("staged_links")
-    batch_id = _next_batch(links) if batch_id is None else int(batch_id)
-    matches = match_foreign(w.read("staged_products"), w.read("fetched_pages"))
-    start = max_id(links.filter(F.col("batch_id") != batch_id))
-    rows = assign_ids(matches.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                      ["isbn"], start)
-    w.write_batches("staged_links", rows)
-    return w.read_batches("staged_links", [batch_id])
+    batch_id = _next_batch(w.read("staged_links")) if batch_id is None else int(batch_id)
+    return stage_links_for(w, w.read("staged_products"), batch_id)
 
 
 def price_requests(request_urls: DataFrame, base: str | None = None) -> DataFrame:
@@ -370,6 +364,11 @@ def crawl_catalog(warehouse: Warehouse, batch_id: int | None = None,
 
 
 def stage_links_for(warehouse: Warehouse, staged: DataFrame, batch_id: int) -> DataFrame:
+    """Stage, as batch ``batch_id``, the foreign match of each distinct ISBN in ``staged``.
+
+    Ids continue above every link id outside the batch, so a rerun of the
+    batch replaces it with the same numbering start.
+    """
     w = warehouse
     links = w.read("staged_links")
     matches = match_foreign(staged, w.read("fetched_pages"))
