@@ -280,3 +280,124 @@ def test_seed_coverage_matches_python(spark, scale):
                            r["complete_leaves"], r["covered_share"])
            for r in job("seed_coverage")(spark, folder).collect()}
     assert got == want
+
+
+def _walk_all(seeds, pages, children, max_depth):
+    """Every (seed, url) visited, with or without a stored page, and the leaves."""
+    visited, leaves = set(), set()
+    for seed in seeds:
+        if "picassoRedirect" in seed:
+            continue
+        depth = {seed: 0}
+        queue = deque([seed])
+        while queue:
+            url = queue.popleft()
+            visited.add((seed, url))
+            if url not in pages:
+                continue
+            kids = children.get(url)
+            if kids is None or depth[url] >= max_depth:
+                leaves.add((seed, url))
+                continue
+            for child in kids:
+                if "picassoRedirect" not in child and child not in depth:
+                    depth[child] = depth[url] + 1
+                    queue.append(child)
+    return visited, leaves
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_pages_listings_and_retry_match_python(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    pages = {r["url"] for r in extract.parseable(t.fetched_pages).select("url").collect()}
+    children = {r["url"]: (list(r["children"]) if r["has_child_list"] else None)
+                for r in extract.extract_categories(t.fetched_pages).collect()}
+    pager = {}
+    for r in job("pagination_links")(spark, folder).collect():
+        pager.setdefault(r["url"], []).append(r["subpage_url"])
+    seeds = {r["url"] for r in job("seed_urls")(spark, folder).collect()}
+    visited, leaves = _walk_all(seeds, pages, children, 1)
+    owner = {}
+    for _, leaf in leaves:
+        for page in {leaf, *pager.get(leaf, [])}:
+            owner[page] = min(owner.get(page, leaf), leaf)
+    got_pages = {r["url"] for r in job("listing_pages")(spark, folder).collect()}
+    assert got_pages == set(owner)
+    items = [(r["page_url"], r["pos"], r["isbn"], r["title"])
+             for r in job("extract_listings")(spark, folder).collect()]
+    want = [(owner[p], p, pos, isbn, title) for p, pos, isbn, title in items if p in owner]
+    got = [(r["leaf_url"], r["page_url"], r["pos"], r["isbn"], r["title"])
+           for r in job("category_listings")(spark, folder).collect()]
+    assert sorted(got, key=_null_last) == sorted(want, key=_null_last)
+    needed = {}
+    for seed in seeds:
+        needed.setdefault(seed, "seed")
+    for _, url in visited:
+        needed.setdefault(url, "category")
+    for _, leaf in leaves:
+        for page in pager.get(leaf, []):
+            needed.setdefault(page, "subpage")
+    want_retry = {u: k for u, k in needed.items() if u not in pages and "picassoRedirect" not in u}
+    got_retry = {r["url"]: r["kind"] for r in job("crawl_retry_list")(spark, folder).collect()}
+    assert got_retry == want_retry
+
+
+SEARCH = ("https://foreign.example/s?i=stripbooks&rh=p_66%3A{}&s=relevanceexprank"
+          "&Adv-Srch-Books-Submit.x=16&Adv-Srch-Books-Submit.y=15&unfiltered=1&ref=sr_adv_b")
+
+
+def _py_matches(spark, folder, isbns):
+    first = {}
+    for r in job("extract_search_hits")(spark, folder).collect():
+        if r["pos"] == 0:
+            first[r["page_url"]] = r
+    out = {}
+    for isbn in isbns:
+        hit = first.get(SEARCH.format(isbn))
+        if hit is not None and hit["error"] is None:
+            out[isbn] = py_canonical(hit["href"], "https://foreign.example")
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_foreign_matching_matches_python(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    products = t.products.select("id", "isbn").collect()
+    isbns = {r["isbn"] for r in products if r["isbn"] is not None}
+    want = _py_matches(spark, folder, isbns)
+    got = {r["isbn"]: r["url"] for r in job("match_foreign")(spark, folder).collect()}
+    assert got == want
+    by_id = {r["id"]: r["isbn"] for r in products}
+    pairs = {(by_id[r["product_id"]], r["url"]) for r in t.product_urls.collect()
+             if r["product_id"] in by_id}
+    pairs |= set(want.items())
+    want_work = {(i, u) for i, u in pairs if u is not None and "picassoRedirect" not in u}
+    got_work = {(r["isbn"], r["url"]) for r in job("refresh_worklist")(spark, folder).collect()}
+    assert got_work == want_work
+    staged_isbns = {r["isbn"] for r in t.staged_products.select("isbn").collect()
+                    if r["isbn"] is not None}
+    links = job("stage_links")(spark, folder).collect()
+    assert {r["isbn"]: r["url"] for r in links} == _py_matches(spark, folder, staged_isbns)
+    old_max = max(r["id"] for r in t.staged_links.select("id").collect())
+    assert len({r["id"] for r in links}) == len(links) and min(r["id"] for r in links) > old_max
+
+
+def _null_last(row: tuple) -> tuple:
+    return tuple((v is None, v if v is not None else "") for v in row)
+
+
+def test_stage_products_matches_listings(spark):
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    fetched = {r["url"]: r["fetched_at"] for r in extract.newest_pages(t.fetched_pages).collect()}
+    want = [(r["title"], r["url"], r["isbn"], r["authors"], fetched[r["page_url"]])
+            for r in job("extract_listings")(spark, folder).collect() if r["error"] is None]
+    staged = job("stage_products")(spark, folder).collect()
+    got = [(r["title"], r["product_url"], r["isbn"], r["authors"], r["crawled_at"])
+           for r in staged]
+    assert sorted(got, key=_null_last) == sorted(want, key=_null_last)
+    assert len({r["batch_id"] for r in staged}) == 1
+    old_max = max(r["id"] for r in t.staged_products.select("id").collect())
+    assert len({r["id"] for r in staged}) == len(staged) and min(r["id"] for r in staged) > old_max
