@@ -87,8 +87,10 @@ def incremental_price_load(warehouse: Warehouse, staging_path: str, checkpoint:
         if fresh:
             rows = [(b, t) for b, t in fresh.items()]
             w.append(ATTEMPTS, spark.createDataFrame(rows, "batch_id bigint, as_of timestamp_ntz"))
-            log_batches(w, "load_prices", fresh, complete=False)
         as_of = {**attempts, **fresh}
+        # Every try is an attempt in the load log, a replay included, with the
+        # load time first recorded for the batch.
+        log_batches(w, "load_prices", as_of, complete=False)
         load_price_batches(w, pending, as_of, "load_prices")
         loaded.extend(pending)
 

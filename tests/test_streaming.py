@@ -35,6 +35,13 @@ def test_incremental_load_matches_batch_load_and_restarts(spark, tmp_path):
     assert replay.count() == got.count()
     per_batch = got.groupBy("batch_id").agg(F.countDistinct("observed_at").alias("n"))
     assert per_batch.filter(F.col("n") != 1).count() == 0
+    stamps = {r["batch_id"]: r["observed_at"] for r in
+              got.select("batch_id", "observed_at").distinct().collect()}
+    log = stream.read("load_log").filter(F.col("batch_id").isin(*stamps)).collect()
+    for batch, stamp in stamps.items():
+        rows = [(r["complete"], r["as_of"]) for r in log if r["batch_id"] == batch
+                and r["loader"] == "load_prices" and r["as_of"] == stamp]
+        assert (False, stamp) in rows and (True, stamp) in rows
 
 
 def test_streaming_latest_prices_match_batch(spark, tmp_path):
