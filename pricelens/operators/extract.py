@@ -137,6 +137,7 @@ def _arrow_job(per_page, schema: T.StructType, many: bool):
     names = [f.name for f in schema.fields]
 
     def run(batches):
+        arrow_schema = _arrow_schema(schema)
         for batch in batches:
             cols = batch.to_pydict()
             rows = []
@@ -150,8 +151,7 @@ def _arrow_job(per_page, schema: T.StructType, many: bool):
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_pydict(
-                    {n: list(c) for n, c in zip(names, columns)},
-                    schema=_arrow_schema(schema))
+                    {n: list(c) for n, c in zip(names, columns)}, schema=arrow_schema)
 
     return run
 
