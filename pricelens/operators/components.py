@@ -1,12 +1,14 @@
 """Connected components of a large graph with DataFrame joins.
 
-Minimum-label propagation with pointer jumping: every vertex starts with its
-own id as label; each round a vertex takes the least label among itself and
-its neighbours, then the label of its label.  Labels only decrease, so the
-loop ends, and pointer jumping makes long chains collapse in a logarithmic
-number of rounds.  Each round is checkpointed to the shared checkpoint folder
-so that lineage does not grow with the number of rounds.  Only one number
-per round (how many labels changed) reaches the Spark driver.
+Two steps alternate until the edges no longer change.  The large-star step
+links every neighbour above a vertex to the least vertex around it; the
+small-star step does the same for the vertex and its neighbours below it.
+Both keep the components as they are, and in the end every vertex has one
+edge, to the least id of its component.  Rounds grow with the logarithm of
+the longest path and not with its length.
+
+Each round is checkpointed to the shared checkpoint folder, so lineage stays
+short.  Two numbers per round reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -15,38 +17,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), "src").alias("least"))
+    return (both.filter("dst > src").join(least, "src")
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = (edges.join(least, "src").filter("dst > least")
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return moved.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex with an edge to another; component is its least id.
+
+    ``edges`` has ``src`` and ``dst`` in either direction.
+    """
+    edges = (edges.filter("src != dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            break
+        before = state
+        edges = _small_star(_large_star(edges)).checkpoint()
+    roots = edges.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return roots.unionByName(roots.select(F.col("component").alias("id"), "component").distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; component is the least id in it.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
     direction).  Edges to unknown vertices are ignored.
     """
     ids = vertices.select("id").distinct()
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    known = ids.withColumnRenamed("id", "src")
-    both = (both.filter(F.col("src") != F.col("dst"))
-            .join(known, "src", "left_semi")
-            .join(known.withColumnRenamed("src", "dst"), "dst", "left_semi")
-            .distinct().checkpoint(eager=True))
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour = (both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")),
-                               "dst")
-                     .groupBy("src").agg(F.min("l").alias("m")))
-        stepped = (labels.join(neighbour.withColumnRenamed("src", "id"), "id", "left")
-                   .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
-        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = (stepped.join(hop, "label", "left")
-                  .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    known = (edges.select("src", "dst")
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    return (ids.join(component_roots(known), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def star_edges(members: DataFrame, group: str, member: str = "id") -> DataFrame:
