@@ -4,10 +4,11 @@ SuperMinHash signatures are cut into bands; documents that share a band are
 candidates, and every link is confirmed on the full shingle sets.  Documents
 with equal sets are one candidate, so exact copies cost nothing further.
 
-Candidates are never expanded into all pairs.  Each band value first compares
-its members with its least one.  Only where members still belong to different
-groups are they compared further, with eight times as many leading members in
-each round, until no such pair is left untried.
+Candidates are never expanded into all pairs.  All members of a band are first
+compared with its most central one, which shares the most bands with others.
+That joins nearly all that belongs together.  Members that are still apart
+from it are then compared with the rest in blocks of bounded size, and only
+the links found leave a task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import mix, prefix_sums, span_codes, text_blocks
@@ -25,6 +26,8 @@ from pricelens.llm.tables import read_table
 from pricelens.operators.components import component_roots
 from pricelens.session import ensure_checkpoint_dir
 
+#: Shingles in a block of documents that are compared with another block.
+BLOCK_SHINGLES = 1 << 20
 SIGNED_DDL = "doc_id bigint, n_shingles bigint, set_code bigint, bands array<bigint>"
 
 
@@ -74,6 +77,68 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("src", "dst"))
 
 
+def central_pairs(banded: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of each member of a shared band and the band's most central member."""
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = banded.join(shared, "band").checkpoint()
+    ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
+    centres = (members.join(ties, "id").groupBy("band")
+               .agg((-F.max(F.struct("ties", -F.col("id")))["col2"]).alias("dst")))
+    return (members.join(centres, "band").select(F.col("id").alias("src"), "dst")
+            .filter("src != dst").distinct())
+
+
+def links_apart(pairs: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one centre that the centre itself does not join.
+
+    Documents apart from their centre meet all members of that centre, block by
+    block.  One link is returned for each such document and group it reaches.
+    """
+    groups = pairs.select("dst", F.col("src").alias("id")).unionByName(
+        pairs.select("dst", F.col("dst").alias("id")).distinct())
+    placed = (groups.join(roots, "id", "left")
+              .select("dst", "id", F.coalesce("component", "id").alias("root")))
+    middle = F.max(F.when(F.col("id") == F.col("dst"), F.col("root"))).alias("middle")
+    weighed = placed.join(sets.select("id", F.size("codes").alias("n")), "id")
+    split = (weighed.groupBy("dst").agg(middle, F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"),
+                                        F.count("*").alias("members"), F.min("root").alias("least"),
+                                        F.max("root").alias("most"))
+             .filter("members > 2 and least < most").drop("members", "least", "most"))
+    members = placed.join(split, "dst").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    theirs = members.select("dst", "id", "root", F.lit(False).alias("apart"), F.col("part").alias("theirs"),
+                            every.alias("mine"))
+    mine = members.filter("root != middle").select(
+        "dst", "id", "root", F.lit(True).alias("apart"), every.alias("theirs"), F.col("part").alias("mine"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        apart = table["apart"].to_numpy()
+        ids, roots_, codes = table["id"].to_numpy(), table["root"].to_numpy(), table["codes"].combine_chunks()
+        sizes = np.diff(np.asarray(codes.offsets))
+        ends = np.cumsum(sizes)
+        flat = codes.flatten().to_numpy()
+        rest = np.repeat(~apart, sizes)
+        owners = np.repeat(np.arange(len(ids)), sizes)[rest]
+        order = np.argsort(flat[rest], kind="stable")
+        known, owners = flat[rest][order], owners[order]
+        found = []
+        for row in np.flatnonzero(apart):
+            own = flat[ends[row] - sizes[row]:ends[row]]
+            low, high = np.searchsorted(known, own, "left"), np.searchsorted(known, own, "right")
+            counts = high - low
+            at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            shared = np.bincount(owners[at], minlength=len(ids))
+            near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[row] - shared)) & ~apart
+                                  & (roots_ != roots_[row]))
+            _, once = np.unique(roots_[near], return_index=True)
+            found += [(ids[row], ids[other]) for other in near[once]]
+        src, dst = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return (theirs.unionByName(mine).join(sets, "id").groupBy("dst", "mine", "theirs")
+            .applyInArrow(compare, "src bigint, dst bigint"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, bands: int = 32,
                     rows: int = 4) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union, transitively.
@@ -93,33 +158,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, bands:
     sets_of = ["set_code", "n_shingles"]
     heads = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets_of)
              .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("id")))
-    banded = heads.select(F.explode("bands").alias("band"), "id")
-    shared = (banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-              .filter("least < most").drop("most"))
-    members = banded.join(shared, "band").checkpoint()
-    likely = members.select(F.col("id").alias("doc_id")).distinct()
+    pairs = central_pairs(heads.select(F.explode("bands").alias("band"), "id")).checkpoint()
+    likely = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
     sets = shingled_documents(docs.join(likely, "doc_id", "left_semi"), shingle).checkpoint()
-
-    pairs = members.filter("id > least").select(F.col("id").alias("src"), F.col("least").alias("dst"))
-    roots = component_roots(confirmed(pairs.distinct(), sets, percent))
-    tried, width = 1, 8
-    while True:
-        grouped = (members.join(roots, "id", "left")
-                   .select("band", "id", F.coalesce("component", "id").alias("root")))
-        split = grouped.groupBy("band").agg((F.min("root") < F.max("root")).alias("split")).filter("split")
-        ranked = grouped.join(split, "band", "left_semi").withColumn(
-            "nth", F.row_number().over(Window.partitionBy("band").orderBy("id"))).checkpoint()
-        if ranked.filter(F.col("nth") > tried + 1).isEmpty():
-            break
-        ahead = (ranked.filter(F.col("nth").between(tried + 1, tried + width))
-                 .select("band", F.col("id").alias("dst"), F.col("root").alias("other"),
-                         F.col("nth").alias("place")))
-        pairs = (ranked.join(ahead, "band").filter("nth > place and root != other")
-                 .select(F.col("id").alias("src"), "dst").distinct())
-        links = confirmed(pairs, sets, percent)
-        roots = component_roots(links.unionByName(roots.select(F.col("id").alias("src"),
-                                                               F.col("component").alias("dst"))))
-        tried, width = tried + width, width * 8
+    links = confirmed(pairs, sets, percent).checkpoint()
+    further = links_apart(pairs, component_roots(links), sets, percent)
+    roots = component_roots(links.unionByName(further))
 
     heads = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets_of)
              .agg(F.min("doc_id").alias("id")).join(roots, "id", "left")
