@@ -22,16 +22,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import (BYTE_CODES, elected, prefix_sums, span_codes, text_blocks,
                                         window_codes, within_rows, word_codes)
 
-PLACE = pa.struct([("doc_id", pa.int64()), ("doc_key", pa.int64()), ("start", pa.int32()),
-                   ("size", pa.int32())])
-PLACE_DDL = "struct<doc_id:bigint,doc_key:bigint,start:int,size:int>"
-UNITS_DDL = f"code bigint, place {PLACE_DDL}, others array<{PLACE_DDL}>"
+PLACE = [pa.field("doc_id", pa.int64()), pa.field("doc_key", pa.int64()), pa.field("start", pa.int32()),
+         pa.field("size", pa.int32())]
+NAMES = [field.name for field in PLACE]
+OTHERS = "array<struct<doc_id:bigint,doc_key:bigint,start:int,size:int>>"
+UNITS_DDL = f"code bigint, doc_id bigint, doc_key bigint, start int, size int, others {OTHERS}"
 #: One stretch in this many windows, on average, ends at a given window.
 CUT_EVERY = np.uint64(16)
 
@@ -49,9 +50,9 @@ def byte_values(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Texts dealt out by a key of id and text, so that null and repeated ids are told apart."""
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .withColumn("doc_key", F.xxhash64("doc_id", "text")).repartition("doc_key"))
+    """Texts dealt out by a number of their own, so that null and repeated ids are told apart."""
+    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"),
+                        F.monotonically_increasing_id().alias("doc_key")).repartition("doc_key"))
 
 
 def covered(ranges: pa.Array, firsts: np.ndarray, total: int, reach: int = 0) -> np.ndarray:
@@ -85,12 +86,6 @@ def _single(sums, alive, size):
     return np.arange(len(alive)), window_codes(sums, size)[alive]
 
 
-def _places(ids, keys, start, size) -> pa.StructArray:
-    return pa.StructArray.from_arrays(
-        [ids, pa.array(keys), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))],
-        fields=list(PLACE))
-
-
 def _grouped(codes: np.ndarray, places: pa.StructArray) -> pa.RecordBatch:
     """One row per code: its first place, and the other places where there are any."""
     ids = places.field("doc_id")
@@ -104,14 +99,15 @@ def _grouped(codes: np.ndarray, places: pa.StructArray) -> pa.RecordBatch:
                        mask=np.append(extra == 0, False))
     others = pa.ListArray.from_arrays(offsets, places.take(pa.array(order[~new])))
     return pa.RecordBatch.from_arrays(
-        [pa.array(codes[heads].view(np.int64)), places.take(pa.array(order[heads])), others],
-        ["code", "place", "others"])
+        [pa.array(codes[heads].view(np.int64)), *places.take(pa.array(order[heads])).flatten(), others],
+        ["code", *NAMES, "others"])
 
 
 def units(texts: DataFrame, values: Values, size: int, form: str, length: int = 0) -> DataFrame:
     """Units of the windows in ``texts``, or in its column ``ranges`` where it has one.
 
     ``form`` is elect (by runs of ``length``), cut or single, as the module says.
+    Elected units are only counted, so they leave out the document's id.
     """
     ranged = "ranges" in texts.columns
 
@@ -134,9 +130,11 @@ def units(texts: DataFrame, values: Values, size: int, form: str, length: int =
                     heads, names = (_cut if form == "cut" else _single)(sums, alive, size)
                 rows = np.searchsorted(firsts, alive[heads], side="right") - 1
                 codes.append(names)
-                places.append(_places(
-                    batch["doc_id"].take(pa.array(rows + first)), keys[rows + first],
-                    alive[heads] - firsts[rows], np.diff(np.append(heads, len(alive)))))
+                ids = (pa.nulls(len(rows), pa.int64()) if form == "elect"
+                       else batch["doc_id"].take(pa.array(rows + first)))
+                places.append(pa.StructArray.from_arrays(
+                    [ids, pa.array(keys[rows + first]), pa.array((alive[heads] - firsts[rows]).astype(np.int32)),
+                     pa.array(np.diff(np.append(heads, len(alive))).astype(np.int32))], fields=PLACE))
             if codes:
                 yield _grouped(np.concatenate(codes), pa.concat_arrays(places))
 
@@ -144,31 +142,30 @@ def units(texts: DataFrame, values: Values, size: int, form: str, length: int =
     return texts.select(*columns).mapInArrow(run, UNITS_DDL)
 
 
-def _every(place: Column, others: Column) -> Column:
-    return F.inline(F.concat(F.array(place), F.coalesce(others, F.array().cast(f"array<{PLACE_DDL}>"))))
+def _rest():
+    return F.coalesce("others", F.array().cast(OTHERS))
 
 
 def repeated(found: DataFrame) -> DataFrame:
     """Places of all units whose name occurs more than once."""
     counted = found.withColumn("n", F.count("*").over(Window.partitionBy("code")))
     return (counted.filter((F.col("n") > 1) | F.col("others").isNotNull())
-            .select(_every(F.col("place"), F.col("others"))))
+            .select(F.inline(F.concat(F.array(F.struct(*NAMES)), _rest()))))
 
 
 def first_places(found: DataFrame) -> DataFrame:
     """The first place of each name, by document id and start."""
-    return _ranked(found).filter("nth = 1").select("place.*")
+    return _ranked(found).filter("nth = 1").select(*NAMES)
 
 
 def later_places(found: DataFrame) -> DataFrame:
     """All places of each name but the first."""
-    rest = F.coalesce("others", F.array().cast(f"array<{PLACE_DDL}>"))
     return _ranked(found).select(F.inline(
-        F.when(F.col("nth") > 1, F.concat(F.array("place"), rest)).otherwise(rest)))
+        F.when(F.col("nth") > 1, F.concat(F.array(F.struct(*NAMES)), _rest())).otherwise(_rest())))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
-    order = Window.partitionBy("code").orderBy("place.doc_id", "place.start", "place.doc_key")
+    order = Window.partitionBy("code").orderBy("doc_id", "start", "doc_key")
     return found.withColumn("nth", F.row_number().over(order))
 
 
