@@ -90,6 +90,8 @@ class Element:
             if len(node.children) != 1:
                 return None
             child = node.children[0]
+            if isinstance(child, Comment):
+                return None
             if isinstance(child, str):
                 return str(child)
             node = child
@@ -143,16 +145,19 @@ class _Builder(HTMLParser):
         else:
             children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![name[`` as a comment up to the next ``>``, as browsers do, except for CDATA."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i)
+
     def handle_comment(self, data):
         self.stack[-1].children.append(Comment(data))
 
 
 def parse(html: str) -> Element:
-    """Parse a page into its document element; malformed markup never raises."""
+    """Parse a page into its document element."""
     builder = _Builder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # html.parser can raise on pathological markup
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root

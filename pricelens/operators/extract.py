@@ -12,6 +12,8 @@ character reference, so a page is parsed if it contains the marker or
 
 from __future__ import annotations
 
+from html.entities import html5
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,12 @@ def parseable(pages: DataFrame) -> DataFrame:
 
 
 def may_contain(marker: str) -> Column:
-    html = F.col("html")
-    return (F.instr(html, marker) > 0) | (F.instr(html, "&#") > 0)
+    """Can the page hold ``marker``, as it stands or with characters spelled as references?"""
+    spelled = {name.rstrip(";") for name, text in html5.items() if text in marker}
+    found = F.instr("html", marker) > 0
+    for start in ["&#", *(f"&{name}" for name in sorted(spelled))]:
+        found |= F.instr("html", start) > 0
+    return found
 
 
 # -- per-page extractors (run inside tasks) --------------------------------

@@ -60,13 +60,18 @@ def mark_complete(warehouse: Warehouse, loader: str, batch_ids: Sequence[int],
     log_rows(warehouse, loader, batch_ids, as_of, True)
 
 
-def quarantine(warehouse: Warehouse, source: str, rows: DataFrame, reason: Column | str) -> None:
-    """Keep rejected staged rows with their reason, replacing earlier rejects of the batch."""
+def quarantine(warehouse: Warehouse, source: str, rows: DataFrame, reason: Column | str,
+               table: str = "rejects") -> None:
+    """Keep rejected rows with their reason, replacing earlier rejects of the batch.
+
+    Loads write to ``<source>_rejects``; staging writes what it could not read
+    to ``<source>_unread``, so that neither replaces the other's rows.
+    """
     reason_col = F.col(reason) if isinstance(reason, str) else reason
     rejected = rows.select(F.lit(source).alias("source"),
                            F.col("id").cast("string").alias("row_key"),
                            reason_col.alias("reason"), "batch_id")
-    warehouse.write_batches(f"{source}_rejects", rejected)
+    warehouse.write_batches(f"{source}_{table}", rejected)
 
 
 def archive_batches(warehouse: Warehouse, source: str, staged: DataFrame) -> None:

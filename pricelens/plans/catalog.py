@@ -136,8 +136,10 @@ def load_catalog(warehouse: Warehouse, as_of: _dt.datetime | None = None) -> Dat
     new_rows = w.append("products", added)
     catalogue = w.read("products")
     currencies = w.read("currencies")
+    # A link replaces a URL only where its book was staged too; other books keep theirs.
+    matched = links.join(usable.select("isbn").distinct(), "isbn", "left_semi")
     incoming = home_urls(usable, catalogue, currencies).unionByName(
-        foreign_urls(links, catalogue, currencies))
+        foreign_urls(matched, catalogue, currencies))
     urls = replace_urls(w.read("product_urls"), incoming)
     w.replace("product_urls", number_new_urls(w, urls))
     archive_batches(w, "staged_products", staged)

@@ -223,8 +223,8 @@ def daily_gap_summary(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
         F.count(kept_gap).alias("plausible_books"),
         F.avg(kept_gap).alias("mean_gap_pct"),
         F.percentile_approx(kept_gap, 0.5, 10000).alias("median_gap_pct"),
-        (F.count(F.when(plausible & (F.col("gap_pct") > 0), True))
-         / F.count(kept_gap)).alias("dearer_at_home_share"))
+        F.try_divide(F.count(F.when(plausible & (F.col("gap_pct") > 0), True)),
+                     F.count(kept_gap)).alias("dearer_at_home_share"))
 
 
 def materialize_comparison(warehouse: Warehouse, **params) -> DataFrame:

@@ -279,13 +279,13 @@ def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
     bad = listings.filter(F.col("error").isNotNull()).select(
         F.concat(F.col("page_url"), F.lit("#"), F.col("pos").cast("string")).alias("id"),
         F.lit(batch_id).cast("long").alias("batch_id"), "error")
-    quarantine(w, "staged_products", bad, "error")
+    quarantine(w, "staged_products", bad, "error", "unread")
     good = listings.filter(F.col("error").isNull()).select(
         "page_url", "pos", "title", F.col("url").alias("product_url"), "isbn", "authors",
         "crawled_at", F.lit(batch_id).cast("long").alias("batch_id"))
     start = max_id(staged.filter(F.col("batch_id") != batch_id))
     rows = assign_ids(good, ["page_url", "pos"], start).drop("page_url", "pos")
-    w.write_batches("staged_products", rows)
+    w.write_batches("staged_products", rows, [batch_id])
     return w.read_batches("staged_products", [batch_id])
 
 
@@ -324,12 +324,12 @@ def stage_prices(warehouse: Warehouse, request_urls: DataFrame | None = None,
     quarantine(w, "staged_prices",
                found.filter(F.col("error").isNotNull())
                .select(F.col("url").alias("id"), F.lit(batch_id).cast("long").alias("batch_id"),
-                       "error"), "error")
+                       "error"), "error", "unread")
     good = found.filter(F.col("error").isNull()).select(
         "url", "price_text", "sales_rank", F.lit(batch_id).cast("long").alias("batch_id"))
     start = max_id(staged.filter(F.col("batch_id") != batch_id))
     rows = assign_ids(good, ["url"], start)
-    w.write_batches("staged_prices", rows)
+    w.write_batches("staged_prices", rows, [batch_id])
     return w.read_batches("staged_prices", [batch_id])
 
 
@@ -375,7 +375,7 @@ def stage_links_for(warehouse: Warehouse, staged: DataFrame, batch_id: int) -> D
     start = max_id(links.filter(F.col("batch_id") != batch_id))
     rows = assign_ids(matches.withColumn("batch_id", F.lit(batch_id).cast("long")),
                       ["isbn"], start)
-    w.write_batches("staged_links", rows)
+    w.write_batches("staged_links", rows, [batch_id])
     return w.read_batches("staged_links", [batch_id])
 
 

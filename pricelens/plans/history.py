@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
-from pricelens.operators.ordered import global_positions, previous_values
+from pricelens.operators.ordered import previous_values
 from pricelens.plans.compare import latest_pairs
 from pricelens.sources.tables import Tables
 
@@ -77,20 +77,12 @@ def rank_movers(prices: DataFrame, currencies: DataFrame, home: str = "BRL",
 def group_medians(prices: DataFrame, min_rows: int = 1) -> DataFrame:
     """Exact lower median (the ceil(n/2)-th smallest amount) per product and currency.
 
-    The history is sorted by (group, amount, id) in ranges; a group's first
-    global position and size come from partial aggregates, and the median row
-    is the one at position ``first + ceil(n/2) - 1``.  No group is gathered
-    into one task.
+    The aggregate keeps a count per distinct amount and merges these after the
+    shuffle, so a group with very many observations is reduced on the map side.
     """
-    obs = prices.select("id", "product_id", "currency_id", "amount")
-    positioned = global_positions(obs, GROUP + ["amount", "id"])
-    sizes = (positioned.groupBy(*GROUP)
-             .agg(F.count(F.lit(1)).alias("n"), F.min("_gpos").alias("first"))
-             .filter(F.col("n") >= min_rows))
-    target = sizes.select(*GROUP, "n", (F.col("first") + F.ceil(F.col("n") / 2) - 1)
-                          .cast("long").alias("_gpos"))
-    medians = positioned.join(target, GROUP + ["_gpos"])
-    return medians.select(*GROUP, "n", F.col("amount").alias("median_amount"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY amount)")
+    return (prices.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), median.alias("median_amount"))
+            .filter(F.col("n") >= min_rows))
 
 
 def price_anomalies(prices: DataFrame, min_rows: int = 5, factor: float = 5.0) -> DataFrame:
@@ -144,28 +136,11 @@ def _training_rows(prices: DataFrame, products: DataFrame, home_id: int,
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Least-squares line y = intercept + slope * x, as one aggregate row.
-
-    Means come first, then centred sums in a second aggregate, which keeps
-    the sums well conditioned.
-    """
-    means = rows.agg(F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                     F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    m = means.collect()[0]
-    spark = rows.sparkSession
-    if m["n"] == 0 or m["lo"] == m["hi"]:
-        return spark.createDataFrame([], "intercept double, slope double, rows_used bigint, "
-                                         "r2 double")
-    dx, dy = F.col("x") - F.lit(m["mx"]), F.col("y") - F.lit(m["my"])
-    sums = rows.agg(F.sum(dx * dy).alias("sxy"), F.sum(dx * dx).alias("sxx"),
-                    F.sum(dy * dy).alias("syy"))
-    slope = F.col("sxy") / F.col("sxx")
-    intercept = F.lit(m["my"]) - slope * F.lit(m["mx"])
-    # Residual sum of squares of the fitted line: syy - sxy^2 / sxx.
-    r2 = F.lit(1.0) - F.try_divide(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"),
-                                   F.col("syy"))
-    return sums.select(intercept.alias("intercept"), slope.alias("slope"),
-                       F.lit(int(m["n"])).cast("long").alias("rows_used"), r2.alias("r2"))
+    """Least-squares line y = intercept + slope * x, as one row, or none if x does not vary."""
+    return (rows.agg(F.regr_intercept("y", "x").alias("intercept"), F.regr_slope("y", "x").alias("slope"),
+                     F.regr_count("y", "x").alias("rows_used"),
+                     F.when(F.min("y") < F.max("y"), F.regr_r2("y", "x")).alias("r2"))
+            .filter(F.col("slope").isNotNull()))
 
 
 def foreign_price_model(prices: DataFrame, products: DataFrame, currencies: DataFrame,

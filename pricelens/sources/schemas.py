@@ -60,6 +60,7 @@ TABLES["price_comparison"] = PRICE_COMPARISON
 # Quarantined staged rows and snapshots of loaded staging batches.
 for _source in ("staged_products", "staged_links", "staged_prices"):
     TABLES[f"{_source}_rejects"] = REJECTS
+    TABLES[f"{_source}_unread"] = REJECTS
     TABLES[f"{_source}_archive"] = TABLES[_source]
 IMAGE_ASSETS = _schema(("isbn", _S), ("file_name", _S), ("content", T.BinaryType()))
 TABLES["image_assets"] = IMAGE_ASSETS

@@ -115,13 +115,15 @@ class Warehouse:
         manifest = self._manifest(name, version)
         schema = self.schema(name)
         paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
+        batches = manifest.get("batches") or {}
         parts = []
         if paths:
-            parts.append(self.spark.read.schema(schema).parquet(*paths))
-        batches = manifest.get("batches")
-        if batches and self.files.exists(batches):
-            parts.append(self.spark.read.schema(schema).option("basePath", batches)
-                         .parquet(batches))
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if batches:
+                # Batches written on their own replace those rows wherever else they stand.
+                rows = rows.filter(rows["batch_id"].isNull() | ~rows["batch_id"].isin(*map(int, batches)))
+            parts.append(rows)
+        parts += self._batch_rows(name, batches)
         if not parts:
             return self.spark.createDataFrame([], schema)
         df = parts[0]
@@ -135,7 +137,7 @@ class Warehouse:
         data = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         cols = [f.name for f in self.schema(name).fields]
         df.select(*cols).write.mode("errorifexists").parquet(data)
-        self._commit(name, version, {"paths": [data], "batches": f"{data}.batches"})
+        self._commit(name, version, {"paths": [data], "batches": {}})
         return self.read(name, version)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -150,34 +152,45 @@ class Warehouse:
                                          "batches": manifest.get("batches")})
         return self.spark.read.schema(self.schema(name)).parquet(data)
 
-    def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
-        """Rows of the given batches from the batch folder of the current version."""
-        manifest = self._manifest(name, self.version(name))
-        folder = manifest.get("batches")
+    def _batch_rows(self, name: str, batches: dict[str, str]) -> list[DataFrame]:
+        """The rows of ``batches`` (batch id to folder), one frame per folder."""
+        held: dict[str, list[int]] = {}
+        for batch_id, folder in batches.items():
+            held.setdefault(folder, []).append(int(batch_id))
         schema = self.schema(name)
-        if not folder or not self.files.exists(folder) or not batch_ids:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-        return df.filter(df["batch_id"].isin(*batch_ids)).select(*[f.name for f in schema.fields])
+        frames = []
+        for folder, ids in held.items():
+            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
+            frames.append(rows.filter(rows["batch_id"].isin(*ids)).select(*[f.name for f in schema.fields]))
+        return frames
 
-    def write_batches(self, name: str, df: DataFrame) -> None:
-        """Add or replace whole batches (by ``batch_id``) of a table in place.
-
-        The batch folder belongs to the current version; the first batch write
-        on top of the inputs commits a version that points at the inputs plus
-        that folder.
+    def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
+        """Rows of the given batches that were written by ``write_batches``."""
+        batches = self._manifest(name, self.version(name)).get("batches") or {}
+        df = self.spark.createDataFrame([], self.schema(name))
+        for rows in self._batch_rows(name, {b: f for b, f in batches.items() if int(b) in set(batch_ids)}):
+            df = df.unionByName(rows)
+        return df
+
+    def write_batches(self, name: str, df: DataFrame, batch_ids: list[int] | None = None) -> None:
+        """Add or replace whole batches (by ``batch_id``) of a table as a new version.
+
+        The manifest maps each batch to its folder and hides its earlier rows,
+        in the inputs too.  Name ``batch_ids`` where a batch may come out
+        empty; by default the batches with rows are replaced.
         """
         version = self.version(name)
         manifest = self._manifest(name, version)
-        if not manifest.get("batches"):
-            paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
-            manifest = {"paths": paths,
-                        "batches": f"{self.root}/{name}/v{version + 1:08d}-batches"}
-            self._commit(name, version + 1, manifest)
-        cols = [f.name for f in self.schema(name).fields]
-        (df.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(manifest["batches"]))
+        data = f"{self.root}/{name}/b{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        schema = self.schema(name)
+        (df.select(*[f.name for f in schema.fields]).write.mode("errorifexists")
+         .partitionBy("batch_id").parquet(data))
+        if batch_ids is None:
+            written = self.spark.read.schema(schema).option("basePath", data).parquet(data)
+            batch_ids = [r["batch_id"] for r in written.select("batch_id").distinct().collect()]
+        paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
+        batches = {**(manifest.get("batches") or {}), **{str(b): data for b in batch_ids}}
+        self._commit(name, version + 1, {"paths": paths, "batches": batches})
 
     def table_path(self, name: str) -> str:
         """Folder of a table that this warehouse alone owns (archives, images)."""
