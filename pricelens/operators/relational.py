@@ -1,7 +1,7 @@
 """Relational building blocks shared by the jobs.
 
 ``top_per_key`` is the DISTINCT ON / "latest row per key" operator.  It is
-written as ``max(struct(order..., payload...))`` in a hash aggregate rather
+written as a ``max(struct(order..., payload...))`` aggregate rather
 than as ``row_number()`` over a window: the aggregate runs partially on the
 map side, so a key that holds a third of all rows is reduced to one row per
 task before the shuffle instead of landing whole in one task.
@@ -57,12 +57,6 @@ def pack_order(order: Sequence[ColumnLike], payload: Sequence[str]) -> tuple[Col
     return F.struct(*fields), names
 
 
-def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                *, lowest: bool = True) -> DataFrame:
-    """Whole rows, one per key, chosen by ``order`` (least first by default)."""
-    payload = [c for c in df.columns if c not in keys]
-    return top_per_key(df, keys, order, payload, lowest=lowest).select(*df.columns)
-
 
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Greatest value of an id column, 0 for an empty table (one scalar)."""
