@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.llm.fingerprints import text_blocks
-from pricelens.llm.repeats import (byte_values, covered, first_places, keyed_texts, repeated, units,
+from pricelens.llm.repeats import (byte_values, covered, keyed_texts, repeated, shared_windows, units,
                                    with_ranges)
 from pricelens.llm.tables import read_table
 
@@ -33,7 +33,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, probe: int = 100) ->
     texts = keyed_texts(docs)
     likely = with_ranges(texts, repeated(units(texts, byte_values, window, "elect", probe)))
     stretches = units(likely, byte_values, window, "cut")
-    windows = units(with_ranges(texts, first_places(stretches)), byte_values, window, "single")
+    windows = shared_windows(texts, stretches, byte_values, window)
     removed = repeated(stretches).unionByName(repeated(windows))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

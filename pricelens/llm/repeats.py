@@ -10,7 +10,8 @@ travel in units:
 2. ``cut``: the windows left are cut into short stretches at places chosen by
    content, named by the whole text they cover.  Equal stretches are settled
    at once; one copy of each goes on.
-3. ``single``: what is left is compared window by window.
+3. ``single``: what is left is compared window by window, after a further
+   election has dropped all that no other stretch can share.
 
 Before any shuffle, rows of one Arrow batch that share a name become one row,
 so a passage that a third of all documents hold costs one row per batch.
@@ -139,7 +140,8 @@ def units(texts: DataFrame, values: Values, size: int, form: str, length: int =
                 yield _grouped(np.concatenate(codes), pa.concat_arrays(places))
 
     columns = ["doc_id", "doc_key", "text"] + ["ranges"] * ranged
-    return texts.select(*columns).mapInArrow(run, UNITS_DDL)
+    # Dealt out by name here, so that all that is asked of the units shares one shuffle.
+    return texts.select(*columns).mapInArrow(run, UNITS_DDL).repartition("code")
 
 
 def _rest():
@@ -169,6 +171,18 @@ def _ranked(found: DataFrame) -> DataFrame:
     return found.withColumn("nth", F.row_number().over(order))
 
 
+def shared_windows(texts: DataFrame, stretches: DataFrame, values: Values, size: int) -> DataFrame:
+    """Single windows of one copy of each stretch, where another stretch may hold them too.
+
+    With one copy of each stretch left, the inside of a repeated passage stands
+    alone, so electing runs again, now of three quarters of a window, leaves
+    little but its edges.
+    """
+    copies = with_ranges(texts, first_places(stretches))
+    edges = repeated(units(copies, values, size, "elect", -(-3 * size // 4)))
+    return units(with_ranges(texts, edges), values, size, "single")
+
+
 def with_ranges(texts: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
     """``texts`` with the places found in each as column ``ranges``."""
     ranges = places.groupBy("doc_key").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))

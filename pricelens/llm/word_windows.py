@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import text_blocks, within_rows, word_spans
-from pricelens.llm.repeats import (covered, first_places, keyed_texts, later_places, repeated, units,
+from pricelens.llm.repeats import (covered, keyed_texts, later_places, repeated, shared_windows, units,
                                    with_ranges, word_values)
 from pricelens.llm.tables import read_table
 
@@ -36,7 +36,7 @@ def drop_repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5)
         left = with_ranges(texts, repeated(units(left, word_values, window, "elect", length)))
         length *= 2
     stretches = units(left, word_values, window, "cut")
-    windows = units(with_ranges(texts, first_places(stretches)), word_values, window, "single")
+    windows = shared_windows(texts, stretches, word_values, window)
     removed = later_places(stretches).unionByName(later_places(windows))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
