@@ -35,7 +35,7 @@ NAMES = [field.name for field in PLACE]
 OTHERS = "array<struct<doc_id:bigint,doc_key:bigint,start:int,size:int>>"
 UNITS_DDL = f"code bigint, doc_id bigint, doc_key bigint, start int, size int, others {OTHERS}"
 #: One stretch in this many windows, on average, ends at a given window.
-CUT_EVERY = np.uint64(16)
+CUT_EVERY = np.uint64(32)
 
 Values = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
