@@ -1,156 +1,171 @@
 """Score documents by the cross-entropy difference of two language models.
 
 A target model and a background model of word pairs share one vocabulary and
-one smoothing.  The corpus is dealt into two halves, each scored with the counts
-of the other, so no document vouches for itself.  A token's loss under the target model minus its loss under the
+one smoothing.  A token's loss under the target model minus its loss under the
 background model says how much more typical it is of the target; the mean over
 a document is its score, and low scores are close to the target.
+
+Texts are dealt into blocks.  A block asks for the counts of its distinct
+words and pairs, bucket by bucket of their codes, and gets them back summed
+over the blocks of the other half of the corpus, so no document vouches for
+itself.  A word found everywhere is one entry per block, whatever its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import LOWER_CODES, mix, text_blocks, word_codes
+from pricelens.llm.mixing import WORD
 from pricelens.llm.tables import read_table
 
-#: Words share this many cells and word pairs that many, which bounds both models.
-WORD_BITS, PAIR_BITS = 18, 21
-HALVES = 2
-CELLS = (1 << WORD_BITS) + (1 << PAIR_BITS)
-PART = 1 << 14
+ASKED_DDL = "bucket bigint, block bigint, codes binary, counts binary"
+COUNTS_DDL = "block bigint, bucket bigint, counts binary"
 SCORES_DDL = ("doc_id bigint, n_tokens bigint, target_loss double, background_loss double, "
               "score double")
+#: How many tokens the next simpler distribution weighs in each smoothing step.
+PRIOR = 4.0
+
+
+def packed(values: np.ndarray) -> bytes:
+    """``values`` byte by byte, highest and lowest bytes apart, which compresses well in a shuffle."""
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def token_cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of each token, of the token before it and of the pair, and each text's first token.
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The 8-byte values that ``packed`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
-    A text starts after an empty word, which has cell 0.
+
+def text_grams(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order, the place of each gram among them, and the number of words per text.
+
+    Grams are all words, then the pair that each word ends, then one start per
+    text with words.  A start has code 0 and stands before the first word.
     """
-    words, firsts = word_codes(data, offsets, LOWER_CODES)
-    cells = np.maximum(words >> np.uint64(64 - WORD_BITS), 1).astype(np.int64)
-    before = np.zeros(len(words) + 1, dtype=np.uint64)
-    before[1:] = words
-    before[firsts] = 0
-    ahead = np.zeros(len(words) + 1, dtype=np.int64)
-    ahead[1:] = cells
-    ahead[firsts] = 0
-    pairs = mix(before[:-1] * np.uint64(31) + words) >> np.uint64(64 - PAIR_BITS)
-    return cells, ahead[:-1], pairs.astype(np.int64) + (1 << WORD_BITS), firsts
-
-
-def cell_counts(texts: DataFrame) -> np.ndarray:
-    """Counts of words and pairs over all rows of (text, half, wanted).
-
-    The result has one table per half and model: wanted texts first, then all.
-    Every task adds up its own texts first.  The totals are again added up in
-    tasks, part by part, so the Spark driver gets tables of fixed size.
+    words, pairs, sizes = [], [], []
+    for _, _, data, offsets in text_blocks(column):
+        codes, firsts = word_codes(data, offsets, LOWER_CODES)
+        codes = np.maximum(codes, 1)
+        before = np.zeros(len(codes) + 1, dtype=np.uint64)
+        before[1:] = codes
+        before[firsts] = 0
+        words.append(codes)
+        pairs.append(np.maximum(mix(before[:-1] * np.uint64(31) + codes), 1))
+        sizes.append(np.diff(firsts))
+    lengths = np.concatenate(sizes)
+    starts = np.zeros(np.count_nonzero(lengths), dtype=np.uint64)
+    codes, places = np.unique(np.concatenate([*words, *pairs, starts]), return_inverse=True)
+    return codes, places, lengths
+
+
+def asked_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """Counts of the distinct words and pairs of each block, in all and in wanted texts, by bucket."""
+    def ask(table: pa.Table) -> pa.Table:
+        codes, places, sizes = text_grams(table["text"])
+        wanted = table["wanted"].to_numpy()
+        each = np.repeat(wanted, sizes)
+        counts = np.stack([np.bincount(places, minlength=len(codes)),
+                           np.bincount(places, np.concatenate([each, each, wanted[sizes > 0]]), len(codes))
+                           .astype(np.int64)])
+        # Buckets follow the order of the codes, so each is one stretch.
+        bucket = ((codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        spans = list(zip(cuts, np.append(cuts[1:], len(codes)), strict=True))
+        return pa.table({"bucket": pa.array(bucket[cuts]),
+                         "block": pa.array(np.full(len(cuts), table["block"][0].as_py())),
+                         "codes": pa.array([packed(codes[a:b]) for a, b in spans], pa.binary()),
+                         "counts": pa.array([packed(counts[:, a:b]) for a, b in spans], pa.binary())})
+
+    return texts.groupBy("block").applyInArrow(ask, ASKED_DDL)
+
+
+def counts_elsewhere(asked: DataFrame) -> DataFrame:
+    """For every row of ``asked``, the counts of its codes summed over the blocks of the other half."""
+    def add(table: pa.Table) -> pa.Table:
+        halves = table["block"].to_numpy() % 2
+        codes = [unpacked(c.as_py(), np.uint64) for c in table["codes"]]
+        known, places = np.unique(np.concatenate(codes), return_inverse=True)
+        places = np.split(places, np.cumsum([len(c) for c in codes])[:-1])
+        sums = np.zeros((2, 2, len(known)), dtype=np.int64)
+        for half, at, counts in zip(halves, places, table["counts"], strict=True):
+            # A block names each code once.
+            sums[half][:, at] += unpacked(counts.as_py(), np.int64).reshape(2, -1)
+        found = [packed(sums[1 - half][:, at]) for half, at in zip(halves, places, strict=True)]
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": pa.array(found, pa.binary())})
+
+    return asked.groupBy("bucket").applyInArrow(add, COUNTS_DDL)
+
+
+def token_losses(counts: np.ndarray, tokens: float, shared: np.ndarray, words: np.ndarray, before: np.ndarray,
+                 pairs: np.ndarray) -> np.ndarray:
+    """Negative log-probability of each word after the word before it.
+
+    Pairs are smoothed by words alone, and those by ``shared``, the
+    probabilities that both models fall back to.
     """
-    def packed(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for part, counts in parts.items():
-            if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])],
-                                                 ["part", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((HALVES * 2, CELLS), dtype=np.int32)
-        for batch in batches:
-            wanted = batch["wanted"].to_numpy(zero_copy_only=False)
-            halves = batch["half"].to_numpy()
-            for first, end, data, offsets in text_blocks(batch["text"]):
-                cells, before, pairs, firsts = token_cells(data, offsets)
-                sizes = np.diff(firsts)
-                for half in range(HALVES):
-                    mine = halves[first:end] == half
-                    for row, rows in ((half * 2, mine & wanted[first:end]), (half * 2 + 1, mine)):
-                        chosen = np.repeat(rows, sizes)
-                        np.add.at(held[row], cells[chosen], 1)
-                        np.add.at(held[row], pairs[chosen], 1)
-                        held[row, 0] += np.count_nonzero(before[chosen] == 0)
-        yield from packed({part: held[:, part * PART:(part + 1) * PART] for part in range(CELLS // PART)})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                own = sums.setdefault(part, np.zeros((HALVES * 2, PART), dtype=np.int64))
-                own += np.frombuffer(counts.as_buffer(), dtype=np.int32).reshape(own.shape)
-        yield from packed(sums)
-
-    ddl = "part bigint, counts binary"
-    totals = np.zeros((HALVES * 2, CELLS), dtype=np.float32)
-    for row in texts.mapInArrow(count, ddl).repartition("part").mapInArrow(add, ddl).toLocalIterator():
-        totals[:, row.part * PART:(row.part + 1) * PART] = np.frombuffer(row.counts, np.int64).reshape(-1, PART)
-    return totals
-
-
-@dataclass
-class PairModel:
-    """Probabilities of words after a word, smoothed by those of words alone."""
-
-    counts: np.ndarray
-    weight: float = 4.0
-
-    def losses(self, cells: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each token."""
-        total = self.counts[1:1 << WORD_BITS].sum(dtype=np.float64)
-        alone = (self.counts[cells] + 1.0) / (total + (1 << WORD_BITS))
-        # Cells are shared, so a pair may seem more frequent than its first word.
-        return -np.log((self.counts[pairs] + self.weight * alone)
-                       / (np.maximum(self.counts[before], self.counts[pairs]) + self.weight))
-
-
-def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    alone = (counts[words] + PRIOR * shared) / (tokens + PRIOR)
+    return -np.log((counts[pairs] + PRIOR * alone) / (counts[before] + PRIOR))
+
+
+def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
     """Score every document against the documents whose id is in ``wanted``.
 
     Both models count whole texts: the target model those of ``wanted``, the
-    background model all.  Words are lower-cased from A to Z.  Words and pairs
-    are hashed into tables of fixed size, so rare ones may share a count.
+    background model all.  Words are lower-cased from A to Z.  Tasks hold
+    blocks of about ``block_bytes`` of text, or one longer text.
 
     Returns doc_id, n_tokens, target_loss and background_loss (means per token)
     and score, their difference.  Losses and score are null for texts without
     words.  Repeated ids in ``wanted`` count once, repeated rows of ``docs``
     each; a null id is never wanted.  Further columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).withColumn(
-        "half", F.pmod(F.xxhash64("doc_id"), F.lit(HALVES)))
     ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct().withColumn("wanted", F.lit(True))
-    counts = cell_counts(texts.join(ids, "doc_id", "left").select(
-        "text", "half", F.coalesce("wanted", F.lit(False)).alias("wanted")))
-    # Matched models weigh as much, so that smoothing takes an equal share of both.
-    words = counts[:, 1:1 << WORD_BITS].sum(axis=1, dtype=np.float64)
-    counts[1::2] *= (np.maximum(words[::2], 1) / np.maximum(words[1::2], 1))[:, None]
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [PairModel(own) for own in shared.value]
-        for batch in batches:
-            halves = batch["half"].to_numpy()
-            for first, end, data, offsets in text_blocks(batch["text"]):
-                cells, before, pairs, firsts = token_cells(data, offsets)
-                sizes = np.diff(firsts)
-                means = np.zeros((2, len(sizes)))
-                for half in range(HALVES):
-                    rows = halves[first:end] != half
-                    chosen = np.repeat(rows, sizes)
-                    places = np.append(0, np.cumsum(sizes * rows))
-                    for which, model in enumerate(models[half * 2:half * 2 + 2]):
-                        sums = np.append(0, np.cumsum(model.losses(cells[chosen], before[chosen], pairs[chosen])))
-                        means[which] += (sums[places[1:]] - sums[places[:-1]]) / np.maximum(sizes, 1)
-                none = sizes == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, end - first), pa.array(sizes),
-                     *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return texts.mapInArrow(score, SCORES_DDL)
+    texts = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left")
+             .withColumn("wanted", F.coalesce("wanted", F.lit(False)).cast("double"))
+             .withColumn("code", F.xxhash64("doc_id", "text")))
+    half = F.pmod("code", F.lit(2))
+    words = F.regexp_count("text", F.lit(WORD))
+    totals = {r.half: r for r in texts.groupBy(half.alias("half")).agg(
+        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"),
+        F.coalesce(F.sum(words), F.lit(0)).alias("words"),
+        F.coalesce(F.sum(words * F.col("wanted")), F.lit(0.0)).alias("wanted")).collect()}
+    pairs_of_blocks = sum(r["size"] for r in totals.values()) // (2 * block_bytes) + 1
+    # Tokens of the other half, in all and in wanted texts.
+    tokens = [(totals[1 - h]["words"], totals[1 - h]["wanted"]) if 1 - h in totals else (0, 0.0) for h in (0, 1)]
+    corpus = max(1, sum(r["words"] for r in totals.values()))
+    texts = texts.select("doc_id", "text", "wanted", (
+        half + 2 * F.pmod(F.shiftright("code", 1), F.lit(pairs_of_blocks))).alias("block"))
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        _, places, sizes = text_grams(table["text"])
+        n = int(sizes.sum())
+        means = np.zeros((2, len(sizes)))
+        if n:
+            parts = answers.sort_by("bucket")["counts"]
+            everything, target = np.concatenate([unpacked(c.as_py(), np.int64).reshape(2, -1) for c in parts],
+                                                axis=1).astype(np.float64)
+            of_all, of_target = tokens[table["block"][0].as_py() % 2]
+            word, pair = places[:n], places[n:2 * n]
+            before = np.append(0, word[:-1])
+            ends = np.cumsum(sizes)
+            before[(ends - sizes)[sizes > 0]] = 0
+            # No corpus has more distinct words than tokens.
+            shared = (everything[word] + 1) / (of_all + corpus)
+            # Matched models weigh as much, so that smoothing takes an equal share of both.
+            weight = max(of_target, 1) / max(of_all, 1)
+            for row, (counts, size) in enumerate([(target, of_target), (everything * weight, of_all * weight)]):
+                sums = np.append(0, np.cumsum(token_losses(counts, size, shared, word, before, pair)))
+                means[row] = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
+        none = sizes == 0
+        return pa.table([table["doc_id"], pa.array(sizes), *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
+                        ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    answers = counts_elsewhere(asked_counts(texts, 2 * pairs_of_blocks))
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES_DDL)
 
 
 def domain_score_job(spark: SparkSession, folder: str) -> DataFrame:
