@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +57,20 @@ def text_grams(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndar
         words.append(codes)
         pairs.append(np.maximum(mix(before[:-1] * np.uint64(31) + codes), 1))
         sizes.append(np.diff(firsts))
-    lengths = np.concatenate(sizes)
+    lengths = np.concatenate([np.zeros(0, dtype=np.int64), *sizes])
     starts = np.zeros(np.count_nonzero(lengths), dtype=np.uint64)
     codes, places = np.unique(np.concatenate([*words, *pairs, starts]), return_inverse=True)
     return codes, places, lengths
 
 
-def asked_counts(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of the distinct words and pairs of each block, in all and in wanted texts, by bucket."""
-    def ask(table: pa.Table) -> pa.Table:
+def asked_counts(texts: DataFrame, ids: DataFrame, buckets: int) -> DataFrame:
+    """Counts of the distinct words and pairs of each block, in all and in wanted texts, by bucket.
+
+    ``ids`` holds the wanted ids of each block.
+    """
+    def ask(table: pa.Table, wanted_ids: pa.Table) -> pa.Table:
         codes, places, sizes = text_grams(table["text"])
-        wanted = table["wanted"].to_numpy()
+        wanted = pc.is_in(table["doc_id"], wanted_ids["doc_id"]).to_numpy()
         each = np.repeat(wanted, sizes)
         counts = np.stack([np.bincount(places, minlength=len(codes)),
                            np.bincount(places, np.concatenate([each, each, wanted[sizes > 0]]), len(codes))
@@ -74,13 +78,13 @@ def asked_counts(texts: DataFrame, buckets: int) -> DataFrame:
         # Buckets follow the order of the codes, so each is one stretch.
         bucket = ((codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        spans = list(zip(cuts, np.append(cuts[1:], len(codes)), strict=True))
+        spans = list(zip(cuts, np.append(cuts, len(codes))[1:], strict=True))
         return pa.table({"bucket": pa.array(bucket[cuts]),
-                         "block": pa.array(np.full(len(cuts), table["block"][0].as_py())),
+                         "block": pa.array(table["block"][:1].to_pylist() * len(cuts), pa.int64()),
                          "codes": pa.array([packed(codes[a:b]) for a, b in spans], pa.binary()),
                          "counts": pa.array([packed(counts[:, a:b]) for a, b in spans], pa.binary())})
 
-    return texts.groupBy("block").applyInArrow(ask, ASKED_DDL)
+    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(ask, ASKED_DDL)
 
 
 def counts_elsewhere(asked: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def token_losses(counts: np.ndarray, tokens: float, shared: np.ndarray, words: n
     return -np.log((counts[pairs] + PRIOR * alone) / (counts[before] + PRIOR))
 
 
-def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: int = 12 << 20) -> DataFrame:
     """Score every document against the documents whose id is in ``wanted``.
 
     Both models count whole texts: the target model those of ``wanted``, the
@@ -123,22 +127,24 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: in
     words.  Repeated ids in ``wanted`` count once, repeated rows of ``docs``
     each; a null id is never wanted.  Further columns are ignored.
     """
-    ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct().withColumn("wanted", F.lit(True))
-    texts = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left")
-             .withColumn("wanted", F.coalesce("wanted", F.lit(False)).cast("double"))
-             .withColumn("code", F.xxhash64("doc_id", "text")))
-    half = F.pmod("code", F.lit(2))
-    words = F.regexp_count("text", F.lit(WORD))
-    totals = {r.half: r for r in texts.groupBy(half.alias("half")).agg(
-        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"),
-        F.coalesce(F.sum(words), F.lit(0)).alias("words"),
-        F.coalesce(F.sum(words * F.col("wanted")), F.lit(0.0)).alias("wanted")).collect()}
+    ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    # Blocks follow from the id, so that wanted ids find their block without a join of the texts.
+    code = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    half = F.pmod(code, F.lit(2))
+    sizes = (texts.select("doc_id", half.alias("half"), F.octet_length("text").alias("size"),
+                          F.regexp_count("text", F.lit(WORD)).alias("words"))
+             .join(ids.withColumn("wanted", F.lit(True)), "doc_id", "left"))
+    totals = {r.half: r for r in sizes.groupBy("half").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in
+        [("size", F.col("size")), ("words", F.col("words")), ("wanted", F.when(F.col("wanted"), F.col("words")))]]).collect()}
     pairs_of_blocks = sum(r["size"] for r in totals.values()) // (2 * block_bytes) + 1
     # Tokens of the other half, in all and in wanted texts.
-    tokens = [(totals[1 - h]["words"], totals[1 - h]["wanted"]) if 1 - h in totals else (0, 0.0) for h in (0, 1)]
+    tokens = [(totals[1 - h]["words"], totals[1 - h]["wanted"]) if 1 - h in totals else (0, 0) for h in (0, 1)]
     corpus = max(1, sum(r["words"] for r in totals.values()))
-    texts = texts.select("doc_id", "text", "wanted", (
-        half + 2 * F.pmod(F.shiftright("code", 1), F.lit(pairs_of_blocks))).alias("block"))
+    block = (half + 2 * F.pmod(F.shiftright(code, 1), F.lit(pairs_of_blocks))).alias("block")
+    texts = texts.select("doc_id", "text", block)
+    ids = ids.select("doc_id", F.lit(None).cast("string").alias("text")).select("doc_id", block)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         _, places, sizes = text_grams(table["text"])
@@ -164,7 +170,7 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: in
         return pa.table([table["doc_id"], pa.array(sizes), *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
                         ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    answers = counts_elsewhere(asked_counts(texts, 2 * pairs_of_blocks))
+    answers = counts_elsewhere(asked_counts(texts, ids, 2 * pairs_of_blocks))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES_DDL)
 
 

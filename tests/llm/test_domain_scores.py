@@ -56,7 +56,7 @@ def test_losses_equal_plain_counting_over_many_blocks(spark):
     rows = [(i, " ".join(rng.choices(["a", "B", "c", "dd", "é", "ff"], k=rng.randint(1, 40)))) for i in range(80)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     wanted = docs.filter("doc_id % 3 = 0")
-    half_of = {r.doc_id: r.half for r in docs.selectExpr("doc_id", "pmod(xxhash64(doc_id, text), 2) as half").collect()}
+    half_of = {r.doc_id: r.half for r in docs.selectExpr("doc_id", "pmod(xxhash64(doc_id), 2) as half").collect()}
     want = plain_scores(rows, set(range(0, 80, 3)), half_of)
     got = {r.doc_id: (r.target_loss, r.background_loss) for r in
            cross_entropy_difference(docs, wanted, block_bytes=200).collect()}
