@@ -33,17 +33,6 @@ def pending_batch_ids(staged: DataFrame, load_log: DataFrame,
     return sorted(int(r["batch_id"]) for r in pending.collect() if r["batch_id"] is not None)
 
 
-def log_rows(warehouse: Warehouse, loader: str, batch_ids: Sequence[int],
-             as_of: _dt.datetime, complete: bool) -> None:
-    """Append one load-log row per batch."""
-    if not batch_ids:
-        return
-    rows = [(loader, int(b), as_of, complete) for b in batch_ids]
-    df = warehouse.spark.createDataFrame(
-        rows, "loader string, batch_id bigint, as_of timestamp_ntz, complete boolean")
-    warehouse.append("load_log", df)
-
-
 def log_batches(warehouse: Warehouse, loader: str, as_of: dict[int, _dt.datetime],
                 complete: bool) -> None:
     """Append one load-log row per batch, each with its own load time."""
@@ -55,23 +44,19 @@ def log_batches(warehouse: Warehouse, loader: str, as_of: dict[int, _dt.datetime
     warehouse.append("load_log", df)
 
 
-def mark_complete(warehouse: Warehouse, loader: str, batch_ids: Sequence[int],
-                  as_of: _dt.datetime) -> None:
-    log_rows(warehouse, loader, batch_ids, as_of, True)
-
-
 def quarantine(warehouse: Warehouse, source: str, rows: DataFrame, reason: Column | str,
-               table: str = "rejects") -> None:
+               table: str = "rejects", batch_ids: list[int] | None = None) -> None:
     """Keep rejected rows with their reason, replacing earlier rejects of the batch.
 
     Loads write to ``<source>_rejects``; staging writes what it could not read
-    to ``<source>_unread``, so that neither replaces the other's rows.
+    to ``<source>_unread``, so that neither replaces the other's rows.  Name
+    ``batch_ids`` where a batch may have no rejects any more.
     """
     reason_col = F.col(reason) if isinstance(reason, str) else reason
     rejected = rows.select(F.lit(source).alias("source"),
                            F.col("id").cast("string").alias("row_key"),
                            reason_col.alias("reason"), "batch_id")
-    warehouse.write_batches(f"{source}_{table}", rejected)
+    warehouse.write_batches(f"{source}_{table}", rejected, batch_ids)
 
 
 def archive_batches(warehouse: Warehouse, source: str, staged: DataFrame) -> None:

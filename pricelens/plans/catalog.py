@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code
 from pricelens.operators.relational import assign_ids, max_id, top_per_key
-from pricelens.plans.batches import (archive_batches, completed_batches, mark_complete,
-                                     quarantine)
+from pricelens.plans.batches import archive_batches, log_batches, pending_batch_ids, quarantine
 from pricelens.profile import DEFAULT_PROFILE
 from pricelens.sources.tables import Tables
 from pricelens.sources.warehouse import Warehouse, open_warehouse
@@ -80,14 +79,18 @@ def watchlist(products: DataFrame, product_urls: DataFrame) -> DataFrame:
             .select("isbn", "url").orderBy("isbn"))
 
 
-def staged_product_rejects(staged_products: DataFrame, max_len: int = MAX_TEXT) -> DataFrame:
-    """Staged product rows a catalogue load quarantines, with the first failing check."""
+def reject_reason(max_len: int = MAX_TEXT) -> Column:
+    """First check that a staged product row fails; NULL if it can be loaded."""
     too_long = F.lit(False)
     for c in ("title", "product_url", "isbn", "authors"):
         too_long = too_long | F.coalesce(F.length(c) > max_len, F.lit(False))
-    reason = (F.when(F.col("isbn").isNull(), F.lit("null_isbn"))
-              .when(too_long, F.lit("too_long")))
-    return (staged_products.select("id", "batch_id", reason.alias("reason"))
+    return (F.when(F.col("isbn").isNull(), F.lit("null_isbn"))
+            .when(too_long, F.lit("too_long")))
+
+
+def staged_product_rejects(staged_products: DataFrame, max_len: int = MAX_TEXT) -> DataFrame:
+    """Staged product rows a catalogue load quarantines, with the first failing check."""
+    return (staged_products.select("id", "batch_id", reject_reason(max_len).alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 
@@ -103,28 +106,37 @@ def number_new_urls(warehouse: Warehouse, urls: DataFrame) -> DataFrame:
 def load_catalog(warehouse: Warehouse, as_of: _dt.datetime | None = None) -> DataFrame:
     """Load every staged crawl batch not yet loaded into the catalogue, once.
 
-    Steps, per run over all pending batches:
-      1. quarantine staged rows with a NULL ISBN;
+    Returns the added products (id, title, isbn, authors).
+    """
+    w = warehouse
+    as_of = as_of or _dt.datetime.now()
+    staged = w.read("staged_products")
+    batch_ids = pending_batch_ids(staged, w.read("load_log"), [CATALOG_LOADER])
+    return load_catalog_batches(w, {b: as_of for b in batch_ids}, staged, w.read("staged_links"))
+
+
+def load_catalog_batches(warehouse: Warehouse, as_of: dict[int, _dt.datetime], staged_products: DataFrame,
+                         staged_links: DataFrame) -> DataFrame:
+    """Load the batches that ``as_of`` names, each with its load time, into the catalogue.
+
+    Steps, over all these batches together:
+      1. quarantine staged rows without an ISBN or with too long a text;
       2. append one product per new ISBN (lowest staged id), ids above the max;
       3. write product_urls as a new version where every staged ISBN's
          products get their home URL (and, when linked, foreign URL) replaced;
       4. archive the loaded staging batches;
       5. only then log each batch complete, so a failed run is retried whole.
+    A batch loaded again adds only the books it did not have before.
     Returns the added products (id, title, isbn, authors).
     """
-    as_of = as_of or _dt.datetime.now()
-    w = warehouse
-    done = completed_batches(w.read("load_log"), [CATALOG_LOADER])
-    staged = w.read("staged_products").join(done, "batch_id", "left_anti")
-    batch_ids = sorted(r["batch_id"] for r in staged.select("batch_id").distinct().collect())
-    empty = w.spark.createDataFrame([], "id bigint, title string, isbn string, authors string")
+    w, batch_ids = warehouse, sorted(as_of)
     if not batch_ids:
-        return empty
-    staged = staged.filter(F.col("batch_id").isin(*batch_ids)).checkpoint(eager=True)
-    links = w.read("staged_links").filter(F.col("batch_id").isin(*batch_ids))
-    quarantine(w, "staged_products", staged.filter(F.col("isbn").isNull()),
-               F.lit("null_isbn"))
-    usable = staged.filter(F.col("isbn").isNotNull())
+        return w.spark.createDataFrame([], "id bigint, title string, isbn string, authors string")
+    staged = (staged_products.filter(F.col("batch_id").isin(*batch_ids))
+              .withColumn("reason", reject_reason()).checkpoint(eager=True))
+    links = staged_links.filter(F.col("batch_id").isin(*batch_ids))
+    quarantine(w, "staged_products", staged.filter(F.col("reason").isNotNull()), "reason", batch_ids=batch_ids)
+    usable = staged.filter(F.col("reason").isNull())
     products = w.read("products")
     fresh = new_products(usable, products)
     start = max_id(products)
@@ -144,7 +156,7 @@ def load_catalog(warehouse: Warehouse, as_of: _dt.datetime | None = None) -> Dat
     w.replace("product_urls", number_new_urls(w, urls))
     archive_batches(w, "staged_products", staged)
     archive_batches(w, "staged_links", links)
-    mark_complete(w, CATALOG_LOADER, batch_ids, as_of)
+    log_batches(w, CATALOG_LOADER, as_of, complete=True)
     return new_rows.select("id", "title", "isbn", "authors")
 
 

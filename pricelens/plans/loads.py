@@ -105,29 +105,31 @@ def batch_stamps(spark: SparkSession, as_of: dict[int, _dt.datetime]) -> DataFra
 
 def load_price_batches(warehouse: Warehouse, batch_ids: list[int],
                        as_of: dict[int, _dt.datetime], loader: str,
-                       fixed_currency: int | None = None,
-                       clear_staging: bool = False) -> DataFrame:
+                       fixed_currency: int | None = None, clear_staging: bool = False,
+                       staging: DataFrame | None = None) -> DataFrame:
     """Load whole staged batches into the price history and log them complete.
 
     Rejects are quarantined, observations appended by batch (so a replayed
     batch replaces its own rows), staging batches archived, optionally removed
-    from staging, and only then is each batch logged complete.
+    from staging, and only then is each batch logged complete.  Staged rows
+    come from ``staging``, by default the warehouse's own table.
     """
     w = warehouse
     if not batch_ids:
         return w.spark.createDataFrame([], w.schema("prices"))
-    staged_all = w.read("staged_prices")
+    staged_all = w.read("staged_prices") if staging is None else staging
     staged = staged_all.filter(F.col("batch_id").isin(*batch_ids)).checkpoint(eager=True)
     urls = w.read("product_urls")
     classified = classify_offers(staged, urls).checkpoint(eager=True)
-    quarantine(w, "staged_prices", classified.filter(F.col("reason").isNotNull()), "reason")
+    quarantine(w, "staged_prices", classified.filter(F.col("reason").isNotNull()), "reason",
+               batch_ids=batch_ids)
     currencies = w.read("currencies")
     ids = dict(zip(("BRL", "USD"), currency_pair(currencies, "BRL", "USD")))
     rows = price_rows(classified, urls, batch_stamps(w.spark, as_of), ids, fixed_currency)
     others = w.read("prices").filter(~F.coalesce(F.col("batch_id").isin(*batch_ids), F.lit(False)))
     start = max_id(others)
     numbered = assign_ids(rows, ["batch_id", "staged_id", "product_id"], start).drop("staged_id")
-    w.write_batches("prices", numbered)
+    w.write_batches("prices", numbered, batch_ids)
     archive_batches(w, "staged_prices", staged)
     if clear_staging:
         w.replace("staged_prices", staged_all.filter(~F.col("batch_id").isin(*batch_ids)))

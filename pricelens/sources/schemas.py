@@ -69,7 +69,8 @@ TABLES["newest_pages"] = FETCHED_PAGES
 # Tables kept by the streaming jobs.
 TABLES["stream_offers"] = _schema(("url", _S), ("price_text", _S), ("sales_rank", _I),
                                   ("error", _S), ("fetched_at", _TS))
-TABLES["stream_price_attempts"] = _schema(("batch_id", _L), ("as_of", _TS))
+for _stream in ("stream_price_attempts", "stream_catalog_attempts"):
+    TABLES[_stream] = _schema(("batch_id", _L), ("as_of", _TS))
 TABLES["stream_latest_prices"] = _schema(("product_id", _L), ("currency_id", _L), ("id", _L),
                                          ("amount", _D), ("observed_at", _TS),
                                          ("sales_rank", _I))

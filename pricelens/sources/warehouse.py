@@ -164,11 +164,13 @@ class Warehouse:
             frames.append(rows.filter(rows["batch_id"].isin(*ids)).select(*[f.name for f in schema.fields]))
         return frames
 
-    def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
-        """Rows of the given batches that were written by ``write_batches``."""
+    def read_batches(self, name: str, batch_ids: list[int] | None = None) -> DataFrame:
+        """Rows of the given batches (default: all) that were written by ``write_batches``."""
         batches = self._manifest(name, self.version(name)).get("batches") or {}
+        if batch_ids is not None:
+            batches = {b: f for b, f in batches.items() if int(b) in set(batch_ids)}
         df = self.spark.createDataFrame([], self.schema(name))
-        for rows in self._batch_rows(name, {b: f for b, f in batches.items() if int(b) in set(batch_ids)}):
+        for rows in self._batch_rows(name, batches):
             df = df.unionByName(rows)
         return df
 

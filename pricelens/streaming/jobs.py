@@ -1,10 +1,10 @@
 """Structured Streaming jobs: incremental batch loads and upserted "newest" tables.
 
 Loads read staging as a file stream and use ``foreachBatch``: every staged
-batch id seen in a micro-batch is loaded whole from the staging table, with
+batch id seen in a micro-batch is loaded whole from the staged files, with
 the batch-keyed writes and the completion log of ``plans.loads``, so a
-micro-batch replayed after a stop rewrites the same rows and a batch is never
-loaded twice.  The stream checkpoint records which files were consumed.
+micro-batch replayed after a stop rewrites the same rows and a batch never
+counts twice.  The stream checkpoint records which files were consumed.
 
 Upserting jobs keep one row per key with a streaming aggregation
 (``max(struct(order..., payload...))`` in update mode), so the state store
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from pricelens.operators import extract
 from pricelens.operators.relational import pack_order
-from pricelens.plans.batches import PRICE_LOADERS, completed_batches, log_batches
-from pricelens.plans.catalog import load_catalog
+from pricelens.plans.batches import PRICE_LOADERS, log_batches
+from pricelens.plans.catalog import CATALOG_LOADER, load_catalog_batches
 from pricelens.plans.loads import load_price_batches
 from pricelens.sources import schemas
 from pricelens.sources.warehouse import FileStore, Warehouse, open_warehouse
@@ -55,76 +55,89 @@ def _run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "app
 
 # -- incremental loads ------------------------------------------------------
 
-ATTEMPTS = "stream_price_attempts"  # batch_id, as_of of this job's first attempts
+#: batch_id and as_of of each stream's first attempts.
+PRICE_ATTEMPTS, CATALOG_ATTEMPTS = "stream_price_attempts", "stream_catalog_attempts"
+
+
+def claim_batches(w: Warehouse, attempts: str, loaders: tuple[str, ...],
+                  arrived: DataFrame) -> dict[int, _dt.datetime]:
+    """Batches of ``arrived`` that no other load has completed, with their load times.
+
+    A batch keeps the time of this stream's first attempt, also when it is
+    loaded again because more of its rows have arrived.  Every attempt is
+    recorded in the load log before anything is written.
+    """
+    tried = w.read(attempts)
+    others = (w.read("load_log").filter(F.col("complete") & F.col("loader").isin(*loaders))
+              .join(tried, ["batch_id", "as_of"], "left_anti"))
+    first = tried.groupBy("batch_id").agg(F.min("as_of").alias("as_of"))
+    rows = (arrived.select("batch_id").dropna().distinct().join(others, "batch_id", "left_anti")
+            .join(first, "batch_id", "left").collect())
+    now = _dt.datetime.now()
+    fresh = [(r["batch_id"], now) for r in rows if r["as_of"] is None]
+    if fresh:
+        w.append(attempts, w.spark.createDataFrame(fresh, schemas.TABLES[attempts]))
+    as_of = {r["batch_id"]: r["as_of"] or now for r in rows}
+    log_batches(w, loaders[0], as_of, complete=False)
+    return as_of
 
 
 def incremental_price_load(warehouse: Warehouse, staging_path: str, checkpoint: str,
                            max_files: int | None = 1) -> DataFrame:
     """Load staged price batches arriving as files, each exactly once across restarts.
 
-    For every micro-batch: the batch ids it carries that no price loader has
-    completed are loaded whole.  Before writing, each batch's load time is
-    recorded (in this job's attempt table and as an incomplete load-log
-    row); a replay reuses the time first recorded, so a restarted stream
-    writes the same rows.  Returns every row this job has loaded.
+    A micro-batch names the batches to load; their rows are read whole from
+    ``staging_path``.  If more files of a batch arrive later, the batch is
+    loaded again with its first load time and replaces its rows.  Batches that
+    another load has completed are skipped.  Returns every row this job has
+    loaded.
     """
     w = warehouse
-    spark = w.spark
-    loaded: list[int] = []
+    staging = w.spark.read.schema(schemas.STAGED_PRICES)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ids = sorted(int(r["batch_id"]) for r in batch.select("batch_id").distinct().collect()
-                     if r["batch_id"] is not None)
-        if not ids:
-            return
-        done = {int(r["batch_id"]) for r in completed_batches(w.read("load_log"), PRICE_LOADERS)
-                .filter(F.col("batch_id").isin(*ids)).collect()}
-        pending = [b for b in ids if b not in done]
-        if not pending:
-            return
-        attempts = _attempt_times(w, pending)
-        fresh = {b: _dt.datetime.now() for b in pending if b not in attempts}
-        if fresh:
-            rows = [(b, t) for b, t in fresh.items()]
-            w.append(ATTEMPTS, spark.createDataFrame(rows, "batch_id bigint, as_of timestamp_ntz"))
-        as_of = {**attempts, **fresh}
-        # Every try is an attempt in the load log, a replay included, with the
-        # load time first recorded for the batch.
-        log_batches(w, "load_prices", as_of, complete=False)
-        load_price_batches(w, pending, as_of, "load_prices")
-        loaded.extend(pending)
-
-    stream = file_stream(spark, staging_path, schemas.STAGED_PRICES, max_files)
-    _run_available(stream, handle, checkpoint)
-    mine = [int(r["batch_id"]) for r in w.read(ATTEMPTS).select("batch_id").distinct().collect()]
-    return w.read_batches("prices", sorted(set(mine) | set(loaded)))
-
-
-def _attempt_times(w: Warehouse, batch_ids: list[int]) -> dict[int, _dt.datetime]:
-    rows = (w.read(ATTEMPTS).filter(F.col("batch_id").isin(*batch_ids))
-            .groupBy("batch_id").agg(F.min("as_of").alias("as_of")).collect())
-    return {int(r["batch_id"]): r["as_of"] for r in rows}
-
-
-def streaming_catalog_load(warehouse: Warehouse, staging_path: str, checkpoint: str,
+        as_of = claim_batches(w, PRICE_ATTEMPTS, PRICE_LOADERS, batch)
+        load_price_batches(w, sorted(as_of), as_of, "load_prices", staging=staging.parquet(staging_path))
+
+    _run_available(file_stream(w.spark, staging_path, schemas.STAGED_PRICES, max_files), handle, checkpoint)
+    return (w.read_batches("prices").join(w.read(PRICE_ATTEMPTS), "batch_id", "left_semi")
+            .select(*schemas.PRICES.names))
+
+
+def streaming_catalog_load(warehouse: Warehouse, products_path: str, links_path: str, checkpoint: str,
                            max_files: int | None = 1) -> DataFrame:
-    """Run the catalogue load whenever staged product files arrive; each batch loads once.
+    """Load staged products and links arriving as files into the catalogue, batch by batch.
 
-    ``load_catalog`` skips batches already logged complete, so a replayed
-    micro-batch adds nothing.  Returns the products added by this stream.
+    Links wait for the products of their batch.  When more products or links
+    of a loaded batch arrive, it is loaded again, together with the later
+    batches of this stream, so that the newest URLs win.  Batches that another
+    load has completed are skipped.  Returns the products added by this run.
     """
     w = warehouse
     before = w.version("products")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count():
-            load_catalog(w)
+    def load(arrived: DataFrame) -> None:
+        first = arrived.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        later = w.read(CATALOG_ATTEMPTS).filter(F.col("batch_id") > first)
+        as_of = claim_batches(w, CATALOG_ATTEMPTS, (CATALOG_LOADER,),
+                              arrived.select("batch_id").unionByName(later.select("batch_id")))
+        load_catalog_batches(w, as_of, w.spark.read.schema(schemas.STAGED_PRODUCTS).parquet(products_path),
+                             w.spark.read.schema(schemas.STAGED_LINKS).parquet(links_path))
+
+    def handle_links(batch: DataFrame, epoch: int) -> None:
+        load(batch.join(w.read(CATALOG_ATTEMPTS), "batch_id", "left_semi"))
+
+    def handle_products(batch: DataFrame, epoch: int) -> None:
+        load(batch)
 
-    stream = file_stream(w.spark, staging_path, schemas.STAGED_PRODUCTS, max_files)
-    _run_available(stream, handle, checkpoint)
-    current = w.read("products")
-    return current.join(w.read("products", before).select("id"), "id", "left_anti") \
-        .select("id", "title", "isbn", "authors")
+    _run_available(file_stream(w.spark, links_path, schemas.STAGED_LINKS, max_files), handle_links,
+                   f"{checkpoint}/links")
+    _run_available(file_stream(w.spark, products_path, schemas.STAGED_PRODUCTS, max_files), handle_products,
+                   f"{checkpoint}/products")
+    return (w.read("products").join(w.read("products", before).select("id"), "id", "left_anti")
+            .select("id", "title", "isbn", "authors"))
 
 
 # -- upserted newest tables -------------------------------------------------
@@ -269,7 +282,7 @@ def incremental_price_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def streaming_catalog_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     w, ck = _setup(spark, tables_dir, "streaming_catalog_load")
-    return streaming_catalog_load(w, w.inputs.path("staged_products"), ck)
+    return streaming_catalog_load(w, w.inputs.path("staged_products"), w.inputs.path("staged_links"), ck)
 
 
 def streaming_newest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

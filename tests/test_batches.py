@@ -10,7 +10,9 @@ from pricelens.functions.html_tree import parse
 from pricelens.operators.components import connected_components
 from pricelens.operators.extract import may_contain
 from pricelens.plans import catalog
+from pricelens.sources import schemas
 from pricelens.sources.warehouse import Warehouse
+from pricelens.streaming import jobs
 
 STAGED = "id bigint, title string, product_url string, isbn string, authors string, crawled_at timestamp_ntz, batch_id bigint"
 LINKS = "id bigint, isbn string, url string, batch_id bigint"
@@ -54,6 +56,45 @@ def test_a_batch_replaces_its_earlier_rows(spark, warehouse):
     assert links() == [(31, 8)]
 
 
+def test_too_long_rows_are_not_loaded(spark, warehouse):
+    rows = [(11, "C" * 2057, "home/c", "c", "x", None, 9), (12, "D", "home/d", "d", "x", None, 9)]
+    warehouse.write_batches("staged_products", spark.createDataFrame(rows, STAGED))
+    assert [r.isbn for r in catalog.load_catalog(warehouse).collect()] == ["d"]
+    assert [(r.row_key, r.reason) for r in warehouse.read("staged_products_rejects").collect()] == [("11", "too_long")]
+
+
+def test_a_batch_in_two_files_is_loaded_whole(spark, warehouse, tmp_path):
+    folder, seen = str(tmp_path / "prices"), set()
+    for n, row in enumerate([(1, "home/a", "R$ 10,00", 5, 3), (2, "far/b", "$2.50", None, 3)], 1):
+        spark.createDataFrame([row], schemas.STAGED_PRICES).coalesce(1).write.mode("append").parquet(folder)
+        rows = jobs.incremental_price_load(warehouse, folder, str(tmp_path / "ck")).collect()
+        seen |= {r.observed_at for r in rows}
+        assert len(rows) == n
+    assert {(r.product_id, r.currency_id, r.amount) for r in rows} == {(1, 1, 10.0), (2, 2, 2.5)}
+    assert len(seen) == 1 and warehouse.read("prices").count() == 2
+
+
+def test_late_links_and_products_reach_the_catalogue(spark, warehouse, tmp_path):
+    products, links = str(tmp_path / "products"), str(tmp_path / "links")
+
+    def arrive(folder, rows, ddl):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(folder)
+
+    def load():
+        added = jobs.streaming_catalog_load(warehouse, products, links, str(tmp_path / "ck")).collect()
+        urls = {(r.product_id, r.currency_id): r.url for r in warehouse.read("product_urls").collect()}
+        return [r.isbn for r in added], urls
+
+    arrive(products, [(10, "A", "home/a3", "a", "x", None, 7)], STAGED)
+    arrive(links, [(20, "b", "far/b3", 7)], LINKS)
+    assert load() == ([], {(1, 1): "home/a3", (1, 2): "far/a", (2, 1): "home/b", (2, 2): "far/b"})
+    arrive(products, [(30, "A", "home/a4", "a", "x", None, 8)], STAGED)
+    arrive(links, [(21, "a", "far/a3", 7)], LINKS)
+    assert load() == ([], {(1, 1): "home/a4", (1, 2): "far/a3", (2, 1): "home/b", (2, 2): "far/b"})
+    arrive(products, [(11, "C", "home/c", "c", "x", None, 7), (12, "A", "home/old", "a", "x", None, 7)], STAGED)
+    assert load() == (["c"], {(1, 1): "home/a4", (1, 2): "far/a3", (2, 1): "home/b", (2, 2): "far/b", (3, 1): "home/c"})
+
+
 def test_long_paths_are_one_component(spark):
     ids = random.Random(1).sample(range(10_000), 1000)
     edges = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "src bigint, dst bigint")

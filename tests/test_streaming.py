@@ -110,9 +110,9 @@ def test_streaming_catalog_load_matches_batch(spark, tmp_path):
     want = catalog.load_catalog(batch)
     stream = Warehouse(spark, folder, str(tmp_path / "stream"))
     got = jobs.streaming_catalog_load(stream, stream.inputs.path("staged_products"),
-                                      str(tmp_path / "ck"))
+                                      stream.inputs.path("staged_links"), str(tmp_path / "ck"))
     cols = ["title", "isbn", "authors"]
     assert _rows(got, cols) == _rows(want, cols)
     again = jobs.streaming_catalog_load(stream, stream.inputs.path("staged_products"),
-                                        str(tmp_path / "ck2"))
+                                        stream.inputs.path("staged_links"), str(tmp_path / "ck2"))
     assert again.count() == 0
