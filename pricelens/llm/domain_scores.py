@@ -115,7 +115,7 @@ def token_losses(counts: np.ndarray, tokens: float, shared: np.ndarray, words: n
     return -np.log((counts[pairs] + PRIOR * alone) / (counts[before] + PRIOR))
 
 
-def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: int = 12 << 20) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: int = 6 << 20) -> DataFrame:
     """Score every document against the documents whose id is in ``wanted``.
 
     Both models count whole texts: the target model those of ``wanted``, the
@@ -135,9 +135,9 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: in
     sizes = (texts.select("doc_id", half.alias("half"), F.octet_length("text").alias("size"),
                           F.regexp_count("text", F.lit(WORD)).alias("words"))
              .join(ids.withColumn("wanted", F.lit(True)), "doc_id", "left"))
-    totals = {r.half: r for r in sizes.groupBy("half").agg(*[
-        F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in
-        [("size", F.col("size")), ("words", F.col("words")), ("wanted", F.when(F.col("wanted"), F.col("words")))]]).collect()}
+    sums = {"size": F.col("size"), "words": F.col("words"), "wanted": F.when(F.col("wanted"), F.col("words"))}
+    totals = {r.half: r for r in sizes.groupBy("half").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()]).collect()}
     pairs_of_blocks = sum(r["size"] for r in totals.values()) // (2 * block_bytes) + 1
     # Tokens of the other half, in all and in wanted texts.
     tokens = [(totals[1 - h]["words"], totals[1 - h]["wanted"]) if 1 - h in totals else (0, 0) for h in (0, 1)]
@@ -167,7 +167,8 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, block_bytes: in
                 sums = np.append(0, np.cumsum(token_losses(counts, size, shared, word, before, pair)))
                 means[row] = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
         none = sizes == 0
-        return pa.table([table["doc_id"], pa.array(sizes), *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
+        return pa.table([table["doc_id"], pa.array(sizes),
+                         *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
                         ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
     answers = counts_elsewhere(asked_counts(texts, ids, 2 * pairs_of_blocks))
