@@ -33,6 +33,8 @@ PAGER = "a-pagination"
 PAGER_ITEM = "a-normal"
 LINK_CLASS = "a-link-normal"
 TITLE_CLASS = "p13n-sc-truncated"
+#: The longest list of URLs, in bytes, that is sent to every task.
+BROADCAST_BYTES = 32 << 20
 
 
 def newest_pages(fetched_pages: DataFrame) -> DataFrame:
@@ -49,6 +51,23 @@ def parseable(pages: DataFrame) -> DataFrame:
     return newest_pages(pages).filter(F.col("html").isNotNull() & (F.col("html") != ""))
 
 
+def stored_urls(fetched_pages: DataFrame) -> DataFrame:
+    """URLs whose newest stored row has html.  The html is tested, not shuffled."""
+    live = F.coalesce(F.col("html") != "", F.lit(False)).alias("live")
+    return (fetched_pages.groupBy("url").agg(F.max(F.struct("fetched_at", live)).alias("newest"))
+            .filter("newest.live").select("url"))
+
+
+def pages_at(fetched_pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored rows of the ``wanted`` URLs (column ``url``).
+
+    The URLs are measured first.  Up to ``BROADCAST_BYTES`` of them go to every
+    task, so that no html moves; beyond that both sides are shuffled.
+    """
+    size = wanted.agg(F.sum(F.octet_length("url"))).collect()[0][0] or 0
+    return fetched_pages.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, "url", "left_semi")
+
+
 def may_contain(marker: str) -> Column:
     """Can the page hold ``marker``, as it stands or with characters spelled as references?"""
     spelled = {name.rstrip(";") for name, text in html5.items() if text in marker}

@@ -28,19 +28,6 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _positions(batches):
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        n = batch.num_rows
-        batch = batch.append_column("_part", pa.array(np.full(n, part, dtype=np.int64)))
-        batch = batch.append_column("_pos", pa.array(np.arange(seen, seen + n, dtype=np.int64)))
-        seen += n
-        yield batch
-
-
 def number_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows sorted by ``order`` in ranges, with ``_part`` and ``_pos`` columns.
 
@@ -49,9 +36,10 @@ def number_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     lost task cannot move a row to another position.
     """
     ranged = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    schema = T.StructType(ranged.schema.fields + [
-        T.StructField("_part", T.LongType(), False), T.StructField("_pos", T.LongType(), False)])
-    return ranged.mapInArrow(_positions, schema).checkpoint(eager=True)
+    # The number holds the partition in its upper bits and the row's position in the lower 33.
+    return (ranged.withColumn("_row", F.monotonically_increasing_id())
+            .select(*df.columns, F.shiftright("_row", 33).alias("_part"),
+                    F.col("_row").bitwiseAND((1 << 33) - 1).alias("_pos")).checkpoint(eager=True))
 
 
 def range_offsets(numbered: DataFrame) -> DataFrame:

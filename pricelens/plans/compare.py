@@ -167,9 +167,10 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
     """Per product and calendar day, the home-versus-converted-foreign gap known at day end.
 
     Observations are first reduced to each product, currency and day's last
-    one (partial aggregation, so a hot product costs no more than any other),
-    then a running maximum over days carries prices forward.  Each window
-    partition holds one product's days, a bound set by the calendar.
+    one (partial aggregation, so a hot product costs no more than any other).
+    A running maximum then carries prices forward, and each day with an
+    observation is repeated until the next one.  Each window partition holds
+    one product's days, a bound set by the calendar.
     """
     spark = prices.sparkSession
     home_id, foreign_id = currency_pair(currencies, home, foreign)
@@ -178,25 +179,22 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
               "converted_price double, gap_pct double")
     if rate is None:
         return spark.createDataFrame([], schema)
-    span = prices.agg(F.min("observed_date").alias("lo"), F.max("observed_date").alias("hi"))
-    bounds = span.collect()[0]
-    if bounds["hi"] is None:
+    last_day = prices.agg(F.max("observed_date")).collect()[0][0]
+    if last_day is None:
         return spark.createDataFrame([], schema)
     cur = F.col("currency_id")
-    daily = (prices.filter(cur.isin(home_id, foreign_id))
+    daily = (prices.filter(cur.isin(home_id, foreign_id) & F.col("product_id").isNotNull()
+                           & F.col("observed_date").isNotNull())
              .groupBy("product_id", F.col("observed_date").alias("day"))
              .agg(F.max(F.when(cur == home_id, _obs("amount"))).alias("h"),
                   F.max(F.when(cur == foreign_id, _obs("amount"))).alias("f")))
-    first_day = daily.groupBy("product_id").agg(F.min("day").alias("first_day"))
-    lo = F.greatest(F.col("first_day"), F.lit(bounds["lo"]))
-    calendar = first_day.select(
-        "product_id", F.explode(F.sequence(lo, F.lit(bounds["hi"]))).alias("day"))
-    upto = (Window.partitionBy("product_id").orderBy("day")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = (calendar.join(daily, ["product_id", "day"], "left")
-             .select("product_id", "day", F.max("h").over(upto).alias("h"),
-                     F.max("f").over(upto).alias("f"))
-             .filter(F.col("h").isNotNull() & F.col("f").isNotNull()))
+    days = Window.partitionBy("product_id").orderBy("day")
+    upto = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day))
+    known = (daily.select("product_id", "day", until.alias("until"), F.max("h").over(upto).alias("h"),
+                          F.max("f").over(upto).alias("f"))
+             .filter(F.col("h").isNotNull() & F.col("f").isNotNull())
+             .select("product_id", F.explode(F.sequence("day", "until")).alias("day"), "h", "f"))
     converted = F.col("f.amount") * F.lit(rate)
     return known.select("product_id", "day", F.col("h.amount").alias("home_price"),
                         F.col("f.amount").alias("foreign_price"),

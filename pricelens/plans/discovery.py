@@ -9,7 +9,7 @@ the walk itself is ``operators.traversal``.
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,30 +54,36 @@ class CategoryCrawl:
                  recursive: bool = True):
         self.pages = fetched_pages
         self.seeds = distinct_seeds(seed_lines)
-        # URLs whose newest stored page has html; the html itself is not kept.
-        self.newest = extract.parseable(fetched_pages).select("url").checkpoint(eager=True)
-        structure = extract.page_structure(fetched_pages).checkpoint(eager=True)
-        self.structure = structure
-        self.categories = extract.extract_categories(fetched_pages, structure)
-        index = traversal.page_index(self.newest, self.categories).checkpoint(eager=True)
-        self.max_depth, self.recursive = max_depth, recursive
-        self.visited = traversal.walk(self.seeds, index, max_depth, recursive)
+        self.newest = extract.stored_urls(fetched_pages).checkpoint(eager=True)
+        self.visited = traversal.walk(self.seeds, self._page_index, max_depth, recursive)
         self.leaves = traversal.leaves(self.visited, max_depth, recursive)
 
-    def leaf_pages(self) -> DataFrame:
-        """(seed_url, leaf_url, page_url): each leaf's own page and its pager links."""
+    def _page_index(self, wanted: DataFrame, expands: bool) -> DataFrame:
+        found = self.newest.join(wanted, "url", "left_semi")
+        if not expands:
+            return found.select("url", F.lit(False).alias("has_child_list"),
+                                F.array().cast("array<string>").alias("children"))
+        return traversal.page_index(found, extract.extract_categories(extract.pages_at(self.pages, wanted)))
+
+    @cached_property
+    def _leaf_pages(self) -> DataFrame:
         leaf = self.leaves.select("seed_url", F.col("url").alias("leaf_url"))
-        pager = self.structure.select(F.col("url").alias("leaf_url"),
-                                       F.explode("subpages").alias("page_url"))
+        stored = extract.pages_at(self.pages, self.leaves.select("url").distinct())
+        pager = extract.pagination_links(stored).select(F.col("url").alias("leaf_url"),
+                                                        F.col("subpage_url").alias("page_url"))
         own = leaf.withColumn("page_url", F.col("leaf_url"))
         more = leaf.join(pager, "leaf_url")
-        return own.unionByName(more.select("seed_url", "leaf_url", "page_url")).distinct()
+        return (own.unionByName(more.select("seed_url", "leaf_url", "page_url")).distinct()
+                .checkpoint(eager=True))
+
+    def leaf_pages(self) -> DataFrame:
+        """(seed_url, leaf_url, page_url): each leaf's own page and its pager links."""
+        return self._leaf_pages
 
     def items(self) -> DataFrame:
         """Listing items (page_url, pos, isbn, title, error) of the stored listing pages."""
         pages = self.leaf_pages().select(F.col("page_url").alias("url")).distinct()
-        stored = self.pages.join(pages, "url", "left_semi")
-        raw = extract.listing_items(stored)
+        raw = extract.listing_items(extract.pages_at(self.pages, pages))
         ok = F.col("error").isNull()
         title = F.coalesce(F.nullif(F.col("title"), F.lit("")),
                            F.lit(DEFAULT_PROFILE.title_placeholder))
@@ -273,8 +279,7 @@ def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
     staged = w.read("staged_products")
     batch_id = _next_batch(staged) if batch_id is None else int(batch_id)
     listings = extract.extract_listings(pages)
-    fetched = extract.newest_pages(pages).select(F.col("url").alias("page_url"),
-                                                 F.col("fetched_at").alias("crawled_at"))
+    fetched = pages.groupBy(F.col("url").alias("page_url")).agg(F.max("fetched_at").alias("crawled_at"))
     listings = listings.join(fetched, "page_url").checkpoint(eager=True)
     bad = listings.filter(F.col("error").isNotNull()).select(
         F.concat(F.col("page_url"), F.lit("#"), F.col("pos").cast("string")).alias("id"),
@@ -340,8 +345,7 @@ def write_image_assets(warehouse: Warehouse) -> DataFrame:
     return w.replace("image_assets", assets)
 
 
-def crawl_catalog(warehouse: Warehouse, batch_id: int | None = None,
-                  crawled_at: _dt.datetime | None = None) -> DataFrame:
+def crawl_catalog(warehouse: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Seeds to staged products, staged foreign links and a cover manifest, as one batch.
 
     Listing pages are those the category walk reaches; their items are staged
@@ -353,7 +357,7 @@ def crawl_catalog(warehouse: Warehouse, batch_id: int | None = None,
     pages = w.read("fetched_pages")
     crawl = CategoryCrawl(w.read("seed_lines"), pages)
     listing_urls = listing_pages(crawl)
-    listing_source = pages.join(listing_urls, "url", "left_semi")
+    listing_source = extract.pages_at(pages, listing_urls)
     products = stage_products(w, listing_source, batch_id)
     batch = products.select(F.max("batch_id")).collect()[0][0]
     if batch is not None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
@@ -51,23 +51,24 @@ def rank_movers(prices: DataFrame, currencies: DataFrame, home: str = "BRL",
     """How far each product's home sales rank moved over its last ``days`` days.
 
     ``now`` is the latest ranked home observation of a product; ``before`` the
-    latest one at least ``days`` days older.  Both are partial aggregates; the
-    join between them has one row per product on the small side.
+    latest one at least ``days`` days older.  All observations of one load
+    share its time, so history is first reduced to one row per product and
+    load; a very busy product is left with as many rows as any other.
     """
     home_id = currency_by_code(currencies, home)
     spark = prices.sparkSession
     if home_id is None:
         return spark.createDataFrame(
             [], "product_id bigint, rank_now int, rank_before int, rank_change bigint")
-    ranked = prices.filter((F.col("currency_id") == home_id) & F.col("sales_rank").isNotNull())
-    obs = F.struct("observed_at", "id", "sales_rank")
-    now = ranked.groupBy("product_id").agg(F.max(obs).alias("now"))
-    cutoff = now.select("product_id", (F.col("now.observed_at") - F.expr(f"INTERVAL {int(days)} DAYS"))
-                        .alias("cutoff"))
-    before = (ranked.join(cutoff, "product_id")
-              .filter(F.col("observed_at") <= F.col("cutoff"))
-              .groupBy("product_id").agg(F.max(obs).alias("before")))
-    return now.join(before, "product_id").select(
+    ranked = prices.filter((F.col("currency_id") == home_id) & F.col("sales_rank").isNotNull()
+                           & F.col("product_id").isNotNull())
+    loads = (ranked.groupBy("product_id", "observed_at")
+             .agg(F.max(F.struct("id", "sales_rank")).alias("last"))
+             .select("product_id", F.struct("observed_at", "last.id", "last.sales_rank").alias("seen")))
+    both = (loads.withColumn("now", F.max("seen").over(Window.partitionBy("product_id")))
+            .filter(F.col("seen.observed_at") <= F.col("now.observed_at") - F.expr(f"INTERVAL {int(days)} DAYS"))
+            .groupBy("product_id").agg(F.max("now").alias("now"), F.max("seen").alias("before")))
+    return both.select(
         "product_id", F.col("now.sales_rank").alias("rank_now"),
         F.col("before.sales_rank").alias("rank_before"),
         (F.col("before.sales_rank").cast("long") - F.col("now.sales_rank").cast("long"))
