@@ -1,6 +1,7 @@
 """Prepare a training corpus from a table of documents, stage by stage.
 
-Each stage takes (spark, docs, folder) and returns the documents it keeps.
+Each stage takes (spark, docs, folder) and returns the documents it keeps;
+the last one returns the pieces of documents that make up the training mix.
 Between stages they are written as Parquet, so a stage starts from stored
 rows and not from all the work before it.
 """
@@ -40,7 +41,7 @@ def live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: every document with the words taken from it, repeats counted."""
+    """The training mix in order: pieces of documents, repeats included and untaken words left out."""
     return mixed_documents(docs)
 
 

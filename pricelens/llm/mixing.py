@@ -3,16 +3,21 @@
 Golden-ratio points fall through the cumulative shares of the sources, which
 gives every stretch of the schedule nearly the same mix.  The n-th slot of a
 source takes the n-th block of its shuffled words.  All blocks hold the same
-number of words, so documents may be split between neighbouring blocks.
+number of words, so documents may be split between neighbouring blocks.  The
+mix itself is a table of such pieces with their texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from pricelens.llm.fingerprints import text_blocks, word_spans
 from pricelens.llm.tables import read_table
 from pricelens.session import ensure_checkpoint_dir
 
@@ -20,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 #: Parts into which running totals and the unit interval are split, so that no source is one task.
 PARTS = 4096
+#: Two codes that tell which text a row holds; together they have 96 bits.
+CODES = ("_code", "_check")
 
 
 def _running(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
@@ -99,11 +106,17 @@ def slot_schedule(sources: DataFrame, block: int) -> DataFrame:
                     "place", "pass", "block", "words"))
 
 
+def text_codes() -> list[Column]:
+    """The columns ``CODES`` of a row, from its id, source and text."""
+    own = ("doc_id", "source", "text")
+    return [F.xxhash64(*own).alias(CODES[0]), F.hash(*own).alias(CODES[1])]
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """Source and word count of each row, under a row number of its own."""
+    """Source, word count and codes of each row, under a row number of its own."""
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-                        .alias("size")).checkpoint())
+                        .alias("size"), *text_codes()).checkpoint())
 
 
 def mixed_pieces(sizes: DataFrame, sources: DataFrame, block: int = 1024, seed: int = 0) -> DataFrame:
@@ -124,6 +137,55 @@ def mixed_pieces(sizes: DataFrame, sources: DataFrame, block: int = 1024, seed:
                     (last - first).alias("n_words")).filter("n_words > 0"))
 
 
+def cut_texts(docs: DataFrame) -> DataFrame:
+    """One row per entry of ``_pieces``, with the words of that piece as ``text``.
+
+    A piece reaches up to the next word, and the outer ones to the ends of the
+    text, so the pieces of a whole document join to its text.
+    """
+    kept = [f for f in docs.schema if f.name not in ("_pieces", *CODES)]
+    schema = StructType(list(kept))
+    for name in ("position", "pass", "taken", "_row"):
+        schema = schema.add(name, LongType())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = batch["_pieces"].value_parent_indices().to_numpy()
+            pieces = batch["_pieces"].flatten()
+            position, turn, row, first_word, n_words = (c.to_numpy() for c in pieces.flatten())
+            for first, end, data, offsets in text_blocks(batch["text"]):
+                low, high = np.searchsorted(owners, [first, end])
+                own, skip, size = owners[low:high] - first, first_word[low:high], n_words[low:high]
+                starts, _, firsts = word_spans(data, offsets)
+                starts, last = np.append(starts, len(data)), firsts[own] + skip + size
+                begins = np.where(skip == 0, offsets[own], starts[firsts[own] + skip])
+                ends = np.where(last == firsts[own + 1], offsets[own + 1], starts[last])
+                whole, rows = data.tobytes(), batch.take(pa.array(owners[low:high]))
+                texts = pa.array([whole[a:b] for a, b in zip(begins, ends, strict=True)], pa.binary())
+                columns = [texts.cast(pa.string()) if f.name == "text" else rows[f.name] for f in kept]
+                yield pa.RecordBatch.from_arrays(
+                    columns + [pa.array(c[low:high]) for c in (position, turn, n_words, row)], schema.names)
+
+    return docs.mapInArrow(cut, schema)
+
+
+def mixed_texts(docs: DataFrame, sizes: DataFrame, sources: DataFrame, block: int = 1024,
+                seed: int = 0) -> DataFrame:
+    """The pieces of the mix with their words: ``docs`` with position, pass, taken and _row.
+
+    Texts are found by their codes, so they are neither stored nor numbered a
+    second time.  Of rows with the same id, source and text, one stands for all.
+    """
+    fields = [F.col(c).cast("bigint") for c in ("position", "pass", "row", "first_word", "n_words")]
+    pieces = (mixed_pieces(sizes, sources, block, seed).join(sizes.select("row", *CODES), "row")
+              .groupBy(*CODES).agg(F.collect_list(F.struct(*fields)).alias("_pieces")))
+    plain = docs.drop("position", "pass", "taken").withColumn("text", F.col("text").cast("string"))
+    same = Window.partitionBy(*CODES).orderBy(*CODES)
+    once = (plain.select("*", *text_codes()).withColumn("_copy", F.row_number().over(same))
+            .filter("_copy = 1").drop("_copy"))
+    return cut_texts(once.join(pieces, [*CODES]))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5,
                 most: float = 2.0, block: int = 1024, seed: int = 0) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
@@ -135,24 +197,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: f
     between rows of one id and source only.  Further columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "source", "text")
     sizes = sized_documents(docs)
     sources = source_targets(sizes, weights, volume, most).checkpoint()
-    taken = mixed_pieces(sizes, sources, block, seed).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = (mixed_texts(docs, sizes, sources, block, seed).groupBy(F.col("_row").alias("row"))
+             .agg(F.sum("taken").alias("taken")))
     return (sizes.join(taken, "row", "left").alias("d")
             .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number of words the mix takes from each, in a column ``taken``.
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5,
+                    most: float = 2.0, block: int = 1024, seed: int = 0) -> DataFrame:
+    """The mix itself, in order: one row per piece of a document, with its words as ``text``.
 
-    A column of that name is replaced.  Rows that share an id share what their
-    texts give to the mix.
+    Adds ``position`` in the mix, ``pass`` (0 when the source is first used, 1
+    when its words repeat) and ``taken``, the number of words; columns of those
+    names are replaced.  Words that the mix does not take are left out.  Pieces
+    of one block share a position.  Further columns are those of the document.
     """
-    taken = (mix_sources(docs).groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-             .withColumnRenamed("doc_id", "_mixed_id"))
-    return (docs.drop("taken").join(taken, F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left")
-            .drop("_mixed_id"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    sizes = sized_documents(docs)
+    sources = source_targets(sizes, weights, volume, most).checkpoint()
+    return mixed_texts(docs, sizes, sources, block, seed).drop("_row").orderBy("position")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,31 @@ def test_odd_rows(spark, documents, no_documents):
     assert mix_sources(no_documents).count() == 0
     blank = spark.createDataFrame([(1, None, None), (1, " ", "a")], "doc_id bigint, text string, source string")
     assert [(r.size, r.taken) for r in mix_sources(blank).collect()] == [(0, 0), (0, 0)]
-    assert mixed_documents(documents).columns == [*documents.columns, "taken"]
+    assert mixed_documents(documents).columns == [*documents.columns, "position", "pass", "taken"]
+    assert mixed_documents(no_documents).count() == 0
     sizes = sized_documents(documents)
     pieces = mixed_pieces(sizes, source_targets(sizes, (1,), 1.0, 1.0), 16)
     assert pieces.groupBy().sum("n_words").first()[0] == sizes.groupBy().sum("size").first()[0]
+
+
+def test_the_mix_holds_the_taken_words_in_order(documents, corpus):
+    rows = mixed_documents(documents, block=16).collect()
+    assert [r.position for r in rows] == sorted(r.position for r in rows)
+    texts, taken, passes = {i: t for i, t, _ in corpus}, Counter(), defaultdict(list)
+    for row in rows:
+        assert row.text in texts[row.doc_id] and len(row.text.encode().split()) == row.taken > 0
+        taken[row.doc_id] += row.taken
+        passes[row.doc_id, row["pass"]].append(row.text)
+    assert taken == {r.doc_id: r.taken for r in mix_sources(documents, block=16).collect() if r.taken}
+    assert 0 < len(taken) < sum(bool((t or "").split()) for t in texts.values())
+    assert any(turn == 1 for _, turn in passes)
+    for (doc_id, _), parts in passes.items():
+        if sum(len(p.encode().split()) for p in parts) == len(texts[doc_id].encode().split()):
+            assert sum(map(len, parts)) == len(texts[doc_id])
+
+
+def test_repeated_rows_each_give_their_words(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s")] * 3 + [(None, "d e", "s")] * 2,
+                                 "doc_id bigint, text string, source string")
+    got = mixed_documents(docs, (1,), 1.0, 1.0).collect()
+    assert sorted(r.text for r in got) == ["a b c"] * 3 + ["d e"] * 2

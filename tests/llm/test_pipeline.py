@@ -18,9 +18,18 @@ def test_stages(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+    got = {r.doc_id: r for r in kept.collect()}
     assert set(got) == {*range(12), 53}
     assert "[secret]" in got[53].text and got[3].text == rows[3][1]
-    assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "taken"]
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    assert mix.columns == [*docs.columns, "position", "pass", "taken"]
+    words = {s: sum(len(r.text.split()) for r in got.values() if r.source == s) for s in ("s0", "s1", "s2")}
+    mixed = {s: sum(len(r.text.split()) for r in mix.collect() if r.source == s) for s in words}
+    # At weights 3, 1, 2 two sources are used twice, as often as allowed; the other fills up the volume.
+    assert (mixed["s0"], mixed["s2"]) == (2 * words["s0"], 2 * words["s2"]) and 0 < mixed["s1"] < 2 * words["s1"]
+    assert abs(sum(mixed.values()) - 1.5 * sum(words.values())) <= 1
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
