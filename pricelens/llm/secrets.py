@@ -1,9 +1,10 @@
 """Find credentials in texts and tell live ones from widely copied examples.
 
 Candidates are found by their form.  A hash of each value is then counted
-over the whole corpus by distinct documents and distinct owners: a value that
-many owners hold is an example from some manual, while one that few owners
-hold looks live.
+over the whole corpus by distinct texts and distinct owners: a value that many
+owners hold in texts of their own is an example from some manual, as is one in
+very many texts of a single owner.  Any other looks live, also if copies of the
+text that holds it have spread.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BARE = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[
                   rb"[A-Za-z0-9+/_-]{24,}")
 KINDS = ("assign", "access", "hex", "bare")
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("code", pa.string())])
-FOUND_DDL = ("doc_id bigint, owner string, "
+FOUND_DDL = ("doc_id bigint, owner string, text_code bigint, "
              "spans array<struct<start:int,kind:int,end:int,code:string>>")
 
 
@@ -49,7 +50,7 @@ def secret_spans(text: bytes) -> list[tuple[int, int, int, bytes]]:
 
 
 def find_candidates(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """doc_id, owner and candidate spans of every text; positions count code points."""
+    """doc_id, owner, a code of the text and candidate spans of every text; positions count code points."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
@@ -64,20 +65,23 @@ def find_candidates(docs: DataFrame, owner: str = "source") -> DataFrame:
                                     "code": blake2b(value, digest_size=16).hexdigest()})
                     spans.append(row)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["owner"], pa.array(spans, pa.list_(SPAN))],
-                ["doc_id", "owner", "spans"])
+                [batch["doc_id"], batch["owner"], batch["text_code"], pa.array(spans, pa.list_(SPAN))],
+                ["doc_id", "owner", "text_code", "spans"])
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col(owner).cast("string").alias("owner"),
-                        F.col("text").cast("string"))
+                        F.xxhash64(F.col("text").cast("string")).alias("text_code"), F.col("text").cast("string"))
             .mapInArrow(scan, FOUND_DDL))
 
 
-def scan_secrets(docs: DataFrame, common_owners: int = 3) -> DataFrame:
+def scan_secrets(docs: DataFrame, common_owners: int = 3, common_texts: int = 100) -> DataFrame:
     """Credentials in each text, with how widely the corpus shares their values.
 
-    A value held by ``common_owners`` sources or more is an example; a value
-    held by fewer is live.  Bare tokens, which have no keyword or prefix to
-    vouch for them, are reported only if live.  Null sources are one owner.
+    A value is an example if ``common_owners`` sources or more hold it, in as
+    many different texts, or if ``common_texts`` different texts hold it,
+    whatever their source.  Any other value is live.  Exact copies are one
+    text; near copies are different texts.  Bare tokens, which have no keyword
+    or prefix to vouch for them, are reported only if live.  Null sources are
+    one owner.
 
     Returns one row per row of ``docs``: doc_id and ``secrets``, an array of
     (start, kind, end, live) by start and kind, with positions in code points
@@ -86,11 +90,12 @@ def scan_secrets(docs: DataFrame, common_owners: int = 3) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = (find_candidates(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    each = found.select("row", "owner", F.inline("spans"))
-    # Counted per owner first, so that a value found everywhere arrives as one row per owner.
-    owners = (each.groupBy("code", "owner").count().groupBy("code")
-              .agg((F.count("*") < common_owners).alias("live")))
-    judged = (each.join(owners, "code").filter((F.col("kind") < 3) | F.col("live"))
+    each = found.select("row", "owner", "text_code", F.inline("spans"))
+    # Counts of distinct values are summed up within tasks, so a value found everywhere is no hot key.
+    holders = each.groupBy("code").agg(F.count_distinct(F.xxhash64("owner")).alias("owners"),
+                                       F.count_distinct("text_code").alias("texts"))
+    example = (F.least("owners", "texts") >= common_owners) | (F.col("texts") >= common_texts)
+    judged = (each.join(holders.select("code", (~example).alias("live")), "code").filter((F.col("kind") < 3) | F.col("live"))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "live")))
                                   .alias("secrets")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
