@@ -4,6 +4,9 @@ Features are the one to three character runs of the lower-cased text, hashed
 into a table of fixed size and weighted by TF-IDF.  Training follows the
 regularised leader with an elastic-net penalty; the temperature of the
 softmax is then fitted on rows that the training did not see.
+
+The softmax only compares the learned languages.  Whether a text is in any of
+them is told by the share of its runs that the predicted language knows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ FEATURES = 1 << BITS
 UNKNOWN = "und"
 #: Brings typical feature values near 1, which suits the learning rate.
 SCALE = 10.0
+#: Share of runs that a text may have beyond those that labelled texts of its language do not know.
+SPARE = 0.1
 
 _LETTERS = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), dtype=bool)
 
@@ -60,12 +65,33 @@ def gram_blocks(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray],
 
 @dataclass
 class LanguageModel:
-    """Learned languages, one row of weights per feature, a bias and a temperature."""
+    """Learned languages, one row of weights per feature, a bias and a temperature.
+
+    ``known`` marks the features that are usual in each language, and ``limits``
+    holds the least share of them in a text of that language.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    known: np.ndarray
+    limits: np.ndarray
+
+    def familiar(self, column: pa.Array, labels: pa.Array) -> np.ndarray:
+        """Does each text hold enough runs that are usual in the language of its label?"""
+        enough, names = [], {name: i for i, name in enumerate(self.languages)}
+        which = np.array([names.get(label, -1) for label in labels.to_pylist()], dtype=np.int64)
+        for first, end, features, borders, _ in gram_blocks(column):
+            sizes, own = np.diff(borders), which[first:end]
+            if not self.languages:
+                enough.append(np.zeros(len(own), dtype=bool))
+                continue
+            each, sums = np.repeat(own, sizes), np.zeros(len(features[0]) + 1, dtype=np.int64)
+            np.cumsum(sum(self.known[f, each].astype(np.int64) for f in features), out=sums[1:])
+            shares = (sums[borders[1:]] - sums[borders[:-1]]) / np.maximum(3 * sizes, 1)
+            enough.append((own >= 0) & (shares + leeway(sizes) >= self.limits[own]))
+        return np.concatenate(enough) if enough else np.zeros(0, dtype=bool)
 
     def predict(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Language and its probability for each text; und and 0 for a text without letters."""
@@ -86,6 +112,34 @@ class LanguageModel:
         return pa.array(labels, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
 
+def leeway(sizes: np.ndarray) -> np.ndarray:
+    """By how much the share of known runs may vary by chance in texts of so many characters."""
+    return 1 / np.sqrt(np.maximum(sizes, 1))
+
+
+def usual_features(rows: list[tuple[int, np.ndarray, np.ndarray, int]], classes: int
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """Which features are usual in each class, and the least share of them in its texts.
+
+    Rows are (class, features, shares, characters).  Each row is held against
+    the other rows of its class.  The limit lies as far below the lowest
+    hundredth of them as that lies below the median, and ``SPARE`` further, so
+    that clean texts stay, and those with some foreign lines or marks.
+    """
+    counts = np.zeros((FEATURES, classes), dtype=np.int64)
+    for label, at, _, _ in rows:
+        counts[at, label] += 1
+    counts[0] = 0
+    least = np.maximum(np.bincount([r[0] for r in rows], minlength=classes) // 20, 1)
+    limits = np.zeros(classes)
+    for label in range(classes):
+        shares = [values[counts[at, label] > least[label]].sum() + leeway(np.array(size))
+                  for own, at, values, size in rows if own == label]
+        low, middle = np.quantile(shares, [0.01, 0.5])
+        limits[label] = 2 * low - middle - SPARE
+    return counts >= least, limits
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Shares of each row that sum to 1."""
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -119,20 +173,20 @@ def sampled_rows(labelled: DataFrame, per_language: int) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, grams, borders, _ in gram_blocks(batch["text"]):
-                rows = []
+                rows, sizes = [], pa.array(np.diff(borders))
                 for low, high in zip(borders[:-1], borders[1:], strict=True):
                     codes, counts = np.unique(np.concatenate([g[low:high] for g in grams]), return_counts=True)
                     rows.append((codes.astype(np.int32).tobytes(),
                                  (counts / max(1, 3 * (high - low))).astype(np.float32).tobytes()))
                 codes, shares = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].slice(first, end - first), pa.array(codes), pa.array(shares)],
-                    ["lang", "codes", "shares"])
+                    [batch["lang"].slice(first, end - first), pa.array(codes), pa.array(shares), sizes],
+                    ["lang", "codes", "shares", "size"])
 
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
     return (labelled.join(F.broadcast(sizes), "lang").filter(drawn * F.col("rows") < per_language)
-            .select("lang", "text").mapInArrow(features, "lang string, codes binary, shares binary"))
+            .select("lang", "text").mapInArrow(features, "lang string, codes binary, shares binary, size bigint"))
 
 
 def train(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, epochs: int, rate: float,
@@ -173,14 +227,15 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, epochs: int
     sample = sampled_rows(labelled, per_language).toArrow().sort_by([("lang", "ascending"), ("codes", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
-        return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
+        return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0,
+                             np.zeros((FEATURES, 0), dtype=bool), np.zeros(0))
     counts, texts = document_frequencies(labelled)
     rarity = np.log((1 + texts) / (1 + counts)) + 1
     rarity[0] = 0
-    rows = []
-    for lang, codes, shares in zip(*(sample[c].to_pylist() for c in ("lang", "codes", "shares")), strict=True):
-        at = np.frombuffer(codes, dtype=np.int32)
-        rows.append((languages.index(lang), at, np.frombuffer(shares, dtype=np.float32) * rarity[at] * SCALE))
+    plain = [(languages.index(lang), np.frombuffer(codes, dtype=np.int32), np.frombuffer(shares, dtype=np.float32), size)
+             for lang, codes, shares, size in zip(*(sample[c].to_pylist() for c in ("lang", "codes", "shares", "size")),
+                                                  strict=True)]
+    rows = [(label, at, shares * rarity[at] * SCALE) for label, at, shares, _ in plain]
     spared = rows[::5] if len(rows) >= 50 else rows
     learned = [r for i, r in enumerate(rows) if i % 5] if len(rows) >= 50 else rows
     weights, bias = train(learned, len(languages), epochs, rate, l1, l2)
@@ -191,7 +246,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, epochs: int
         return -np.log(softmax(logits / temperature)[np.arange(len(truth)), truth] + 1e-12).mean()
 
     temperature = min(np.geomspace(0.05, 5, 60), key=loss)
-    return LanguageModel(languages, (weights * rarity[:, None]).astype(np.float32), bias, float(temperature))
+    return LanguageModel(languages, (weights * rarity[:, None]).astype(np.float32), bias, float(temperature),
+                         *usual_features(plain, len(languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -209,12 +265,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .mapInArrow(predict, "doc_id bigint, lang_pred string, score double"))
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose language the model can tell with probability ``least`` or more."""
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` that are in a language the model has learned."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, scores = model.predict(batch["text"].cast(pa.string()))
-            yield batch.filter(pc.and_(pc.not_equal(labels, UNKNOWN), pc.greater_equal(scores, least)))
+            text = batch["text"].cast(pa.string())
+            labels, _ = model.predict(text)
+            yield batch.filter(pa.array(model.familiar(text, labels)))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -29,3 +29,13 @@ def test_odd_texts(spark, no_documents):
     none = learned_languages(no_documents)
     assert {r.lang_pred for r in identify_languages(docs, none).collect()} == {"und"}
     assert identify_languages(no_documents, model).count() == 0
+
+
+def test_texts_in_other_languages_are_left_out(spark):
+    docs = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.1/documents.parquet")
+    whole = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    for other in ("de", "es"):
+        model = learned_languages(docs.filter(F.col("lang") != other))
+        kept = {r.lang: r["count"] for r in with_known_language(docs, model).groupBy("lang").count().collect()}
+        assert kept.pop(other, 0) < 0.05 * whole[other]
+        assert all(n > 0.999 * whole[lang] for lang, n in kept.items()) and len(kept) == 3
