@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import text_blocks
@@ -169,7 +169,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def sampled_rows(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Feature counts of about ``per_language`` rows of each language, chosen by a hash of the text."""
+    """Feature counts of at most ``per_language`` different texts of each language, chosen by a hash."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, grams, borders, _ in gram_blocks(batch["text"]):
@@ -183,9 +183,12 @@ def sampled_rows(labelled: DataFrame, per_language: int) -> DataFrame:
                     [batch["lang"].slice(first, end - first), pa.array(codes), pa.array(shares), sizes],
                     ["lang", "codes", "shares", "size"])
 
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    drawn = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
-    return (labelled.join(F.broadcast(sizes), "lang").filter(drawn * F.col("rows") < per_language)
+    keyed = labelled.withColumn("key", F.xxhash64("text", F.lit(7)))
+    sizes = keyed.groupBy("lang").agg(F.count_distinct("key").alias("texts"))
+    drawn = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(drawn, "key"))
+    return (keyed.join(F.broadcast(sizes), "lang").filter(drawn * F.col("texts") < per_language)
+            .dropDuplicates(["lang", "key"]).withColumn("rank", rank).filter(F.col("rank") <= per_language)
             .select("lang", "text").mapInArrow(features, "lang string, codes binary, shares binary, size bigint"))
 
 
@@ -220,7 +223,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, epochs: int
     """Learn from rows with text and lang.
 
     Document frequencies cover all rows.  The weights are fitted on a sample of
-    about ``per_language`` rows of each language, which bounds what reaches the
+    at most ``per_language`` texts of each language, which bounds what reaches the
     Spark driver.  Rows with a null in either column are left out.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()

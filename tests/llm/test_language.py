@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from pricelens.llm.language import (fit_language_model, identify_languages, language_job, learned_languages,
-                                    with_known_language)
+                                    sampled_rows, with_known_language)
 
 
 def test_held_out_accuracy(spark):
@@ -39,3 +39,9 @@ def test_texts_in_other_languages_are_left_out(spark):
         kept = {r.lang: r["count"] for r in with_known_language(docs, model).groupBy("lang").count().collect()}
         assert kept.pop(other, 0) < 0.05 * whole[other]
         assert all(n > 0.999 * whole[lang] for lang, n in kept.items()) and len(kept) == 3
+
+
+def test_the_sample_is_bounded_and_without_copies(spark):
+    rows = [(f"text {chr(97 + i) * 3} number", "en") for i in range(26)] * 20
+    sample = sampled_rows(spark.createDataFrame(rows, "text string, lang string"), 15).collect()
+    assert 5 < len(sample) <= 15 and len({bytes(r.codes) for r in sample}) == len(sample)
