@@ -45,7 +45,11 @@ def gram_blocks(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray],
         heads = np.zeros(len(data) + 1, dtype=np.int64)
         np.cumsum((data & 0xC0) != 0x80, out=heads[1:])
         borders = heads[offsets]
-        letters = _LETTERS[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+        letters = _LETTERS[np.minimum(points, 0xFFFF)]
+        far = np.flatnonzero(points > 0xFFFF)
+        if len(far):
+            kinds, which = np.unique(points[far], return_inverse=True)
+            letters[far] = np.array([chr(c).isalpha() for c in kinds])[which]
         points = np.where(letters, points, np.uint32(32))
         known = np.zeros(len(points) + 1, dtype=np.int64)
         np.cumsum(letters, out=known[1:])

@@ -45,3 +45,10 @@ def test_the_sample_is_bounded_and_without_copies(spark):
     rows = [(f"text {chr(97 + i) * 3} number", "en") for i in range(26)] * 20
     sample = sampled_rows(spark.createDataFrame(rows, "text string, lang string"), 15).collect()
     assert 5 < len(sample) <= 15 and len({bytes(r.codes) for r in sample}) == len(sample)
+
+
+def test_emoji_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "the cat", "en"), (2, "\U0001F600 \U0001F680", None), (3, "\U00010330", None)],
+                                 "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs, fit_language_model(docs)).collect()}
+    assert got == {1: "en", 2: "und", 3: "en"}
