@@ -4,10 +4,14 @@ By the q-gram lemma, a text that matches an item of m characters with at most
 e edits shares at least m + 1 - q - q * e runs of q characters with it, all on
 neighbouring diagonals.  Shared runs are counted in overlapping bands of
 diagonals; only regions that reach the bound are aligned.
+
+Short items leave no room for edits.  They are found where they stand word for
+word, between word borders.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,15 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.fingerprints import LOWER_CODES, prefix_sums, text_blocks, window_codes
+from pricelens.llm.fingerprints import LOWER_CODES, prefix_sums, span_codes, text_blocks, window_codes
 from pricelens.llm.tables import read_table
 
+LOG = logging.getLogger(__name__)
 LEAKS_DDL = "doc_id bigint, item_id bigint, edits int, start int, end int"
 #: A-Z read as a-z and all white space as a blank, as bytes and as codes.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[0x41:0x5B] += 0x20
 PLAIN[0x09:0x0E] = 0x20
 CODES = LOWER_CODES[PLAIN]
+#: Bytes of letters and digits; all beyond ASCII count as such.
+WORDLY = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
 
 
 def least_edits(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
@@ -135,22 +142,89 @@ class ItemIndex:
                 yield first + line, which, edits, max(0, end - len(self.texts[which])), end
 
 
+@dataclass
+class PhraseIndex:
+    """Short items by length, each with the sorted codes of its texts and their places in ``ids``."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    lengths: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def build(cls, items: list[tuple[int, str]]) -> PhraseIndex:
+        """Index (id, text) pairs; white space around a text does not count."""
+        texts = [PLAIN[np.frombuffer(text.encode(), dtype=np.uint8)].tobytes().strip(b" ") for _, text in items]
+        sizes, lengths = np.array([len(t) for t in texts], dtype=np.int64), {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            codes = np.array([window_codes(prefix_sums(CODES[np.frombuffer(texts[i], np.uint8)]), size)[0]
+                              for i in own], dtype=np.uint64)
+            order = np.argsort(codes, kind="stable")
+            lengths[size] = codes[order], own[order]
+        return cls(np.array([i for i, _ in items], dtype=np.int64), sizes, lengths)
+
+    def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item, 0, start, end) of the first place of each item in each text."""
+        for first, _, data, offsets in text_blocks(column):
+            sums, wordly = prefix_sums(CODES[data]), WORDLY[data]
+            border = np.ones(len(data) + 1, dtype=bool)
+            border[1:-1] = ~(wordly[1:] & wordly[:-1])
+            border[offsets] = True
+            for size, (codes, owners) in self.lengths.items():
+                at = np.flatnonzero(border[:-size] & border[size:])
+                found = span_codes(sums, at, at + size)
+                low, high = np.searchsorted(codes, found, "left"), np.searchsorted(codes, found, "right")
+                hit = np.flatnonzero(high > low)
+                row = np.searchsorted(offsets, at[hit], side="right") - 1
+                hit, row = (x[at[hit] + size <= offsets[row + 1]] for x in (hit, row))
+                _, once = np.unique(np.stack([row, low[hit]]), axis=1, return_index=True)
+                for i, line in zip(hit[once], row[once], strict=True):
+                    start = int(at[i] - offsets[line])
+                    for owner in owners[low[i]:high[i]]:
+                        yield first + int(line), int(owner), 0, start, start + size
+
+
+def common_phrases(docs: DataFrame, index: PhraseIndex, most_share: float = 0.001, least: int = 10) -> np.ndarray:
+    """Which items of ``index`` stand in more than ``least`` texts and ``most_share`` of all texts.
+
+    Such items are phrases of the language and no evidence of a leak.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(index.ids) + 1, dtype=np.int64)
+        for batch in batches:
+            held[-1] += batch.num_rows
+            np.add.at(held, [leak[1] for leak in index.leaks(batch["text"])], 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["item", "n"])
+
+    totals = (docs.select(F.col("text").cast("string")).mapInArrow(count, "item bigint, n bigint")
+              .groupBy("item").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(len(index.ids) + 1, dtype=np.int64)
+    counts[totals["item"].to_numpy()] = totals["n"].to_numpy()
+    return counts[:-1] > max(least, most_share * counts[-1])
+
+
 def item_indexes(items: DataFrame, q: int = 8, budget: float = 0.1, least_bytes: int = 32,
-                 most_bytes: int = 8 << 20) -> Iterator[ItemIndex]:
+                 most_bytes: int = 8 << 20) -> Iterator[ItemIndex | PhraseIndex]:
     """Indexes of all items, each over at most about ``most_bytes`` of text.
 
     An index is sent to every task, so a larger set of items is searched in
-    several passes over the documents.  Items shorter than ``least_bytes`` are
-    left out, since such texts stand anywhere by chance, as are null texts.
+    several passes over the documents.  Items shorter than ``least_bytes`` get
+    an index of their own, for exact matches.  Null and blank texts are left out.
     """
     items = (items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
-             .filter(F.octet_length("text") >= max(least_bytes, q)).distinct())
+             .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // most_bytes)
     for part in range(parts):
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().to_pylist()
-        yield ItemIndex.build([(-1 if r["item_id"] is None else r["item_id"], r["text"])
-                               for r in sorted(chosen, key=lambda r: r["text"])], q, budget)
+        pairs = [(-1 if r["item_id"] is None else r["item_id"], r["text"])
+                 for r in sorted(chosen, key=lambda r: r["text"])]
+        long = [len(text.encode()) >= max(least_bytes, q) for _, text in pairs]
+        if any(long):
+            yield ItemIndex.build([p for p, fits in zip(pairs, long, strict=True) if fits], q, budget)
+        if not all(long):
+            yield PhraseIndex.build([p for p, fits in zip(pairs, long, strict=True) if not fits])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -160,10 +234,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     doc_id, item_id, edits and the place (start and end, in bytes) of the best
     match, one row per document and item.  Null and empty texts hold nothing,
     and an item without an id is named -1.  Repeated rows each get their rows.
+    Items under 32 bytes must match without edits, between word borders; each
+    such match is listed, however common the item is.
     """
     found = docs.sparkSession.createDataFrame([], LEAKS_DDL)
     for index in item_indexes(items):
-        def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], index: ItemIndex | PhraseIndex = index
+                   ) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = list(index.leaks(batch["text"]))
                 if rows:
@@ -179,12 +256,25 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
+    """The rows of ``docs`` that hold no benchmark item.
+
+    Short items that stand in too many documents to be evidence of a leak
+    remove nothing; their ids are logged as a warning.
+    """
+    whole = docs
     for index in item_indexes(items):
-        def keep(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(len(index.ids), dtype=bool)
+        if isinstance(index, PhraseIndex):
+            common = common_phrases(whole, index)
+            if common.any():
+                LOG.warning("Benchmark items too common to be evidence of a leak: %s", index.ids[common].tolist())
+
+        def keep(batches: Iterator[pa.RecordBatch], index: ItemIndex | PhraseIndex = index,
+                 common: np.ndarray = common) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[leak[0] for leak in index.leaks(batch["text"].cast(pa.string()))]] = False
+                found = index.leaks(batch["text"].cast(pa.string()))
+                clean[[leak[0] for leak in found if not common[leak[1]]]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

@@ -45,3 +45,16 @@ def test_planted_items(spark, documents, corpus, no_documents):
     kept = {r.doc_id for r in without_leaks(docs, table).collect()}
     assert kept == {r[0] for r in corpus} | {903, 906}
     assert find_leaks(no_documents, table).count() == 0 and find_leaks(docs, table.limit(0)).count() == 0
+
+
+def test_short_items_match_word_for_word(spark, caplog):
+    question = "What is the capital of France?"
+    texts = ["Q: what is the\ncapital of France? A: Paris", question, "What is the capital of Francefoo?", "xyes", "Yes."]
+    texts += [f"yes, number {i}" for i in range(20)] + ["", None, "What is the capital", " of France?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(1, question), (2, " yes "), (3, " "), (4, question)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.start, r.end) for r in find_leaks(docs, items).collect()}
+    assert found == {(d, i, 0, s, s + 30) for d, s in ((0, 3), (1, 0)) for i in (1, 4)} | {
+        (d, 2, 0, 0, 3) for d in range(4, 25)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == set(range(2, len(texts)))
+    assert "too common to be evidence of a leak: [2]" in caplog.text
