@@ -57,13 +57,6 @@ def pack_order(order: Sequence[ColumnLike], payload: Sequence[str]) -> tuple[Col
     return F.struct(*fields), names
 
 
-
-def max_id(df: DataFrame, column: str = "id") -> int:
-    """Greatest value of an id column, 0 for an empty table (one scalar)."""
-    row = df.agg(F.max(column).alias("m")).collect()[0]
-    return int(row["m"]) if row["m"] is not None else 0
-
-
 def assign_ids(df: DataFrame, order: Sequence[str], start: int | Column,
                id_col: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique).

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code
-from pricelens.operators.relational import assign_ids, max_id, top_per_key
+from pricelens.operators.relational import assign_ids, top_per_key
 from pricelens.plans.batches import archive_batches, log_batches, pending_batch_ids, quarantine
 from pricelens.profile import DEFAULT_PROFILE
 from pricelens.sources.tables import Tables
@@ -98,8 +98,7 @@ def number_new_urls(warehouse: Warehouse, urls: DataFrame) -> DataFrame:
     """Give URL rows without an id new ids above every existing URL id."""
     existing = urls.filter(F.col("id").isNotNull())
     fresh = urls.filter(F.col("id").isNull()).drop("id")
-    start = max_id(warehouse.read("product_urls"))
-    numbered = assign_ids(fresh, ["product_id", "currency_id", "url"], start)
+    numbered = assign_ids(fresh, ["product_id", "currency_id", "url"], warehouse.top_id("product_urls"))
     return existing.unionByName(numbered.select(*existing.columns))
 
 
@@ -139,9 +138,8 @@ def load_catalog_batches(warehouse: Warehouse, as_of: dict[int, _dt.datetime], s
     usable = staged.filter(F.col("reason").isNull())
     products = w.read("products")
     fresh = new_products(usable, products)
-    start = max_id(products)
     added = assign_ids(fresh.select("staged_id", "isbn", "title", "authors"),
-                       ["staged_id"], start).drop("staged_id")
+                       ["staged_id"], w.top_id("products")).drop("staged_id")
     added = added.select("id", "title", "isbn", "authors",
                          F.lit(None).cast("date").alias("published_on"),
                          F.lit(None).cast("string").alias("category"))

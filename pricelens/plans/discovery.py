@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import urls
 from pricelens.operators import extract, traversal
 from pricelens.operators.ordered import global_positions
-from pricelens.operators.relational import assign_ids, max_id, top_per_key
+from pricelens.operators.relational import assign_ids, top_per_key
 from pricelens.plans.batches import quarantine
 from pricelens.profile import DEFAULT_PROFILE
 from pricelens.sources.tables import Tables
@@ -267,17 +267,12 @@ def image_assets(fetched_pages: DataFrame, image_responses: DataFrame) -> DataFr
 
 # -- staging sinks ------------------------------------------------------------
 
-def _next_batch(staged: DataFrame) -> int:
-    return max_id(staged, "batch_id") + 1
-
-
 def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
                    batch_id: int | None = None) -> DataFrame:
     """Stage every listing item of the newest pages as one batch (rerun replaces it)."""
     w = warehouse
     pages = pages if pages is not None else w.read("fetched_pages")
-    staged = w.read("staged_products")
-    batch_id = _next_batch(staged) if batch_id is None else int(batch_id)
+    batch_id = w.last_batch("staged_products") + 1 if batch_id is None else int(batch_id)
     listings = extract.extract_listings(pages)
     fetched = pages.groupBy(F.col("url").alias("page_url")).agg(F.max("fetched_at").alias("crawled_at"))
     listings = listings.join(fetched, "page_url").checkpoint(eager=True)
@@ -288,8 +283,7 @@ def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
     good = listings.filter(F.col("error").isNull()).select(
         "page_url", "pos", "title", F.col("url").alias("product_url"), "isbn", "authors",
         "crawled_at", F.lit(batch_id).cast("long").alias("batch_id"))
-    start = max_id(staged.filter(F.col("batch_id") != batch_id))
-    rows = assign_ids(good, ["page_url", "pos"], start).drop("page_url", "pos")
+    rows = assign_ids(good, ["page_url", "pos"], w.top_id("staged_products")).drop("page_url", "pos")
     w.write_batches("staged_products", rows, [batch_id])
     return w.read_batches("staged_products", [batch_id])
 
@@ -297,7 +291,7 @@ def stage_products(warehouse: Warehouse, pages: DataFrame | None = None,
 def stage_links(warehouse: Warehouse, batch_id: int | None = None) -> DataFrame:
     """Stage the foreign match of every staged ISBN as one batch of links."""
     w = warehouse
-    batch_id = _next_batch(w.read("staged_links")) if batch_id is None else int(batch_id)
+    batch_id = w.last_batch("staged_links") + 1 if batch_id is None else int(batch_id)
     return stage_links_for(w, w.read("staged_products"), batch_id)
 
 
@@ -318,8 +312,7 @@ def stage_prices(warehouse: Warehouse, request_urls: DataFrame | None = None,
     w = warehouse
     pages = w.read("fetched_pages")
     request_urls = request_urls if request_urls is not None else w.read("product_urls")
-    staged = w.read("staged_prices")
-    batch_id = _next_batch(staged) if batch_id is None else int(batch_id)
+    batch_id = w.last_batch("staged_prices") + 1 if batch_id is None else int(batch_id)
     requests = price_requests(request_urls).checkpoint(eager=True)
     wanted = requests.select(F.col("canonical").alias("url")).distinct()
     offers = extract.extract_offers(pages.join(wanted, "url", "left_semi")).checkpoint(eager=True)
@@ -332,8 +325,7 @@ def stage_prices(warehouse: Warehouse, request_urls: DataFrame | None = None,
                        "error"), "error", "unread")
     good = found.filter(F.col("error").isNull()).select(
         "url", "price_text", "sales_rank", F.lit(batch_id).cast("long").alias("batch_id"))
-    start = max_id(staged.filter(F.col("batch_id") != batch_id))
-    rows = assign_ids(good, ["url"], start)
+    rows = assign_ids(good, ["url"], w.top_id("staged_prices"))
     w.write_batches("staged_prices", rows, [batch_id])
     return w.read_batches("staged_prices", [batch_id])
 
@@ -354,31 +346,27 @@ def crawl_catalog(warehouse: Warehouse, batch_id: int | None = None) -> DataFram
     for fetching.  Returns the staged product rows of the batch.
     """
     w = warehouse
+    batch_id = w.last_batch("staged_products") + 1 if batch_id is None else int(batch_id)
     pages = w.read("fetched_pages")
     crawl = CategoryCrawl(w.read("seed_lines"), pages)
     listing_urls = listing_pages(crawl)
     listing_source = extract.pages_at(pages, listing_urls)
     products = stage_products(w, listing_source, batch_id)
-    batch = products.select(F.max("batch_id")).collect()[0][0]
-    if batch is not None:
-        stage_links_for(w, products, batch)
+    stage_links_for(w, products, batch_id)
     manifest = missing_images(listing_source, w.read("image_responses"))
-    manifest.write.mode("overwrite").parquet(f"{w.table_path('image_manifest')}/run={batch}")
+    manifest.write.mode("overwrite").parquet(f"{w.table_path('image_manifest')}/run={batch_id}")
     return products
 
 
 def stage_links_for(warehouse: Warehouse, staged: DataFrame, batch_id: int) -> DataFrame:
     """Stage, as batch ``batch_id``, the foreign match of each distinct ISBN in ``staged``.
 
-    Ids continue above every link id outside the batch, so a rerun of the
-    batch replaces it with the same numbering start.
+    A rerun replaces the batch, also where nothing is found any more.
     """
     w = warehouse
-    links = w.read("staged_links")
     matches = match_foreign(staged, w.read("fetched_pages"))
-    start = max_id(links.filter(F.col("batch_id") != batch_id))
     rows = assign_ids(matches.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                      ["isbn"], start)
+                      ["isbn"], w.top_id("staged_links"))
     w.write_batches("staged_links", rows, [batch_id])
     return w.read_batches("staged_links", [batch_id])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.price_text import NO_OFFER, parse_price
 from pricelens.operators.lookups import currency_by_country, currency_pair
-from pricelens.operators.relational import assign_ids, max_id
+from pricelens.operators.relational import assign_ids
 from pricelens.plans.batches import (PRICE_LOADERS, archive_batches, completed_batches,
                                      log_batches, pending_batch_ids, quarantine)
 from pricelens.profile import DEFAULT_PROFILE
@@ -126,9 +126,8 @@ def load_price_batches(warehouse: Warehouse, batch_ids: list[int],
     currencies = w.read("currencies")
     ids = dict(zip(("BRL", "USD"), currency_pair(currencies, "BRL", "USD")))
     rows = price_rows(classified, urls, batch_stamps(w.spark, as_of), ids, fixed_currency)
-    others = w.read("prices").filter(~F.coalesce(F.col("batch_id").isin(*batch_ids), F.lit(False)))
-    start = max_id(others)
-    numbered = assign_ids(rows, ["batch_id", "staged_id", "product_id"], start).drop("staged_id")
+    numbered = assign_ids(rows, ["batch_id", "staged_id", "product_id"],
+                          w.top_id("prices")).drop("staged_id")
     w.write_batches("prices", numbered, batch_ids)
     archive_batches(w, "staged_prices", staged)
     if clear_staging:

@@ -1,22 +1,25 @@
 """Versioned warehouse tables on plain Parquet.
 
-Parquet has no UPDATE or DELETE, so a job that changes a table writes a new
-version next to the old one.  Each version is a small JSON manifest listing
-the Parquet folders that make it up; creating the manifest is the commit, so
-a reader that resolved version ``k`` keeps reading it while version ``k+1`` is
-written, and sees ``k+1`` only once it is complete.
-
-Batch-keyed tables (price loads, archives, quarantine) are written with
-dynamic partition overwrite on ``batch_id``, which makes re-running a batch
-replace that batch and nothing else.
+Parquet has no UPDATE or DELETE, so a job that changes a table writes new
+files next to the old ones.  Each version is a small JSON manifest listing the
+parts (folders of files) that make it up; creating the manifest is the commit,
+so a reader that resolved version ``k`` keeps reading it while version ``k+1``
+is written, and sees ``k+1`` only once it is complete.
+
+Every part is listed with its number of rows, its greatest id and its range of
+batch ids.  So a load numbers new rows without reading the table, and a batch
+written again hides its earlier rows only in the parts that can hold them.
+When small loads have left many parts, the smaller half of them becomes one.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.sources import schemas
@@ -72,12 +75,16 @@ class FileStore:
             stream.close()
 
 
+#: More parts than this, and the smaller half of them is merged.
+MAX_PARTS = 16
+
+
 class Warehouse:
     """Input tables overlaid by the versions this warehouse has written.
 
     ``inputs`` is a read-only folder of ``<name>.parquet`` datasets; ``root`` is
-    where new versions, batch partitions and quarantined rows go.  A table
-    with no version of its own reads straight from the inputs.
+    where new versions, batches and quarantined rows go.  A table with no
+    version of its own reads straight from the inputs.
     """
 
     def __init__(self, spark: SparkSession, inputs: str, root: str):
@@ -86,7 +93,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.files = FileStore(spark)
 
-    # -- versions ---------------------------------------------------------
+    # -- manifests --------------------------------------------------------
     def _manifest_dir(self, name: str) -> str:
         return f"{self.root}/{name}/{_MANIFESTS}"
 
@@ -95,110 +102,127 @@ class Warehouse:
                    if n.endswith(".json")]
         return max(numbers) if numbers else 0
 
-    def _manifest(self, name: str, version: int) -> dict:
-        if version == 0:
-            return {"paths": [self.inputs.path(name)], "batches": None}
-        text = self.files.read_text(f"{self._manifest_dir(name)}/{version:08d}.json")
-        return json.loads(text)
+    def _parts(self, name: str, version: int | None = None) -> list[dict]:
+        """The parts of a version: path, and once measured rows, top_id, first_batch and last_batch.
 
-    def _commit(self, name: str, version: int, manifest: dict) -> None:
+        ``hidden`` lists the batches whose rows in a part have been replaced.
+        """
+        version = self.version(name) if version is None else version
+        if version:
+            return json.loads(self.files.read_text(f"{self._manifest_dir(name)}/{version:08d}.json"))["parts"]
+        path = self.inputs.path(name)
+        return [{"path": path, "hidden": []}] if self.files.exists(path) else []
+
+    def _measured(self, name: str, part: dict) -> dict:
+        """``part`` with its figures, read from the id columns alone where they are not known yet."""
+        if "rows" in part:
+            return part
+        names = self.schema(name).names
+        top = F.max("id") if "id" in names else F.lit(None)
+        first, last = (F.min("batch_id"), F.max("batch_id")) if "batch_id" in names else (F.lit(None),) * 2
+        rows, top, first, last = self._rows(name, [part]).agg(F.count("*"), top, first, last).first()
+        return part | {"rows": rows, "top_id": top, "first_batch": first, "last_batch": last}
+
+    def _commit(self, name: str, parts: list[dict]) -> int:
+        """Make ``parts`` the next version, merging small ones where there are many."""
+        version = self.version(name) + 1
+        parts = [self._measured(name, part) for part in parts]
+        if len(parts) > MAX_PARTS:
+            parts.sort(key=lambda part: part["rows"])
+            small = parts[:len(parts) // 2]
+            parts = [self._measured(name, self._write(name, self._rows(name, small))), *parts[len(small):]]
         path = f"{self._manifest_dir(name)}/{version:08d}.json"
-        if not self.files.create_text(path, json.dumps(manifest)):
+        if not self.files.create_text(path, json.dumps({"parts": parts})):
             raise RuntimeError(f"concurrent writer committed {name} version {version} first")
+        return version
 
+    # -- reading ----------------------------------------------------------
     def schema(self, name: str) -> T.StructType:
         return schemas.TABLES[name]
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The rows of a table at a version (default: the newest committed)."""
-        version = self.version(name) if version is None else version
-        manifest = self._manifest(name, version)
+    def _rows(self, name: str, parts: list[dict]) -> DataFrame:
+        """The rows of ``parts``: one scan for all parts without hidden batches, and one for each other."""
         schema = self.schema(name)
-        paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
-        batches = manifest.get("batches") or {}
-        parts = []
-        if paths:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            if batches:
-                # Batches written on their own replace those rows wherever else they stand.
-                rows = rows.filter(rows["batch_id"].isNull() | ~rows["batch_id"].isin(*map(int, batches)))
-            parts.append(rows)
-        parts += self._batch_rows(name, batches)
-        if not parts:
+        whole = [part["path"] for part in parts if not part["hidden"]]
+        frames = [self.spark.read.schema(schema).parquet(*whole)] if whole else []
+        for part in parts:
+            if part["hidden"]:
+                rows = self.spark.read.schema(schema).parquet(part["path"])
+                gone = F.coalesce(F.col("batch_id").isin(*part["hidden"]), F.lit(False))
+                frames.append(rows.filter(~gone))
+        if not frames:
             return self.spark.createDataFrame([], schema)
-        df = parts[0]
-        for extra in parts[1:]:
-            df = df.unionByName(extra)
-        return df.select(*[f.name for f in schema.fields])
+        return functools.reduce(DataFrame.unionByName, frames).select(*schema.names)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The rows of a table at a version (default: the newest committed)."""
+        return self._rows(name, self._parts(name, version))
+
+    def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
+        """The rows of some batches, read only from the parts that can hold them."""
+        parts = [part for part in self._parts(name) if any(_may_hold(part, b) for b in batch_ids)]
+        return self._rows(name, parts).filter(F.col("batch_id").isin(*batch_ids))
+
+    def top_id(self, name: str) -> int:
+        """An id that no row of a table has exceeded so far, 0 for an empty table."""
+        return max((self._measured(name, part)["top_id"] or 0 for part in self._parts(name)), default=0)
+
+    def last_batch(self, name: str) -> int:
+        """The greatest batch id of a table, 0 where there is none."""
+        return max((self._measured(name, part)["last_batch"] or 0 for part in self._parts(name)), default=0)
+
+    # -- writing ----------------------------------------------------------
+    def _write(self, name: str, df: DataFrame) -> dict:
+        """Store ``df`` as a part that no version lists yet."""
+        data = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.select(*self.schema(name).names).write.mode("errorifexists").parquet(data)
+        return {"path": data, "hidden": []}
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of a table and return it read back."""
-        version = self.version(name) + 1
-        data = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        cols = [f.name for f in self.schema(name).fields]
-        df.select(*cols).write.mode("errorifexists").parquet(data)
-        self._commit(name, version, {"paths": [data], "batches": {}})
-        return self.read(name, version)
+        return self.read(name, self._commit(name, [self._write(name, df)]))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table as a new version; return the added rows read back."""
-        version = self.version(name)
-        manifest = self._manifest(name, version)
-        data = f"{self.root}/{name}/a{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        cols = [f.name for f in self.schema(name).fields]
-        df.select(*cols).write.mode("errorifexists").parquet(data)
-        paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
-        self._commit(name, version + 1, {"paths": paths + [data],
-                                         "batches": manifest.get("batches")})
-        return self.spark.read.schema(self.schema(name)).parquet(data)
-
-    def _batch_rows(self, name: str, batches: dict[str, str]) -> list[DataFrame]:
-        """The rows of ``batches`` (batch id to folder), one frame per folder."""
-        held: dict[str, list[int]] = {}
-        for batch_id, folder in batches.items():
-            held.setdefault(folder, []).append(int(batch_id))
-        schema = self.schema(name)
-        frames = []
-        for folder, ids in held.items():
-            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-            frames.append(rows.filter(rows["batch_id"].isin(*ids)).select(*[f.name for f in schema.fields]))
-        return frames
-
-    def read_batches(self, name: str, batch_ids: list[int] | None = None) -> DataFrame:
-        """Rows of the given batches (default: all) that were written by ``write_batches``."""
-        batches = self._manifest(name, self.version(name)).get("batches") or {}
-        if batch_ids is not None:
-            batches = {b: f for b, f in batches.items() if int(b) in set(batch_ids)}
-        df = self.spark.createDataFrame([], self.schema(name))
-        for rows in self._batch_rows(name, batches):
-            df = df.unionByName(rows)
-        return df
+        part = self._write(name, df)
+        self._commit(name, [*self._parts(name), part])
+        return self._rows(name, [part])
 
     def write_batches(self, name: str, df: DataFrame, batch_ids: list[int] | None = None) -> None:
         """Add or replace whole batches (by ``batch_id``) of a table as a new version.
 
-        The manifest maps each batch to its folder and hides its earlier rows,
-        in the inputs too.  Name ``batch_ids`` where a batch may come out
-        empty; by default the batches with rows are replaced.
+        Earlier rows of these batches are hidden, in the inputs too.  Name
+        ``batch_ids`` where a batch may come out empty; by default the batches
+        with rows are replaced.
         """
-        version = self.version(name)
-        manifest = self._manifest(name, version)
-        data = f"{self.root}/{name}/b{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        schema = self.schema(name)
-        (df.select(*[f.name for f in schema.fields]).write.mode("errorifexists")
-         .partitionBy("batch_id").parquet(data))
+        part = self._write(name, df)
         if batch_ids is None:
-            written = self.spark.read.schema(schema).option("basePath", data).parquet(data)
-            batch_ids = [r["batch_id"] for r in written.select("batch_id").distinct().collect()]
-        paths = [p for p in manifest["paths"] if version > 0 or self.files.exists(p)]
-        batches = {**(manifest.get("batches") or {}), **{str(b): data for b in batch_ids}}
-        self._commit(name, version + 1, {"paths": paths, "batches": batches})
+            batches = self._rows(name, [part]).select("batch_id").dropna().distinct()
+            batch_ids = [row["batch_id"] for row in batches.collect()]
+        earlier = [self._measured(name, old) for old in self._parts(name)]
+        self._commit(name, [*(old | {"hidden": sorted({*old["hidden"], *(b for b in batch_ids if _may_hold(old, b))})}
+                              for old in earlier), part])
+
+    def adopt(self, name: str, path: str) -> None:
+        """Make an existing folder of Parquet files the new version of a table, without copying it."""
+        self._commit(name, [{"path": path, "hidden": []}])
+
+    def compact(self, name: str) -> DataFrame:
+        """Write all rows of a table anew, in as many files as their volume needs; return them read back."""
+        return self.replace(name, self.read(name))
 
     def table_path(self, name: str) -> str:
         """Folder of a table that this warehouse alone owns (archives, images)."""
         return f"{self.root}/{name}"
 
 
+def _may_hold(part: dict, batch_id: int) -> bool:
+    """Can a part hold rows of a batch, by what is known of it?"""
+    if "rows" not in part:
+        return True
+    return part["first_batch"] is not None and part["first_batch"] <= batch_id <= part["last_batch"]
+
+
 def open_warehouse(spark: SparkSession, inputs: str, root: str | None = None) -> Warehouse:
     """A warehouse over ``inputs``; writes go to ``root`` or a fresh run folder."""
     from pricelens.session import new_run_dir

@@ -100,8 +100,8 @@ def incremental_price_load(warehouse: Warehouse, staging_path: str, checkpoint:
         load_price_batches(w, sorted(as_of), as_of, "load_prices", staging=staging.parquet(staging_path))
 
     _run_available(file_stream(w.spark, staging_path, schemas.STAGED_PRICES, max_files), handle, checkpoint)
-    return (w.read_batches("prices").join(w.read(PRICE_ATTEMPTS), "batch_id", "left_semi")
-            .select(*schemas.PRICES.names))
+    loaded = [row["batch_id"] for row in w.read(PRICE_ATTEMPTS).select("batch_id").distinct().collect()]
+    return w.read_batches("prices", loaded)
 
 
 def streaming_catalog_load(warehouse: Warehouse, products_path: str, links_path: str, checkpoint: str,

@@ -59,6 +59,14 @@ def test_crawl_catalog(spark, warehouse):
     assert [(r.isbn, r.image_url) for r in covers.collect()] == [("1111111111", "https://img.example/a.jpg")]
 
 
+def test_a_crawl_without_listings_replaces_its_batch(spark, warehouse):
+    discovery.crawl_catalog(warehouse, 4)
+    assert warehouse.read("staged_links").count() == 1
+    warehouse.replace("fetched_pages", warehouse.read("fetched_pages").limit(0))
+    assert discovery.crawl_catalog(warehouse, 4).count() == 0
+    assert warehouse.read("staged_products").count() == warehouse.read("staged_links").count() == 0
+
+
 def test_refresh_prices(spark, warehouse):
     rows = {(r.url, r.price_text, r.sales_rank) for r in discovery.refresh_prices(warehouse).collect()}
     assert rows == {(HOME + "A/dp/1111111111", "R$ 10,00", 1234), (FAR + "A/dp/1111111111", "$3.50", None)}
