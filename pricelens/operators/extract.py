@@ -33,6 +33,8 @@ PAGER = "a-pagination"
 PAGER_ITEM = "a-normal"
 LINK_CLASS = "a-link-normal"
 TITLE_CLASS = "p13n-sc-truncated"
+LISTING_PRICE = "p13n-sc-price"
+PRODUCT_TITLE_ID = "productTitle"
 #: The longest list of URLs, in bytes, that is sent to every task.
 BROADCAST_BYTES = 32 << 20
 
@@ -158,7 +160,20 @@ def _pager_rows(url: str, html: str):
         yield (url, pos, href)
 
 
+def _listing_price_rows(url: str, html: str):
+    for item in parse(html).find_all("li", LISTING_ITEM):
+        link, price = item.find("a", LINK_CLASS), item.find("span", LISTING_PRICE)
+        if link is not None and price is not None:
+            yield (link.attrs.get("href"), price.sole_text())
+
+
+def _product_title_row(url: str, html: str):
+    title = parse(html).find(id_=PRODUCT_TITLE_ID)
+    return None if title is None else (url, title.text())
+
+
 def _arrow_job(per_page, schema: T.StructType, many: bool):
+    """Rows that ``per_page`` finds, with the fetch time behind them where the pages carry one."""
     names = [f.name for f in schema.fields]
 
     def run(batches):
@@ -166,13 +181,10 @@ def _arrow_job(per_page, schema: T.StructType, many: bool):
         for batch in batches:
             cols = batch.to_pydict()
             rows = []
-            for url, html in zip(cols["url"], cols["html"]):
-                if many:
-                    rows.extend(per_page(url, html))
-                else:
-                    row = per_page(url, html)
-                    if row is not None:
-                        rows.append(row)
+            stamps = [(at,) for at in cols["fetched_at"]] if "fetched_at" in cols else [()] * batch.num_rows
+            for url, html, stamp in zip(cols["url"], cols["html"], stamps):
+                found = per_page(url, html)
+                rows.extend(row + stamp for row in (found if many else [found]) if row is not None)
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_pydict(
@@ -183,7 +195,7 @@ def _arrow_job(per_page, schema: T.StructType, many: bool):
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     mapping = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(),
-               T.BooleanType: pa.bool_()}
+               T.BooleanType: pa.bool_(), T.TimestampNTZType: pa.timestamp("us")}
     fields = []
     for f in schema.fields:
         if isinstance(f.dataType, T.ArrayType):
@@ -204,6 +216,13 @@ def _run(pages: DataFrame, marker: str | tuple[str, ...], per_page, schema: str,
     return candidates.mapInArrow(_arrow_job(per_page, struct, many), struct)
 
 
+def _run_each(pages: DataFrame, marker: str, per_page, schema: str, many: bool) -> DataFrame:
+    """As ``_run``, but over every stored fetch and with its time, ``fetched_at``."""
+    struct = T._parse_datatype_string(f"{schema}, fetched_at timestamp_ntz")
+    return (pages.filter(may_contain(marker)).select("url", "html", "fetched_at")
+            .mapInArrow(_arrow_job(per_page, struct, many), struct))
+
+
 # -- jobs -----------------------------------------------------------------
 
 RAW_LISTINGS = ("page_url string, pos int, href string, title string, authors string, "
@@ -272,6 +291,23 @@ def extract_offers(pages: DataFrame) -> DataFrame:
         "url", "price_text", sales_rank(F.col("rank_text")).alias("sales_rank"), "error")
 
 
+def offers_of_each_fetch(pages: DataFrame) -> DataFrame:
+    """Offer price text and sales rank of every stored fetch that can hold a price."""
+    found = _run_each(pages, OFFER_PRICE, _offer_row, RAW_OFFERS, many=False)
+    return found.select("url", "fetched_at", "price_text", sales_rank(F.col("rank_text")).alias("sales_rank"), "error")
+
+
+def listing_prices(pages: DataFrame) -> DataFrame:
+    """ISBN, price text and fetch time of the listing items on every stored fetch."""
+    found = _run_each(pages, LISTING_PRICE, _listing_price_rows, "href string, price_text string", many=True)
+    return found.select(listing_isbn(F.col("href")).alias("isbn"), "price_text", "fetched_at")
+
+
+def product_titles(pages: DataFrame) -> DataFrame:
+    """The title on the newest page of each URL that shows one."""
+    return _run(pages, PRODUCT_TITLE_ID, _product_title_row, "url string, page_title string", many=False)
+
+
 def extract_search_hits(pages: DataFrame) -> DataFrame:
     """Every search-result hit of every newest page, with its raw link href."""
     return _run(pages, SEARCH_HIT, _search_rows,

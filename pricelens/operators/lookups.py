@@ -8,7 +8,7 @@ against the dimension is needed at all.  Each lookup reads at most two rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,12 @@ def currency_pair(currencies: DataFrame, home: str, foreign: str) -> tuple[int |
     return (ids.get(home, [None])[0], ids.get(foreign, [None])[0])
 
 
+def currency_ids(currencies: DataFrame, code: Column, codes: tuple[str, ...] = ("BRL", "USD")) -> Column:
+    """The currency id of a parsed ``code``, as literals; NULL for a code without a currency."""
+    known = dict(zip(codes, currency_pair(currencies, *codes), strict=True))
+    return F.coalesce(*[F.when(code == name, F.lit(number)) for name, number in known.items()]).cast("long")
+
+
 def currency_by_country(currencies: DataFrame, country: str) -> int | None:
     """Id of the one currency of a country; None if there is none."""
     return _single_id(currencies.filter(F.col("country") == country), f"country {country!r}")

@@ -57,6 +57,11 @@ def pack_order(order: Sequence[ColumnLike], payload: Sequence[str]) -> tuple[Col
     return F.struct(*fields), names
 
 
+def broadcast_if_small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df``, to be sent to every task where it has at most ``most`` (short) rows."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def assign_ids(df: DataFrame, order: Sequence[str], start: int | Column,
                id_col: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique).

@@ -9,6 +9,7 @@ run redoes it; batch-partitioned writes make that redo replace, not add.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pricelens.sources.warehouse import Warehouse
 
 PRICE_LOADERS = ("load_prices", "load_prices_for_country")
+BATCH_TABLES = ("staged_products", "staged_links", "staged_prices", "prices")
 
 
 def completed_batches(load_log: DataFrame, loaders: Sequence[str]) -> DataFrame:
@@ -62,3 +64,10 @@ def quarantine(warehouse: Warehouse, source: str, rows: DataFrame, reason: Colum
 def archive_batches(warehouse: Warehouse, source: str, staged: DataFrame) -> None:
     """Snapshot staged batches; a batch archived again replaces its snapshot."""
     warehouse.write_batches(f"{source}_archive", staged)
+
+
+def compact_batch_tables(warehouse: Warehouse, names: Sequence[str] = BATCH_TABLES) -> DataFrame:
+    """Write tables that many loads have grown anew in few files; return their rows per batch."""
+    counts = [warehouse.compact(name).groupBy(F.lit(name).alias("table_name"), "batch_id")
+              .agg(F.count("*").alias("row_count")) for name in names]
+    return functools.reduce(DataFrame.unionByName, counts)

@@ -136,6 +136,19 @@ def books_per_category(crawl: CategoryCrawl) -> DataFrame:
         F.coalesce(F.col("distinct_isbns"), F.lit(0)).cast("long").alias("distinct_isbns"))
 
 
+def listed_books(crawl: CategoryCrawl) -> DataFrame:
+    """Each leaf category with the distinct ISBNs on its listing pages."""
+    per_leaf = crawl.leaf_pages().select("leaf_url", "page_url").distinct()
+    return per_leaf.join(crawl.items(), "page_url").filter(F.col("isbn").isNotNull()).select("leaf_url", "isbn").distinct()
+
+
+def leaf_names(crawl: CategoryCrawl) -> DataFrame:
+    """Each leaf category with the name on its own page, NULL where it has none."""
+    leaves = crawl.leaves.select("url").distinct()
+    named = extract.extract_categories(extract.pages_at(crawl.pages, leaves)).select("url", "name")
+    return leaves.join(named, "url", "left").select(F.col("url").alias("leaf_url"), "name")
+
+
 def distinct_books_per_seed(crawl: CategoryCrawl) -> DataFrame:
     """Distinct ISBNs listed under each seed's leaves (exact; 0 without leaves).
 

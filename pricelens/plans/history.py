@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
 from pricelens.operators.ordered import previous_values
+from pricelens.operators.relational import top_per_key
 from pricelens.plans.compare import latest_pairs
 from pricelens.sources.tables import Tables
 
@@ -46,6 +47,32 @@ def price_changes(prices: DataFrame) -> DataFrame:
         .alias("change_pct"))
 
 
+def book_price_index(prices: DataFrame) -> DataFrame:
+    """How prices move from month to month in each currency, every book compared with itself.
+
+    A product's price in a month is its last positive one.  The index starts
+    at 100 and grows by the geometric mean of the price ratios of all products
+    priced in a month and in the currency's month before.
+    """
+    amount = F.col("amount")
+    usable = prices.filter((amount > 0) & ~F.isnan(amount) & (amount < float("inf")))
+    monthly = top_per_key(usable.withColumn("month", F.trunc(F.to_date("observed_at"), "month")),
+                          [*GROUP, "month"], ["observed_at", "id"], ["amount"]).checkpoint()
+    # The calendar bounds every window here: months of a currency, or of a product in it.
+    by_month = Window.partitionBy("currency_id").orderBy("month")
+    months = (monthly.select("currency_id", "month").distinct()
+              .withColumn("month_before", F.lag("month").over(by_month)))
+    own = Window.partitionBy(*GROUP).orderBy("month")
+    change = F.log("amount") - F.log(F.lag("amount").over(own))
+    changes = (monthly.withColumn("change", change).withColumn("month_before", F.lag("month").over(own))
+               .join(F.broadcast(months), ["currency_id", "month", "month_before"])
+               .groupBy("currency_id", "month").agg(F.count("*").alias("matched"), F.avg("change").alias("change")))
+    growth = F.sum(F.coalesce("change", F.lit(0.0))).over(by_month)
+    return (months.join(changes, ["currency_id", "month"], "left")
+            .select("currency_id", "month", F.coalesce("matched", F.lit(0)).cast("long").alias("matched_products"),
+                    (F.lit(100.0) * F.exp(growth)).alias("price_index")))
+
+
 def rank_movers(prices: DataFrame, currencies: DataFrame, home: str = "BRL",
                 days: int = 7) -> DataFrame:
     """How far each product's home sales rank moved over its last ``days`` days.
@@ -222,3 +249,7 @@ def foreign_price_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predicted_foreign_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return predicted_foreign_prices(t.prices, t.products, t.currencies, t.fx_rates)
+
+
+def book_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return book_price_index(Tables(spark, tables_dir).prices)

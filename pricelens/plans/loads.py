@@ -126,7 +126,7 @@ def load_price_batches(warehouse: Warehouse, batch_ids: list[int],
     currencies = w.read("currencies")
     ids = dict(zip(("BRL", "USD"), currency_pair(currencies, "BRL", "USD")))
     rows = price_rows(classified, urls, batch_stamps(w.spark, as_of), ids, fixed_currency)
-    numbered = assign_ids(rows, ["batch_id", "staged_id", "product_id"],
+    numbered = assign_ids(rows, ["staged_id", "batch_id", "product_id"],
                           w.top_id("prices")).drop("staged_id")
     w.write_batches("prices", numbered, batch_ids)
     archive_batches(w, "staged_prices", staged)

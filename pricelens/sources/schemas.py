@@ -74,3 +74,10 @@ for _stream in ("stream_price_attempts", "stream_catalog_attempts"):
 TABLES["stream_latest_prices"] = _schema(("product_id", _L), ("currency_id", _L), ("id", _L),
                                          ("amount", _D), ("observed_at", _TS),
                                          ("sales_rank", _I))
+
+# Tables derived anew from stored pages, and rows taken out of the price history.
+TABLES["rebuilt_prices"] = _schema(("product_id", _L), ("currency_id", _L), ("amount", _D),
+                                   ("observed_at", _TS), ("sales_rank", _I))
+TABLES["rebuilt_prices_rejects"] = REJECTS
+TABLES["repeated_prices"] = PRICES
+TABLES["missing_pages"] = _schema(("url", _S), ("kind", _S))

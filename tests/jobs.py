@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pricelens.plans import catalog, compare, discovery, history, integrity, loads, pages
+from pricelens.plans import (catalog, compare, corrections, discovery, fetches, history, integrity, loads, pages,
+                             updates)
 from pricelens.streaming import jobs as streaming
 
-MODULES = [compare, history, catalog, loads, discovery, pages, integrity, streaming]
+MODULES = [compare, history, catalog, loads, discovery, pages, integrity, streaming, fetches, corrections, updates]
 
 
 def job(name: str):
