@@ -14,6 +14,8 @@ from pricelens.plans.batches import PRICE_LOADERS
 from pricelens.sources.warehouse import Warehouse, open_warehouse
 
 OFFER = ["product_id", "currency_id", "amount", "sales_rank"]
+#: A repeated stretch may go on this far beyond its last offer that stands once in its load.
+EDGE = 100
 
 
 def repeated_runs(prices: DataFrame, least: int = 5) -> DataFrame:
@@ -44,7 +46,7 @@ def repeated_runs(prices: DataFrame, least: int = 5) -> DataFrame:
 def repeated_offers(prices: DataFrame) -> DataFrame:
     """Observations that repeat one of an earlier load, because staging had not been cleared."""
     runs = broadcast_if_small(repeated_runs(prices).checkpoint())
-    again = (prices.join(runs, "observed_at").filter(F.col("id").between(F.col("from"), F.col("to")))
+    again = (prices.join(runs, "observed_at").filter(F.col("id").between(F.col("from") - EDGE, F.col("to") + EDGE))
              .withColumn("first_id", F.col("id") - F.col("ahead")))
     first = prices.select(F.col("id").alias("first_id"), F.col("observed_at").alias("first_at"),
                           *[F.col(c).alias(f"first_{c}") for c in OFFER])
