@@ -5,13 +5,13 @@ e edits shares at least m + 1 - q - q * e runs of q characters with it, all on
 neighbouring diagonals.  Shared runs are counted in overlapping bands of
 diagonals; only regions that reach the bound are aligned.
 
-Short items leave no room for edits.  They are found where they stand word for
-word, between word borders.
+Shorter items are searched by shorter runs, so that the bound stays above one.
+Items of a few characters leave no room for edits.  They are found where they
+stand word for word, between word borders.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pricelens.llm.fingerprints import LOWER_CODES, prefix_sums, span_codes, text_blocks, window_codes
 from pricelens.llm.tables import read_table
 
-LOG = logging.getLogger(__name__)
 LEAKS_DDL = "doc_id bigint, item_id bigint, edits int, start int, end int"
+#: Items below this many bytes may be phrases of the language.
+SHORT_BYTES = 32
 #: A-Z read as a-z and all white space as a blank, as bytes and as codes.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[0x41:0x5B] += 0x20
@@ -184,11 +185,8 @@ class PhraseIndex:
                         yield first + int(line), int(owner), 0, start, start + size
 
 
-def common_phrases(docs: DataFrame, index: PhraseIndex, most_share: float = 0.001, least: int = 10) -> np.ndarray:
-    """Which items of ``index`` stand in more than ``least`` texts and ``most_share`` of all texts.
-
-    Such items are phrases of the language and no evidence of a leak.
-    """
+def texts_with_items(docs: DataFrame, index: ItemIndex | PhraseIndex) -> tuple[np.ndarray, int]:
+    """How many texts hold each item of ``index``, and how many texts there are."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(index.ids) + 1, dtype=np.int64)
         for batch in batches:
@@ -201,16 +199,17 @@ def common_phrases(docs: DataFrame, index: PhraseIndex, most_share: float = 0.00
               .groupBy("item").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(len(index.ids) + 1, dtype=np.int64)
     counts[totals["item"].to_numpy()] = totals["n"].to_numpy()
-    return counts[:-1] > max(least, most_share * counts[-1])
+    return counts[:-1], int(counts[-1])
 
 
-def item_indexes(items: DataFrame, q: int = 8, budget: float = 0.1, least_bytes: int = 32,
-                 most_bytes: int = 8 << 20) -> Iterator[ItemIndex | PhraseIndex]:
-    """Indexes of all items, each over at most about ``most_bytes`` of text.
+def item_indexes(items: DataFrame, q: int = 8, budget: float = 0.1, most_bytes: int = 8 << 20
+                 ) -> Iterator[tuple[bool, ItemIndex | PhraseIndex]]:
+    """(short, index) for all items, each over at most about ``most_bytes`` of text.
 
     An index is sent to every task, so a larger set of items is searched in
-    several passes over the documents.  Items shorter than ``least_bytes`` get
-    an index of their own, for exact matches.  Null and blank texts are left out.
+    several passes over the documents.  Items below ``SHORT_BYTES`` have
+    indexes of their own, by the length of the runs that suits them; white
+    space around them does not count.  Null and blank texts are left out.
     """
     items = (items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
              .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
@@ -218,13 +217,18 @@ def item_indexes(items: DataFrame, q: int = 8, budget: float = 0.1, least_bytes:
     parts = -(-total // most_bytes)
     for part in range(parts):
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().to_pylist()
-        pairs = [(-1 if r["item_id"] is None else r["item_id"], r["text"])
-                 for r in sorted(chosen, key=lambda r: r["text"])]
-        long = [len(text.encode()) >= max(least_bytes, q) for _, text in pairs]
-        if any(long):
-            yield ItemIndex.build([p for p, fits in zip(pairs, long, strict=True) if fits], q, budget)
-        if not all(long):
-            yield PhraseIndex.build([p for p, fits in zip(pairs, long, strict=True) if not fits])
+        groups: dict[tuple[bool, int], list[tuple[int, str]]] = {}
+        for row in sorted(chosen, key=lambda r: r["text"]):
+            text, run = row["text"], q
+            short = len(text.encode()) < SHORT_BYTES
+            if short:
+                text = text.strip(" \t\n\v\f\r")
+                size = len(text.encode())
+                edits = int(size * budget)
+                run = min(q, size // (edits + 1) - 1) if edits else 0
+            groups.setdefault((short, run), []).append((-1 if row["item_id"] is None else row["item_id"], text))
+        for (short, run), pairs in sorted(groups.items(), reverse=True):
+            yield short, ItemIndex.build(pairs, run, budget) if run else PhraseIndex.build(pairs)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -234,11 +238,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     doc_id, item_id, edits and the place (start and end, in bytes) of the best
     match, one row per document and item.  Null and empty texts hold nothing,
     and an item without an id is named -1.  Repeated rows each get their rows.
-    Items under 32 bytes must match without edits, between word borders; each
-    such match is listed, however common the item is.
+    Items under 10 bytes must match without edits, between word borders.
+    Short items are listed wherever they stand, however common they are.
+    Texts are searched whole, whatever their length, and further columns of
+    both tables are ignored.  An empty table on either side gives no rows.
     """
     found = docs.sparkSession.createDataFrame([], LEAKS_DDL)
-    for index in item_indexes(items):
+    for _, index in item_indexes(items):
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex | PhraseIndex = index
                    ) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -255,19 +261,31 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def common_items(docs: DataFrame, items: DataFrame, most_share: float = 0.001, least: int = 10) -> DataFrame:
+    """Short items in more than ``least`` texts and ``most_share`` of all: item_id and n_texts.
+
+    They are phrases of the language and no evidence of a leak.
+    """
+    common = []
+    for short, index in item_indexes(items):
+        if short:
+            held, total = texts_with_items(docs, index)
+            common += [(int(index.ids[i]), int(held[i])) for i in np.flatnonzero(held > max(least, most_share * total))]
+    return docs.sparkSession.createDataFrame(common, "item_id bigint, n_texts bigint")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, most_share: float = 0.001, least: int = 10) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item.
 
-    Short items that stand in too many documents to be evidence of a leak
-    remove nothing; their ids are logged as a warning.
+    The items that ``common_items`` returns at the same limits remove nothing.
+    Rows stay as they are, with all their columns.
     """
     whole = docs
-    for index in item_indexes(items):
+    for short, index in item_indexes(items):
         common = np.zeros(len(index.ids), dtype=bool)
-        if isinstance(index, PhraseIndex):
-            common = common_phrases(whole, index)
-            if common.any():
-                LOG.warning("Benchmark items too common to be evidence of a leak: %s", index.ids[common].tolist())
+        if short:
+            held, total = texts_with_items(whole, index)
+            common = held > max(least, most_share * total)
 
         def keep(batches: Iterator[pa.RecordBatch], index: ItemIndex | PhraseIndex = index,
                  common: np.ndarray = common) -> Iterator[pa.RecordBatch]:

@@ -191,7 +191,7 @@ def sampled_rows(labelled: DataFrame, per_language: int) -> DataFrame:
     sizes = keyed.groupBy("lang").agg(F.count_distinct("key").alias("texts"))
     drawn = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(drawn, "key"))
-    return (keyed.join(F.broadcast(sizes), "lang").filter(drawn * F.col("texts") < per_language)
+    return (keyed.join(sizes, "lang").filter(drawn * F.col("texts") < per_language)
             .dropDuplicates(["lang", "key"]).withColumn("rank", rank).filter(F.col("rank") <= per_language)
             .select("lang", "text").mapInArrow(features, "lang string, codes binary, shares binary, size bigint"))
 

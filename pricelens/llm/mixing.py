@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from pricelens.llm.fingerprints import text_blocks, word_spans
-from pricelens.llm.tables import read_table
+from pricelens.llm.tables import read_table, with_further_columns
 from pricelens.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -214,12 +214,17 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volum
     Adds ``position`` in the mix, ``pass`` (0 when the source is first used, 1
     when its words repeat) and ``taken``, the number of words; columns of those
     names are replaced.  Words that the mix does not take are left out.  Pieces
-    of one block share a position.  Further columns are those of the document.
+    of one block share a position.  Further columns are those of the document,
+    whatever their names.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sizes = sized_documents(docs)
-    sources = source_targets(sizes, weights, volume, most).checkpoint()
-    return mixed_texts(docs, sizes, sources, block, seed).drop("_row").orderBy("position")
+
+    def mix(rows: DataFrame) -> DataFrame:
+        sizes = sized_documents(rows)
+        sources = source_targets(sizes, weights, volume, most).checkpoint()
+        return mixed_texts(rows, sizes, sources, block, seed).drop("_row").orderBy("position")
+
+    return with_further_columns(docs.drop("position", "pass", "taken"), ("doc_id", "source", "text"), mix)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import text_blocks
-from pricelens.llm.tables import read_table
+from pricelens.llm.tables import read_table, with_further_columns
 from pricelens.session import ensure_checkpoint_dir
 
 ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
@@ -107,8 +107,13 @@ def redact_live_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each live credential in ``text`` replaced by ``mark``.
 
     Rows without an id, or whose id stands twice, are redacted by the spans of
-    their own text, since spans are looked up by id and text.
+    their own text, since spans are looked up by id and text.  Further columns
+    stay as they are, whatever their names.
     """
+    return with_further_columns(docs, ("doc_id", "source", "text"), lambda rows: _redacted(rows, mark))
+
+
+def _redacted(docs: DataFrame, mark: str) -> DataFrame:
     keyed = docs.withColumn("_text_key", F.xxhash64("doc_id", "text"))
     marked = keyed.select(F.col("_text_key").alias("doc_id"), "source", "text")
     live = (scan_secrets(marked).withColumn("_live", F.filter("secrets", lambda s: s["live"]))

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from pricelens.llm.decontamination import find_leaks, least_edits, without_leaks
+from pricelens.llm.decontamination import common_items, find_leaks, least_edits, without_leaks
 
 
 def full_table(item, text):
@@ -47,14 +47,42 @@ def test_planted_items(spark, documents, corpus, no_documents):
     assert find_leaks(no_documents, table).count() == 0 and find_leaks(docs, table.limit(0)).count() == 0
 
 
-def test_short_items_match_word_for_word(spark, caplog):
+def test_short_items(spark):
     question = "What is the capital of France?"
     texts = ["Q: what is the\ncapital of France? A: Paris", question, "What is the capital of Francefoo?", "xyes", "Yes."]
     texts += [f"yes, number {i}" for i in range(20)] + ["", None, "What is the capital", " of France?"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
     items = spark.createDataFrame([(1, question), (2, " yes "), (3, " "), (4, question)], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id, r.edits, r.start, r.end) for r in find_leaks(docs, items).collect()}
-    assert found == {(d, i, 0, s, s + 30) for d, s in ((0, 3), (1, 0)) for i in (1, 4)} | {
+    assert {r for r in found if r[0] != 2} == {(d, i, 0, s, s + 30) for d, s in ((0, 3), (1, 0)) for i in (1, 4)} | {
         (d, 2, 0, 0, 3) for d in range(4, 25)}
-    assert {r.doc_id for r in without_leaks(docs, items).collect()} == set(range(2, len(texts)))
-    assert "too common to be evidence of a leak: [2]" in caplog.text
+    assert {r[:3] for r in found if r[0] == 2} == {(2, 1, 1), (2, 4, 1)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == set(range(3, len(texts)))
+    assert [tuple(r) for r in common_items(docs, items).collect()] == [(2, 21)]
+    assert {r.doc_id for r in without_leaks(docs, items, least=30).collect()} == {3, *range(25, len(texts))}
+
+
+def test_edited_short_items_against_all_alignments(spark):
+    """Every item of 10 to 40 letters, against every text."""
+    rng = random.Random(4)
+
+    def edited(text, times):
+        for _ in range(times):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", "x", "yz"]) + text[at + 1:]
+        return text
+
+    items = [(size, "".join(rng.choices("abcde fgh", k=size - 2)) + "kk") for size in range(10, 41)]
+    texts = ["".join(rng.choices("abcde fgh", k=rng.randint(0, 60))) + edited(rng.choice(items)[1], rng.randint(0, 4)) + "abc"
+             for _ in range(150)]
+    texts.append("x" * 300_000 + items[21][1][:9] + "?" + items[21][1][10:])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    table = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id bigint, text string, doc_id int")
+    got = {(r.doc_id, r.item_id): r.edits for r in find_leaks(docs, table).collect()}
+    want = {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in items:
+            edits = full_table(item.strip().encode(), text[-150:].encode())
+            if edits <= int(len(item.strip() if item_id < 32 else item) * 0.1):
+                want[doc_id, item_id] = edits
+    assert got == want and got[150, 31] == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,6 +18,8 @@ def test_stages(spark, tmp_path):
     item = "entirely different words that only the benchmark has in this order"
     rows += [(54, prose(15, 30) + " " + item, "fr", "s2", 1)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    # Columns that go by names which the stages use themselves.
+    docs = docs.select("*", *[F.col("doc_id").alias(c) for c in ("_live", "_text_key", "_pieces", "_code", "_copy", "_row")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = docs
@@ -26,6 +30,7 @@ def test_stages(spark, tmp_path):
     assert "[secret]" in got[53].text and got[3].text == rows[3][1]
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == [*docs.columns, "position", "pass", "taken"]
+    assert mix.filter("_live = doc_id and _copy = doc_id and _row = doc_id and _code = doc_id").count() == mix.count()
     words = {s: sum(len(r.text.split()) for r in got.values() if r.source == s) for s in ("s0", "s1", "s2")}
     mixed = {s: sum(len(r.text.split()) for r in mix.collect() if r.source == s) for s in words}
     # At weights 3, 1, 2 two sources are used twice, as often as allowed; the other fills up the volume.
