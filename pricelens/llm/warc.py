@@ -8,6 +8,7 @@ archives: a WARC record ends with two line breaks, which is the row separator.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 from hashlib import sha1
 
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.tables import read_table
-from pricelens.session import new_run_dir
+from pricelens.session import ensure_checkpoint_dir, new_run_dir
 
 BREAK = "\r\n"
+#: Records are handed on once they hold this many bytes.
+BATCH_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_DDL = ("page_id bigint, url string, record_type string, refers_to bigint, "
               "payload binary, payload_bytes bigint, payload_digest string")
@@ -38,12 +41,14 @@ def revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
             .select("page_id", "digest", "refers_to").distinct())
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, per_file: int = 1000) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to gzipped archives at ``path``.
 
     A null html is an empty payload and a null url leaves out its header.
     Rows that repeat the response's page_id are responses too; a row without
-    an id can revisit a page but is never revisited.
+    an id can revisit a page but is never revisited.  An archive holds at most
+    ``per_file`` records and must stay below 2 GB when compressed to be read
+    again.  Further columns are ignored, and no rows make no records.
     """
     pages = (pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                           F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")))
@@ -80,16 +85,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, per_fil
      .option("maxRecordsPerFile", per_file).text(path))
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, block) of each record of an archive, in order."""
-    at, gap = 0, BREAK.encode() * 2
-    while at < len(archive):
-        end = archive.index(gap, at)
-        lines = archive[at:end].decode().split(BREAK)[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, archive[end + 4:at]
-        at += 4
+def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(headers, block) of each record of an archive, in order, read one at a time."""
+    while archive.readline():
+        headers = {}
+        while line := archive.readline().decode().removesuffix(BREAK):
+            label, value = line.split(": ", 1)
+            headers[label] = value
+        yield headers, archive.read(int(headers["Content-Length"]))
+        archive.read(len(BREAK) * 2)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -101,10 +105,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split(" ")[0] for part in RECORD_DDL.split(", ")]
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string()]
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for headers, block in parse_records(gzip.decompress(content.as_py())):
+                rows, held = [], 0
+                for headers, block in parse_records(gzip.open(io.BytesIO(content.as_buffer()))):
                     kind, payload, size = headers["WARC-Type"], None, None
                     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     if kind == "response":
@@ -112,9 +120,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         size, digest = len(payload), sha1(payload).hexdigest()
                     rows.append((page(headers["WARC-Record-ID"]), headers.get("WARC-Target-URI"), kind,
                                  page(headers.get("WARC-Refers-To")), payload, size, digest))
+                    held += len(block)
+                    if held > BATCH_BYTES:
+                        yield packed(rows)
+                        rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                    yield packed(rows)
 
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
             .select("content").mapInArrow(parse, RECORD_DDL))
@@ -135,7 +146,8 @@ def page_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages with repeated payloads stored once, and list the records read back."""
     path = new_run_dir(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), path)
-    # Only sizes are resolved here, so payloads are dropped before the join.
-    records = read_archives(spark, path).withColumn("payload", F.lit(None).cast("binary"))
+    # Only sizes are resolved here, so payloads are dropped, and the archives are read once.
+    ensure_checkpoint_dir(spark)
+    records = read_archives(spark, path).withColumn("payload", F.lit(None).cast("binary")).checkpoint()
     return resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                             "refers_to")
