@@ -8,20 +8,15 @@ tasks, and stitch the ranges back together with tables that have one row per
 partition:
 
 * ``number_ranges`` - each row's range and position inside it, checkpointed;
-* ``global_positions`` - each row's position in the total order;
-* ``previous_values`` - the previous row's values within a group (LAG).
+* ``global_positions`` - each row's position in the total order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _partitions(df: DataFrame) -> int:
@@ -58,76 +53,3 @@ def global_positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
     offsets = F.broadcast(range_offsets(numbered).select("_part", "_off"))
     out = numbered.join(offsets, "_part").withColumn("_gpos", F.col("_off") + F.col("_pos"))
     return out.drop("_off")
-
-
-def previous_values(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                    values: Sequence[str]) -> DataFrame:
-    """Add ``prev_<v>`` for each value: the value of the previous row of the group.
-
-    The previous row is found inside the range in the same Arrow pass; only a
-    range's first row looks across to the last row of the preceding range,
-    through a table with one row per range.
-    """
-    keys = list(group) + [c for c in order if c not in group]
-    ranged = df.repartitionByRange(_partitions(df), *keys).sortWithinPartitions(*keys)
-    prev_fields = [T.StructField(f"prev_{v}", ranged.schema[v].dataType, True) for v in values]
-    schema = T.StructType(ranged.schema.fields + prev_fields + [
-        T.StructField("_part", T.LongType(), False), T.StructField("_pos", T.LongType(), False)])
-    group_names, value_names = list(group), list(values)
-
-    def lag_in_range(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry = None  # last row of the previous batch, as a one-row table
-        seen = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            ext = pa.concat_tables([carry, table]) if carry is not None else table
-            m = ext.num_rows
-            same = np.ones(m - 1, dtype=bool)
-            for g in group_names:
-                col = ext.column(g).combine_chunks()
-                cur, prev = col.slice(1), col.slice(0, m - 1)
-                eq = np.asarray(pc.fill_null(pc.equal(cur, prev), False), dtype=bool)
-                both_null = np.asarray(pc.and_(pc.is_null(cur), pc.is_null(prev)), dtype=bool)
-                same &= eq | both_null
-            if carry is None:
-                same = np.concatenate([[False], same])
-                idx = np.concatenate([[0], np.arange(0, n - 1)])
-            else:
-                idx = np.arange(0, n)
-            keep = pa.array(same)
-            for v in value_names:
-                col = ext.column(v).combine_chunks()
-                taken = col.take(pa.array(idx, type=pa.int64()))
-                table = table.append_column(
-                    f"prev_{v}", pc.if_else(keep, taken, pa.nulls(n, col.type)))
-            table = table.append_column("_part", pa.array(np.full(n, part, dtype=np.int64)))
-            table = table.append_column(
-                "_pos", pa.array(np.arange(seen, seen + n, dtype=np.int64)))
-            seen += n
-            carry = pa.Table.from_batches([batch]).slice(n - 1, 1)
-            yield from table.to_batches()
-
-    lagged = ranged.mapInArrow(lag_in_range, schema).checkpoint(eager=True)
-    tails = (lagged.groupBy("_part")
-             .agg(F.max(F.struct(F.col("_pos"), *[F.col(c) for c in group_names + value_names]))
-                  .alias("_tail")))
-    # The tail of the nearest non-empty range before each range.
-    prev_tail = tails.select(F.col("_part"),
-                             F.lag("_tail").over(Window.orderBy("_part")).alias("_pt"))
-    first = F.col("_pos") == 0
-    same_group = F.lit(True)
-    for g in group_names:
-        same_group = same_group & F.col(f"_pt.{g}").eqNullSafe(F.col(g))
-    joined = lagged.join(F.broadcast(prev_tail), "_part", "left")
-    out = joined
-    for v in value_names:
-        out = out.withColumn(f"prev_{v}", F.when(first & F.col("_pt").isNotNull() & same_group,
-                                                 F.col(f"_pt.{v}"))
-                             .otherwise(F.col(f"prev_{v}")))
-    return out.drop("_pt", "_part", "_pos")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.lookups import currency_by_code, currency_pair, latest_rate
-from pricelens.operators.ordered import previous_values
 from pricelens.operators.relational import top_per_key
 from pricelens.plans.compare import latest_pairs
 from pricelens.sources.tables import Tables
@@ -35,16 +34,25 @@ def price_history_stats(prices: DataFrame) -> DataFrame:
 
 
 def price_changes(prices: DataFrame) -> DataFrame:
-    """Observations whose amount differs from the previous one of the same group."""
-    obs = prices.select("id", "product_id", "currency_id", "observed_at", "amount")
-    lagged = previous_values(obs, GROUP, ["observed_at", "id"], ["amount"])
-    changed = lagged.filter(F.col("prev_amount").isNotNull()
-                            & (F.col("amount") != F.col("prev_amount")))
-    return changed.select(
-        "id", "product_id", "currency_id", "observed_at",
-        F.col("prev_amount").alias("previous_amount"), "amount",
-        (F.lit(100.0) * (F.try_divide(F.col("amount"), F.col("prev_amount")) - F.lit(1.0)))
-        .alias("change_pct"))
+    """Observations whose amount differs from the previous one of the same group.
+
+    Rows are compared within a product's month.  The first row of a month is
+    compared with the last one of the group's month before, from a table with
+    one row per group and month, so a busy product is spread over its months.
+    """
+    month = F.trunc(F.to_date("observed_at"), "month").alias("month")
+    obs = prices.select("id", *GROUP, "observed_at", "amount", month)
+    keys = [*GROUP, "month"]
+    within = Window.partitionBy(*keys).orderBy("observed_at", "id")
+    ends = top_per_key(obs, keys, ["observed_at", "id"], ["amount"])
+    carried = ends.select(*keys, F.lag("amount").over(Window.partitionBy(*GROUP).orderBy("month")).alias("carried"))
+    before = F.when(F.col("nth") == 1, F.col("carried")).otherwise(F.col("before"))
+    lagged = (obs.withColumn("before", F.lag("amount").over(within)).withColumn("nth", F.row_number().over(within))
+              .join(carried, keys, "left").withColumn("previous_amount", before))
+    return (lagged.filter(F.col("amount") != F.col("previous_amount"))
+            .select("id", *GROUP, "observed_at", "previous_amount", "amount",
+                    (F.lit(100.0) * (F.try_divide(F.col("amount"), F.col("previous_amount")) - F.lit(1.0)))
+                    .alias("change_pct")))
 
 
 def book_price_index(prices: DataFrame) -> DataFrame:

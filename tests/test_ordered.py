@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pandas as pd
 
 from pricelens.operators.components import connected_components, star_edges
-from pricelens.operators.ordered import global_positions, previous_values
+from pricelens.operators.ordered import global_positions
 from pricelens.operators.relational import assign_ids, top_per_key
+from pricelens.plans.history import price_changes
 
 
 def _skewed(n: int = 3000, seed: int = 7):
@@ -21,16 +23,15 @@ def _skewed(n: int = 3000, seed: int = 7):
     return rows
 
 
-def test_previous_values_match_pandas(spark):
-    rows = _skewed()
-    df = spark.createDataFrame(rows, "id long, g long, c long, t long, v double")
-    got = previous_values(df, ["g", "c"], ["t", "id"], ["v"]).toPandas()
+def test_price_changes_match_pandas(spark):
+    start = dt.datetime(2026, 1, 20)
+    rows = [(i, g, c, start + dt.timedelta(days=t), v) for i, g, c, t, v in _skewed()]
+    df = spark.createDataFrame(rows, "id long, product_id long, currency_id long, observed_at timestamp_ntz, amount double")
+    got = {r.id: r.previous_amount for r in price_changes(df).collect()}
     pdf = pd.DataFrame(rows, columns=["id", "g", "c", "t", "v"]).sort_values(["g", "c", "t", "id"])
-    pdf["prev_v"] = pdf.groupby(["g", "c"])["v"].shift(1)
-    want = dict(zip(pdf["id"], pdf["prev_v"]))
-    for rid, prev in zip(got["id"], got["prev_v"]):
-        w = want[rid]
-        assert (pd.isna(prev) and pd.isna(w)) or prev == w
+    pdf["before"] = pdf.groupby(["g", "c"])["v"].shift(1)
+    changed = pdf[pdf["before"].notna() & (pdf["before"] != pdf["v"])]
+    assert got == dict(zip(changed["id"], changed["before"], strict=True))
 
 
 def test_global_positions_and_ids(spark):
