@@ -27,7 +27,7 @@ BLOCK_BYTES = 1 << 22
 #: Terms per transducer, and how many transducers a task holds at once (about 100 MB).
 MACHINE_TERMS, HELD_MACHINES = 1 << 18, 8
 #: Terms and sources that are compared in one task.
-CHUNK_TERMS, CHUNK_SOURCES = 4096, 256
+CHUNK_TERMS, CHUNK_SOURCES = 1024, 256
 
 DOCS_DDL = "lang string, term string, docs bigint"
 COUNTS_DDL = "lang string, source string, place bigint, n bigint"
