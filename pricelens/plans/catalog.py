@@ -121,8 +121,8 @@ def load_catalog_batches(warehouse: Warehouse, as_of: dict[int, _dt.datetime], s
     Steps, over all these batches together:
       1. quarantine staged rows without an ISBN or with too long a text;
       2. append one product per new ISBN (lowest staged id), ids above the max;
-      3. write product_urls as a new version where every staged ISBN's
-         products get their home URL (and, when linked, foreign URL) replaced;
+      3. replace the home URL (and, when linked, the foreign URL) of every staged
+         ISBN's products, writing only the buckets of product_urls they are in;
       4. archive the loaded staging batches;
       5. only then log each batch complete, so a failed run is retried whole.
     A batch loaded again adds only the books it did not have before.
@@ -149,9 +149,12 @@ def load_catalog_batches(warehouse: Warehouse, as_of: dict[int, _dt.datetime], s
     # A link replaces a URL only where its book was staged too; other books keep theirs.
     matched = links.join(usable.select("isbn").distinct(), "isbn", "left_semi")
     incoming = home_urls(usable, catalogue, currencies).unionByName(
-        foreign_urls(matched, catalogue, currencies))
-    urls = replace_urls(w.read("product_urls"), incoming)
-    w.replace("product_urls", number_new_urls(w, urls))
+        foreign_urls(matched, catalogue, currencies)).checkpoint()
+    buckets = incoming.select(w.batch("product_urls").alias("bucket")).distinct().collect()
+    if buckets:
+        touched = [row["bucket"] for row in buckets]
+        urls = replace_urls(w.read_batches("product_urls", touched), incoming)
+        w.write_batches("product_urls", number_new_urls(w, urls), touched)
     archive_batches(w, "staged_products", staged)
     archive_batches(w, "staged_links", links)
     log_batches(w, CATALOG_LOADER, as_of, complete=True)

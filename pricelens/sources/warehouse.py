@@ -18,7 +18,7 @@ import functools
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,8 @@ class FileStore:
 
 #: More parts than this, and the smaller half of them is merged.
 MAX_PARTS = 16
+#: Tables replaced by key, and the number of their buckets.
+KEYED, BUCKETS = {"product_urls": "product_id"}, 256
 
 
 class Warehouse:
@@ -117,10 +119,9 @@ class Warehouse:
         """``part`` with its figures, read from the id columns alone where they are not known yet."""
         if "rows" in part:
             return part
-        names = self.schema(name).names
-        top = F.max("id") if "id" in names else F.lit(None)
-        first, last = (F.min("batch_id"), F.max("batch_id")) if "batch_id" in names else (F.lit(None),) * 2
-        rows, top, first, last = self._rows(name, [part]).agg(F.count("*"), top, first, last).first()
+        top = F.max("id") if "id" in self.schema(name).names else F.lit(None)
+        batch = self.batch(name)
+        rows, top, first, last = self._rows(name, [part]).agg(F.count("*"), top, F.min(batch), F.max(batch)).first()
         return part | {"rows": rows, "top_id": top, "first_batch": first, "last_batch": last}
 
     def _commit(self, name: str, parts: list[dict]) -> int:
@@ -140,6 +141,12 @@ class Warehouse:
     def schema(self, name: str) -> T.StructType:
         return schemas.TABLES[name]
 
+    def batch(self, name: str) -> Column:
+        """The number by which rows of a table are replaced: their batch, or the bucket of their key."""
+        if name in KEYED:
+            return F.pmod(F.xxhash64(KEYED[name]), F.lit(BUCKETS))
+        return F.col("batch_id") if "batch_id" in self.schema(name).names else F.lit(None).cast("long")
+
     def _rows(self, name: str, parts: list[dict]) -> DataFrame:
         """The rows of ``parts``: one scan for all parts without hidden batches, and one for each other."""
         schema = self.schema(name)
@@ -148,7 +155,7 @@ class Warehouse:
         for part in parts:
             if part["hidden"]:
                 rows = self.spark.read.schema(schema).parquet(part["path"])
-                gone = F.coalesce(F.col("batch_id").isin(*part["hidden"]), F.lit(False))
+                gone = F.coalesce(self.batch(name).isin(*part["hidden"]), F.lit(False))
                 frames.append(rows.filter(~gone))
         if not frames:
             return self.spark.createDataFrame([], schema)
@@ -161,7 +168,7 @@ class Warehouse:
     def read_batches(self, name: str, batch_ids: list[int]) -> DataFrame:
         """The rows of some batches, read only from the parts that can hold them."""
         parts = [part for part in self._parts(name) if any(_may_hold(part, b) for b in batch_ids)]
-        return self._rows(name, parts).filter(F.col("batch_id").isin(*batch_ids))
+        return self._rows(name, parts).filter(self.batch(name).isin(*batch_ids))
 
     def top_id(self, name: str) -> int:
         """An id that no row of a table has exceeded so far, 0 for an empty table."""
@@ -197,8 +204,8 @@ class Warehouse:
         """
         part = self._write(name, df)
         if batch_ids is None:
-            batches = self._rows(name, [part]).select("batch_id").dropna().distinct()
-            batch_ids = [row["batch_id"] for row in batches.collect()]
+            batches = self._rows(name, [part]).select(self.batch(name).alias("batch")).dropna().distinct()
+            batch_ids = [row["batch"] for row in batches.collect()]
         earlier = [self._measured(name, old) for old in self._parts(name)]
         self._commit(name, [*(old | {"hidden": sorted({*old["hidden"], *(b for b in batch_ids if _may_hold(old, b))})}
                               for old in earlier), part])

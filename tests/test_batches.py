@@ -43,6 +43,17 @@ def test_only_staged_books_get_new_urls(warehouse):
     assert urls == {(1, 1): "home/a2", (1, 2): "far/a2", (2, 1): "home/b", (2, 2): "far/b"}
 
 
+def test_a_small_load_writes_few_urls(spark, warehouse):
+    """Only buckets of the loaded book are written; all others stay where they are."""
+    many = [(n, n, 1, f"home/{n}") for n in range(1, 2001)]
+    warehouse.replace("product_urls", spark.createDataFrame(many, schemas.PRODUCT_URLS))
+    catalog.load_catalog(warehouse)
+    first, second = warehouse._parts("product_urls")
+    assert first["rows"] == 2000 and len(first["hidden"]) == 1 and second["rows"] < 50
+    urls = {(r.product_id, r.currency_id): r.url for r in warehouse.read("product_urls").collect()}
+    assert urls == {(n, 1): u for n, _, _, u in many} | {(1, 1): "home/a2", (1, 2): "far/a2"}
+
+
 def test_a_batch_replaces_its_earlier_rows(spark, warehouse):
     def links():
         return sorted((r.id, r.batch_id) for r in warehouse.read("staged_links").collect())
