@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import text_blocks
 from pricelens.llm.tables import read_table
+from pricelens.operators.relational import broadcast_if_small
+from pricelens.session import ensure_checkpoint_dir
 
 BITS = 16
 FEATURES = 1 << BITS
@@ -188,10 +190,11 @@ def sampled_rows(labelled: DataFrame, per_language: int) -> DataFrame:
                     ["lang", "codes", "shares", "size"])
 
     keyed = labelled.withColumn("key", F.xxhash64("text", F.lit(7)))
-    sizes = keyed.groupBy("lang").agg(F.count_distinct("key").alias("texts"))
+    ensure_checkpoint_dir(labelled.sparkSession)
+    sizes = keyed.groupBy("lang").agg(F.count_distinct("key").alias("texts")).checkpoint()
     drawn = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(drawn, "key"))
-    return (keyed.join(sizes, "lang").filter(drawn * F.col("texts") < per_language)
+    return (keyed.join(broadcast_if_small(sizes), "lang").filter(drawn * F.col("texts") < per_language)
             .dropDuplicates(["lang", "key"]).withColumn("rank", rank).filter(F.col("rank") <= per_language)
             .select("lang", "text").mapInArrow(features, "lang string, codes binary, shares binary, size bigint"))
 
