@@ -57,18 +57,19 @@ PRICE_COMPARISON = _schema(("title", _S), ("isbn", _S), ("authors", _S), ("sales
                            ("home_url", _S), ("foreign_url", _S), ("gap_pct", _D))
 TABLES["price_comparison"] = PRICE_COMPARISON
 
-# Quarantined staged rows and snapshots of loaded staging batches.
+# Quarantined staged rows, snapshots of loaded staging batches, and the files that brought them.
 for _source in ("staged_products", "staged_links", "staged_prices"):
     TABLES[f"{_source}_rejects"] = REJECTS
     TABLES[f"{_source}_unread"] = REJECTS
     TABLES[f"{_source}_archive"] = TABLES[_source]
+    TABLES[f"{_source}_files"] = _schema(("batch_id", _L), ("path", _S))
 IMAGE_ASSETS = _schema(("isbn", _S), ("file_name", _S), ("content", T.BinaryType()))
 TABLES["image_assets"] = IMAGE_ASSETS
 TABLES["newest_pages"] = FETCHED_PAGES
 
 # Tables kept by the streaming jobs.
 TABLES["stream_offers"] = _schema(("url", _S), ("price_text", _S), ("sales_rank", _I),
-                                  ("error", _S), ("fetched_at", _TS))
+                                  ("error", _S), ("fetched_at", _TS), ("html", _S))
 for _stream in ("stream_price_attempts", "stream_catalog_attempts"):
     TABLES[_stream] = _schema(("batch_id", _L), ("as_of", _TS))
 TABLES["stream_latest_prices"] = _schema(("product_id", _L), ("currency_id", _L), ("id", _L),

@@ -178,6 +178,10 @@ class Warehouse:
         """The greatest batch id of a table, 0 where there is none."""
         return max((self._measured(name, part)["last_batch"] or 0 for part in self._parts(name)), default=0)
 
+    def part_sizes(self, name: str) -> list[int]:
+        """The number of rows that each part of a table was written with."""
+        return [self._measured(name, part)["rows"] for part in self._parts(name)]
+
     # -- writing ----------------------------------------------------------
     def _write(self, name: str, df: DataFrame) -> dict:
         """Store ``df`` as a part that no version lists yet."""

@@ -1,29 +1,29 @@
 """Structured Streaming jobs: incremental batch loads and upserted "newest" tables.
 
 Loads read staging as a file stream and use ``foreachBatch``: every staged
-batch id seen in a micro-batch is loaded whole from the staged files, with
-the batch-keyed writes and the completion log of ``plans.loads``, so a
+batch id seen in a micro-batch is loaded whole from the files that hold it,
+with the batch-keyed writes and the completion log of ``plans.loads``, so a
 micro-batch replayed after a stop rewrites the same rows and a batch never
 counts twice.  The stream checkpoint records which files were consumed.
 
-Upserting jobs keep one row per key with a streaming aggregation
-(``max(struct(order..., payload...))`` in update mode), so the state store
-holds exactly the current newest row per key, late or out-of-order rows
-only win when they are newer, and each micro-batch's changed keys are merged
-into a ``KeyedTable`` by rewriting only the key buckets they fall in.
+Upserting jobs hold no state between micro-batches.  Each one is reduced to
+its newest row per key and appended to a ``NewestTable``, which settles keys
+when it is read; so late rows never win, and a replayed micro-batch changes
+nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators import extract
-from pricelens.operators.relational import pack_order
+from pricelens.operators.relational import top_per_key
 from pricelens.plans.batches import PRICE_LOADERS, log_batches
 from pricelens.plans.catalog import CATALOG_LOADER, load_catalog_batches
 from pricelens.plans.loads import load_price_batches
@@ -31,6 +31,10 @@ from pricelens.sources import schemas
 from pricelens.sources.warehouse import FileStore, Warehouse, open_warehouse
 
 
+#: Files that one micro-batch takes at most.
+MAX_FILES = 1000
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over a single file given by path."""
@@ -44,8 +48,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
 
 
-def _run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     error = query.exception()
@@ -82,30 +86,53 @@ def claim_batches(w: Warehouse, attempts: str, loaders: tuple[str, ...],
     return as_of
 
 
+def staged_stream(w: Warehouse, source: str, path: str, max_files: int | None) -> DataFrame:
+    """Batch ids of a staging table arriving as files, with the file (``path``) of each row."""
+    return (file_stream(w.spark, path, w.schema(source), max_files)
+            .select("batch_id", F.col("_metadata.file_path").alias("path")))
+
+
+def note_files(w: Warehouse, source: str, arrived: DataFrame) -> None:
+    """Record which files hold rows of which batches; noting a file twice does no harm."""
+    w.append(f"{source}_files", arrived.select("batch_id", "path").distinct())
+
+
+def arrived_rows(w: Warehouse, source: str, batch_ids: list[int]) -> DataFrame:
+    """Staged rows of some batches, read from no other files than those noted for them."""
+    files = w.read_batches(f"{source}_files", batch_ids).select("path").distinct().collect()
+    if not files:
+        return w.spark.createDataFrame([], w.schema(source))
+    # Spark names files as URLs, but reads them by their plain paths.
+    rows = w.spark.read.schema(w.schema(source)).parquet(*sorted(unquote(file["path"]) for file in files))
+    return rows.filter(F.col("batch_id").isin(*batch_ids))
+
+
 def incremental_price_load(warehouse: Warehouse, staging_path: str, checkpoint: str,
-                           max_files: int | None = 1) -> DataFrame:
+                           max_files: int | None = MAX_FILES) -> DataFrame:
     """Load staged price batches arriving as files, each exactly once across restarts.
 
-    A micro-batch names the batches to load; their rows are read whole from
-    ``staging_path``.  If more files of a batch arrive later, the batch is
-    loaded again with its first load time and replaces its rows.  Batches that
+    A micro-batch names the batches to load; their rows are read from all files
+    that have brought some so far.  If more files of a batch arrive later, the
+    batch is loaded again with its first load time and replaces its rows.  Batches that
     another load has completed are skipped.  Returns every row this job has
     loaded.
     """
     w = warehouse
-    staging = w.spark.read.schema(schemas.STAGED_PRICES)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        note_files(w, "staged_prices", batch)
         as_of = claim_batches(w, PRICE_ATTEMPTS, PRICE_LOADERS, batch)
-        load_price_batches(w, sorted(as_of), as_of, "load_prices", staging=staging.parquet(staging_path))
+        if as_of:
+            load_price_batches(w, sorted(as_of), as_of, "load_prices",
+                               staging=arrived_rows(w, "staged_prices", sorted(as_of)))
 
-    _run_available(file_stream(w.spark, staging_path, schemas.STAGED_PRICES, max_files), handle, checkpoint)
+    _run_available(staged_stream(w, "staged_prices", staging_path, max_files), handle, checkpoint)
     loaded = [row["batch_id"] for row in w.read(PRICE_ATTEMPTS).select("batch_id").distinct().collect()]
     return w.read_batches("prices", loaded)
 
 
 def streaming_catalog_load(warehouse: Warehouse, products_path: str, links_path: str, checkpoint: str,
-                           max_files: int | None = 1) -> DataFrame:
+                           max_files: int | None = MAX_FILES) -> DataFrame:
     """Load staged products and links arriving as files into the catalogue, batch by batch.
 
     Links wait for the products of their batch.  When more products or links
@@ -123,149 +150,93 @@ def streaming_catalog_load(warehouse: Warehouse, products_path: str, links_path:
         later = w.read(CATALOG_ATTEMPTS).filter(F.col("batch_id") > first)
         as_of = claim_batches(w, CATALOG_ATTEMPTS, (CATALOG_LOADER,),
                               arrived.select("batch_id").unionByName(later.select("batch_id")))
-        load_catalog_batches(w, as_of, w.spark.read.schema(schemas.STAGED_PRODUCTS).parquet(products_path),
-                             w.spark.read.schema(schemas.STAGED_LINKS).parquet(links_path))
+        if as_of:
+            load_catalog_batches(w, as_of, arrived_rows(w, "staged_products", sorted(as_of)),
+                                 arrived_rows(w, "staged_links", sorted(as_of)))
 
     def handle_links(batch: DataFrame, epoch: int) -> None:
+        note_files(w, "staged_links", batch)
         load(batch.join(w.read(CATALOG_ATTEMPTS), "batch_id", "left_semi"))
 
     def handle_products(batch: DataFrame, epoch: int) -> None:
+        note_files(w, "staged_products", batch)
         load(batch)
 
-    _run_available(file_stream(w.spark, links_path, schemas.STAGED_LINKS, max_files), handle_links,
-                   f"{checkpoint}/links")
-    _run_available(file_stream(w.spark, products_path, schemas.STAGED_PRODUCTS, max_files), handle_products,
+    _run_available(staged_stream(w, "staged_links", links_path, max_files), handle_links, f"{checkpoint}/links")
+    _run_available(staged_stream(w, "staged_products", products_path, max_files), handle_products,
                    f"{checkpoint}/products")
     return (w.read("products").join(w.read("products", before).select("id"), "id", "left_anti")
             .select("id", "title", "isbn", "authors"))
 
 
-# -- upserted newest tables -------------------------------------------------
+# -- newest rows per key ----------------------------------------------------
 
-UPSERT_BUCKETS = 64
+class NewestTable:
+    """The newest row per key of all rows added so far.
 
+    ``order`` says which row is newest, nulls lowest.  Adding rows costs what
+    these rows cost, whatever the table holds, and adding them again changes
+    nothing.  Once the rows added since outnumber the settled ones, the table
+    is written anew with one row per key.
+    """
 
-class KeyedTable:
-    """A table upserted by key, stored in hash buckets of the key.
+    def __init__(self, warehouse: Warehouse, name: str, keys: list[str], order: list[str]):
+        self.w, self.name, self.keys, self.order = warehouse, name, keys, order
 
-    An upsert rewrites only the buckets its keys fall in (dynamic partition
-    overwrite on ``bucket``), so a micro-batch costs the buckets it touches,
-    not the whole table.  Removed keys stay as tombstone rows (``live`` false)
-    so that a bucket whose keys all disappear is still rewritten.  Rewriting
-    a bucket with the same newest rows is harmless, so a replayed micro-batch
-    changes nothing.
-    """
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        payload = [name for name in self.w.schema(self.name).names if name not in self.keys]
+        return top_per_key(rows, self.keys, self.order, payload)
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: list[str],
-                 buckets: int = UPSERT_BUCKETS):
-        self.w, self.keys, self.buckets = warehouse, list(keys), buckets
-        self.path = warehouse.table_path(name)
-        self.public = schemas.TABLES[name]
-        self.stored = T.StructType(self.public.fields + [
-            T.StructField("live", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _stored_rows(self) -> DataFrame | None:
-        if not self.w.files.exists(self.path):
-            return None
-        return self.w.spark.read.schema(self.stored).option("basePath", self.path).parquet(self.path)
-
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace the rows of ``rows``' keys; ``removed`` keys become tombstones."""
-        cols = [f.name for f in self.public.fields]
-        incoming = rows.select(*cols).withColumn("live", F.lit(True))
-        if removed is not None:
-            gone = removed.select(*self.keys).join(rows.select(*self.keys), self.keys, "left_anti")
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.public.fields
-                     if f.name not in self.keys]
-            incoming = incoming.unionByName(
-                gone.select(*self.keys, *nulls).select(*cols).withColumn("live", F.lit(False)))
-        incoming = incoming.withColumn("bucket", self.bucket()).checkpoint(eager=True)
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self._stored_rows()
-        merged = incoming
-        if current is not None:
-            kept = (current.filter(F.col("bucket").isin(*touched))
-                    .join(incoming.select(*self.keys), self.keys, "left_anti"))
-            merged = kept.unionByName(incoming)
-        # Materialise first: the buckets being rewritten are also being read.
-        merged = merged.checkpoint(eager=True)
-        (merged.select(*[f.name for f in self.stored.fields]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+    def add(self, rows: DataFrame) -> None:
+        self.w.append(self.name, self._newest(rows))
+        sizes = self.w.part_sizes(self.name)
+        if sum(sizes) > 2 * max(sizes):
+            self.w.replace(self.name, self.read())
 
     def read(self) -> DataFrame:
-        rows = self._stored_rows()
-        if rows is None:
-            return self.w.spark.createDataFrame([], self.public)
-        return rows.filter(F.col("live")).select(*[f.name for f in self.public.fields])
+        return self._newest(self.w.read(self.name)).select(*self.w.schema(self.name).names)
 
 
-def newest_per_key(stream: DataFrame, keys: list[str], order: list[str],
-                   payload: list[str]) -> DataFrame:
-    """Streaming aggregate holding the newest row per key (nulls order lowest)."""
-    packed, names = pack_order(order, payload)
-    return (stream.groupBy(*keys).agg(F.max(packed).alias("_top"))
-            .select(*keys, *[F.col(f"_top.{names[c]}").alias(c) for c in payload]))
+def _follow(stream: DataFrame, table: NewestTable, checkpoint: str) -> DataFrame:
+    """Add all that has arrived to ``table``; return its rows."""
+    _run_available(stream, lambda rows, epoch: table.add(rows), checkpoint)
+    return table.read()
 
 
 def streaming_newest_pages(warehouse: Warehouse, pages_path: str, checkpoint: str,
-                           max_files: int | None = 1) -> DataFrame:
-    """Upsert the newest stored page per URL while pages arrive; return the table."""
-    w = warehouse
-    stream = file_stream(w.spark, pages_path, schemas.FETCHED_PAGES, max_files)
-    newest = newest_per_key(stream, ["url"], ["fetched_at", "html"], ["html", "fetched_at"])
-
-    table = KeyedTable(w, "newest_pages", ["url"])
-
-    def handle(changed: DataFrame, epoch: int) -> None:
-        table.upsert(changed)
-
-    _run_available(newest, handle, checkpoint, mode="update")
-    return table.read()
+                           max_files: int | None = MAX_FILES) -> DataFrame:
+    """Keep the newest stored page per URL while pages arrive; return the table."""
+    stream = file_stream(warehouse.spark, pages_path, schemas.FETCHED_PAGES, max_files)
+    return _follow(stream, NewestTable(warehouse, "newest_pages", ["url"], ["fetched_at", "html"]), checkpoint)
 
 
 def streaming_offer_extraction(warehouse: Warehouse, pages_path: str, checkpoint: str,
-                               max_files: int | None = 1) -> DataFrame:
+                               max_files: int | None = MAX_FILES) -> DataFrame:
     """Keep the offer of each URL's newest page up to date as pages arrive.
 
-    Only pages that became a URL's newest in a micro-batch are parsed; a URL
-    whose newest page has no html loses its offer.
+    Of each micro-batch only the newest page per URL is parsed.  A URL whose
+    newest page has no html loses its offer.  Pages are stored beside their
+    offers, since of two fetched at the same time the greater html counts.
     """
-    w = warehouse
-    stream = file_stream(w.spark, pages_path, schemas.FETCHED_PAGES, max_files)
-    newest = newest_per_key(stream, ["url"], ["fetched_at", "html"], ["html", "fetched_at"])
+    stream = file_stream(warehouse.spark, pages_path, schemas.FETCHED_PAGES, max_files)
+    table = NewestTable(warehouse, "stream_offers", ["url"], ["fetched_at", "html"])
 
-    table = KeyedTable(w, "stream_offers", ["url"])
+    def handle(batch: DataFrame, epoch: int) -> None:
+        pages = extract.newest_pages(batch).checkpoint()
+        offers = extract.extract_offers(pages)
+        table.add(pages.join(offers, pages["url"].eqNullSafe(offers["url"]), "left").drop(offers["url"]))
 
-    def handle(changed: DataFrame, epoch: int) -> None:
-        changed = changed.checkpoint(eager=True)
-        offers = extract.extract_offers(changed).join(
-            changed.select("url", "fetched_at"), "url")
-        table.upsert(offers, removed=changed)
-
-    _run_available(newest, handle, checkpoint, mode="update")
-    return table.read()
+    _run_available(stream, handle, checkpoint)
+    return (table.read().filter(F.length("html") > 0)
+            .select("url", "price_text", "sales_rank", "error", "fetched_at"))
 
 
 def streaming_latest_prices(warehouse: Warehouse, prices_path: str, checkpoint: str,
-                            max_files: int | None = 1) -> DataFrame:
-    """Maintain the latest observation per product and currency as prices arrive."""
-    w = warehouse
-    stream = file_stream(w.spark, prices_path, schemas.PRICES, max_files)
-    latest = newest_per_key(stream, ["product_id", "currency_id"], ["observed_at", "id"],
-                            ["id", "amount", "observed_at", "sales_rank"])
-
-    table = KeyedTable(w, "stream_latest_prices", ["product_id", "currency_id"])
-
-    def handle(changed: DataFrame, epoch: int) -> None:
-        table.upsert(changed)
-
-    _run_available(latest, handle, checkpoint, mode="update")
-    return table.read()
+                            max_files: int | None = MAX_FILES) -> DataFrame:
+    """Keep the latest observation per product and currency while prices arrive."""
+    stream = file_stream(warehouse.spark, prices_path, schemas.PRICES, max_files)
+    return _follow(stream, NewestTable(warehouse, "stream_latest_prices", ["product_id", "currency_id"],
+                                       ["observed_at", "id"]), checkpoint)
 
 
 # -- jobs over a folder of tables ---------------------------------------------

@@ -102,6 +102,45 @@ def test_upserts_survive_restart_and_late_rows(spark, tmp_path):
     assert got == {"https://h.example/a": ("$3.00", 30), "https://h.example/c": ("0", None)}
 
 
+def test_newest_rows_settle_in_a_bounded_number_of_parts(spark, tmp_path):
+    """One price per file and micro-batch, in mixed order and with a file that comes twice."""
+    import datetime as dt
+
+    from pricelens.sources import schemas
+
+    t = dt.datetime(2026, 3, 1)
+    w = Warehouse(spark, data_dir("sf0.001"), str(tmp_path / "wh"))
+    table = jobs.NewestTable(w, "stream_latest_prices", ["product_id", "currency_id"], ["observed_at", "id"])
+    sizes = []
+    for hour in (3, 1, 7, 7, 2, 5, 6, 4):
+        at = t + dt.timedelta(hours=hour)
+        table.add(spark.createDataFrame([(hour, 1, 1, float(hour), at.date(), at, None, 1),
+                                         (100 + hour, 2, None, None, at.date(), at, hour, 1)], schemas.PRICES))
+        sizes.append(sum(w.part_sizes("stream_latest_prices")))
+    assert max(sizes) <= 4
+    assert _rows(table.read(), ["product_id", "currency_id", "id", "amount", "sales_rank"]) == [
+        (1, 1, 7, 7.0, None), (2, None, 107, None, 7)]
+
+
+def test_incremental_load_reads_only_the_files_of_its_batches(spark, tmp_path):
+    """Batches arrive in several files, one of them in two; a folder name needs escaping in URLs."""
+    from pricelens.sources import schemas
+
+    w = Warehouse(spark, data_dir("sf0.001"), str(tmp_path / "wh"))
+    urls = [r["url"] for r in w.read("product_urls").select("url").distinct().orderBy("url").limit(4).collect()]
+    folder = str(tmp_path / "staged prices+50%")
+    # Made-up offers.
+    files = [[(1, urls[0], "$1.00", 1, 900001)], [(2, urls[1], "$2.00", 2, 900002)],
+             [(3, urls[2], "$3.00", 3, 900001), (4, urls[3], "0", None, 900001)]]
+    for rows in files:
+        spark.createDataFrame(rows, schemas.STAGED_PRICES).coalesce(1).write.mode("append").parquet(folder)
+        got = jobs.incremental_price_load(w, folder, str(tmp_path / "ck"), max_files=1)
+    assert {(r["batch_id"], r["amount"]) for r in got.collect()} == {(900001, 1.0), (900001, 3.0), (900002, 2.0)}
+    assert len(jobs.arrived_rows(w, "staged_prices", [900001]).inputFiles()) == 2
+    assert len(jobs.arrived_rows(w, "staged_prices", [900002]).inputFiles()) == 1
+    assert jobs.arrived_rows(w, "staged_prices", [7]).count() == 0
+
+
 def test_streaming_catalog_load_matches_batch(spark, tmp_path):
     from pricelens.plans import catalog
 
