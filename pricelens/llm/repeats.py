@@ -13,8 +13,11 @@ travel in units:
 3. ``single``: what is left is compared window by window, after a further
    election has dropped all that no other stretch can share.
 
-Before any shuffle, rows of one Arrow batch that share a name become one row,
-so a passage that a third of all documents hold costs one row per batch.
+A passage may stand in a third of all documents.  So before any shuffle, the
+places of one Arrow batch that share a name are split: the first one is compared
+with those of other batches, and the others, which are known to be repeated and
+not to come first, are dealt out apart.  The task of a name gets one short row
+per batch, however many places share the name.
 """
 
 from __future__ import annotations
@@ -33,7 +36,8 @@ PLACE = [pa.field("doc_id", pa.int64()), pa.field("doc_key", pa.int64()), pa.fie
          pa.field("size", pa.int32())]
 NAMES = [field.name for field in PLACE]
 OTHERS = "array<struct<doc_id:bigint,doc_key:bigint,start:int,size:int>>"
-UNITS_DDL = f"code bigint, doc_id bigint, doc_key bigint, start int, size int, others {OTHERS}"
+UNITS_DDL = (f"code bigint, apart bigint, doc_id bigint, doc_key bigint, start int, size int, again boolean, "
+             f"others {OTHERS}")
 #: One stretch in this many windows, on average, ends at a given window.
 CUT_EVERY = np.uint64(32)
 
@@ -87,8 +91,12 @@ def _single(sums, alive, size):
     return np.arange(len(alive)), window_codes(sums, size)[alive]
 
 
-def _grouped(codes: np.ndarray, places: pa.StructArray) -> pa.RecordBatch:
-    """One row per code: its first place, and the other places where there are any."""
+def _grouped(codes: np.ndarray, places: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    """A row with the first place of each code, and one with its other places where there are any.
+
+    ``again`` tells whether a code has others, and ``apart`` is 0 in the first
+    kind of row only.
+    """
     ids = places.field("doc_id")
     order = np.lexsort((places.field("start").to_numpy(), ids.fill_null(0).to_numpy(),
                         ids.is_valid().to_numpy(zero_copy_only=False), codes))
@@ -96,12 +104,20 @@ def _grouped(codes: np.ndarray, places: pa.StructArray) -> pa.RecordBatch:
     new = np.diff(codes, prepend=~codes[:1]) != 0
     heads = np.flatnonzero(new)
     extra = np.diff(np.append(heads, len(codes))) - 1
-    offsets = pa.array(np.append(0, np.cumsum(extra)).astype(np.int32),
-                       mask=np.append(extra == 0, False))
-    others = pa.ListArray.from_arrays(offsets, places.take(pa.array(order[~new])))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(codes[heads].view(np.int64)), *places.take(pa.array(order[heads])).flatten(), others],
-        ["code", *NAMES, "others"])
+    again = extra > 0
+    names = ["code", "apart", *NAMES, "again", "others"]
+    none = pa.nulls(len(heads), pa.list_(places.type))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(codes[heads].view(np.int64)), pa.array(np.zeros(len(heads), np.int64)),
+         *places.take(pa.array(order[heads])).flatten(), pa.array(again), none], names)
+    if again.any():
+        others = places.take(pa.array(order[~new]))
+        offsets = np.append(0, np.cumsum(extra[again])).astype(np.int32)
+        keys = others.field("doc_key").to_numpy()[offsets[:-1]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(codes[heads[again]].view(np.int64)), pa.array(keys + 1),
+             *(pa.nulls(len(keys), field.type) for field in PLACE), pa.array(np.ones(len(keys), bool)),
+             pa.ListArray.from_arrays(pa.array(offsets), others)], names)
 
 
 def units(texts: DataFrame, values: Values, size: int, form: str, length: int = 0) -> DataFrame:
@@ -137,37 +153,35 @@ def units(texts: DataFrame, values: Values, size: int, form: str, length: int =
                     [ids, pa.array(keys[rows + first]), pa.array((alive[heads] - firsts[rows]).astype(np.int32)),
                      pa.array(np.diff(np.append(heads, len(alive))).astype(np.int32))], fields=PLACE))
             if codes:
-                yield _grouped(np.concatenate(codes), pa.concat_arrays(places))
+                yield from _grouped(np.concatenate(codes), pa.concat_arrays(places))
 
     columns = ["doc_id", "doc_key", "text"] + ["ranges"] * ranged
     # Dealt out by name here, so that all that is asked of the units shares one shuffle.
-    return texts.select(*columns).mapInArrow(run, UNITS_DDL).repartition("code")
+    return texts.select(*columns).mapInArrow(run, UNITS_DDL).repartition("code", "apart")
 
 
-def _rest():
-    return F.coalesce("others", F.array().cast(OTHERS))
+def _places(found: DataFrame) -> DataFrame:
+    return found.select(F.inline(F.coalesce("others", F.array(F.struct(*NAMES)))))
 
 
 def repeated(found: DataFrame) -> DataFrame:
     """Places of all units whose name occurs more than once."""
-    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("code")))
-    return (counted.filter((F.col("n") > 1) | F.col("others").isNotNull())
-            .select(F.inline(F.concat(F.array(F.struct(*NAMES)), _rest()))))
+    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("code", "apart")))
+    return _places(counted.filter("n > 1 or again"))
 
 
 def first_places(found: DataFrame) -> DataFrame:
     """The first place of each name, by document id and start."""
-    return _ranked(found).filter("nth = 1").select(*NAMES)
+    return _ranked(found).filter("nth = 1 and apart = 0").select(*NAMES)
 
 
 def later_places(found: DataFrame) -> DataFrame:
     """All places of each name but the first."""
-    return _ranked(found).select(F.inline(
-        F.when(F.col("nth") > 1, F.concat(F.array(F.struct(*NAMES)), _rest())).otherwise(_rest())))
+    return _places(_ranked(found).filter("nth > 1 or apart != 0"))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
-    order = Window.partitionBy("code").orderBy("doc_id", "start", "doc_key")
+    order = Window.partitionBy("code", "apart").orderBy("doc_id", "start", "doc_key")
     return found.withColumn("nth", F.row_number().over(order))
 
 

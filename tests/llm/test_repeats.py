@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from pricelens.llm.byte_windows import drop_repeated_bytes
+from pricelens.llm.repeats import keyed_texts, units, word_values
 from pricelens.llm.word_windows import drop_repeated_windows
 
 
@@ -55,6 +56,19 @@ def test_bytes(documents, corpus, size, probe):
     assert got == plain_bytes([r[:2] for r in corpus], size)
 
 
+def test_passage_of_many_documents_costs_its_task_one_row_per_batch(spark, documents):
+    """Every document holds one passage; the batches are those of the session."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('d', id, ' {passage} e', id) AS text")
+    found = units(keyed_texts(docs), word_values, 20, "single")
+    hot = found.filter("apart = 0").groupBy("code").count().agg({"count": "max"}).first()[0]
+    assert hot <= 2 * found.sparkSession.sparkContext.defaultParallelism
+    got = drop_repeated_windows(docs).groupBy("n_words", "n_removed").count().collect()
+    assert sorted(tuple(r) for r in got) == [(32, 0, 1), (32, 30, 2999)]
+    lost = drop_repeated_bytes(docs, 60, 20).agg({"n_removed": "min"}).first()[0]
+    assert lost >= len(passage)
+
+
 def test_null_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "short")], "doc_id bigint, text string")
