@@ -21,10 +21,8 @@ FOUND_DDL = "query_id bigint, vec_id bigint, score bigint"
 SEGMENTS = (4, 16)
 
 
-def _packed(vectors: DataFrame, size: int, rows: int) -> DataFrame:
-    """``vectors`` (vec_id, values) in blocks of about ``size`` rows: block, ids, dims, matrix."""
-    blocks = max(1, -(-rows // size))
-
+def _packed(vectors: DataFrame) -> DataFrame:
+    """``vectors`` (vec_id, values, block) as one row per block: block, ids, dims, matrix."""
     def pack(table: pa.Table) -> pa.Table:
         values = table["values"].combine_chunks()
         dims = np.diff(np.asarray(values.offsets))
@@ -33,8 +31,7 @@ def _packed(vectors: DataFrame, size: int, rows: int) -> DataFrame:
         return pa.table({"block": table["block"][:1], "ids": [table["vec_id"].to_numpy().tobytes()],
                          "dims": [matrix.shape[1]], "matrix": [matrix.tobytes()]})
 
-    return (vectors.withColumn("block", F.monotonically_increasing_id() % blocks).groupBy("block")
-            .applyInArrow(pack, "block bigint, ids binary, dims bigint, matrix binary"))
+    return vectors.groupBy("block").applyInArrow(pack, "block bigint, ids binary, dims bigint, matrix binary")
 
 
 def _unpacked(ids: bytes, dims: int, matrix: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,19 +99,31 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, block: int
     ``vectors`` has vec_id and values, an array of bigint without nulls; rows
     with a null in either take no part.  Shorter vectors count as padded with
     zeros.  A query is compared with all rows of another vec_id; ties go to
-    the smaller vec_id.  Queries and vectors meet in blocks, so no task holds
+    the smaller vec_id.  Each row of a repeated vec_id is a candidate, but the id
+    asks once, with its least vector.  An empty table gives no rows, and further
+    columns are ignored.  Queries and vectors meet in blocks, so no task holds
     more than one block of each.  Products must fit in 64 bits.
 
     Returns query_id, rank (from 1), vec_id and score.
     """
     vectors = vectors.select("vec_id", "values", is_query.alias("asks")).dropna(subset=["vec_id", "values"])
     rows, asked = vectors.agg(F.count("*"), F.count_if("asks")).first()
-    theirs = _packed(vectors.drop("asks"), block, rows)
-    mine = _packed(vectors.filter("asks").drop("asks"), query_block, asked)
-    parts = max(1, -(-asked // query_block))
-    pairs = (theirs.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
-             .join(mine.select(F.col("block").alias("asked"), F.col("ids").alias("q_ids"),
-                               F.col("dims").alias("q_dims"), F.col("matrix").alias("q_matrix")), "asked"))
+    blocks, parts = max(1, -(-rows // block)), max(1, -(-asked // query_block))
+    theirs = _packed(vectors.select("vec_id", "values", (F.monotonically_increasing_id() % blocks).alias("block")))
+    queries = vectors.filter("asks").groupBy("vec_id").agg(F.min("values").alias("values"))
+    mine = _packed(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(parts))))
+    # Few queries would leave most executors idle, so their vectors are then searched in several lots.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    lots = max(1, min(blocks, -(-cores // parts)))
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))
+
+    deal = (parts * lots, "asked", "lot")
+    pairs = (theirs.select("*", (F.col("block") % lots).alias("lot"), each(parts).alias("asked")).repartition(*deal)
+             .join(mine.select(F.col("block").alias("asked"), each(lots).alias("lot"), F.col("ids").alias("q_ids"),
+                               F.col("dims").alias("q_dims"), F.col("matrix").alias("q_matrix")).repartition(*deal),
+                   ["asked", "lot"]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[int, np.ndarray] = {}
@@ -131,7 +140,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, block: int
                     ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.drop("block").mapInArrow(search, FOUND_DDL).withColumn("rank", F.row_number().over(best))
+    return (pairs.drop("block", "lot").mapInArrow(search, FOUND_DDL).withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

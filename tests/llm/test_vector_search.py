@@ -29,3 +29,10 @@ def test_few_or_no_vectors(spark):
     ask = F.col("vec_id") % 50 == 0
     assert [tuple(r) for r in nearest_vectors(scaled_vectors(df), ask).collect()] == [(0, 1, 1, 131072)]
     assert nearest_vectors(scaled_vectors(df.limit(0)), ask).count() == 0
+
+
+def test_repeated_ids_and_further_columns(spark):
+    rows = [(0, [1.0], 1), (0, [1.0], 1), (1, [2.0], 1), (1, [2.0], 1), (2, [1.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, block int")
+    got = nearest_vectors(scaled_vectors(df), F.col("vec_id") % 50 == 0, k=3).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 131072), (0, 2, 1, 131072), (0, 3, 2, 65536)]
