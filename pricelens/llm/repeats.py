@@ -26,18 +26,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.fingerprints import (BYTE_CODES, elected, prefix_sums, span_codes, text_blocks,
+from pricelens.llm.fingerprints import (BYTE_CODES, elected, mix, prefix_sums, span_codes, text_blocks,
                                         window_codes, within_rows, word_codes)
 
 PLACE = [pa.field("doc_id", pa.int64()), pa.field("doc_key", pa.int64()), pa.field("start", pa.int32()),
          pa.field("size", pa.int32())]
 NAMES = [field.name for field in PLACE]
 OTHERS = "array<struct<doc_id:bigint,doc_key:bigint,start:int,size:int>>"
-UNITS_DDL = (f"code bigint, apart bigint, doc_id bigint, doc_key bigint, start int, size int, again boolean, "
-             f"others {OTHERS}")
+UNITS_DDL = f"code bigint, doc_id bigint, doc_key bigint, start int, size int, others {OTHERS}"
 #: One stretch in this many windows, on average, ends at a given window.
 CUT_EVERY = np.uint64(32)
 
@@ -94,8 +93,8 @@ def _single(sums, alive, size):
 def _grouped(codes: np.ndarray, places: pa.StructArray) -> Iterator[pa.RecordBatch]:
     """A row with the first place of each code, and one with its other places where there are any.
 
-    ``again`` tells whether a code has others, and ``apart`` is 0 in the first
-    kind of row only.
+    ``others`` is null in the first kind of row, or empty if there are others.
+    The second kind needs no comparison, so its code only spreads the rows.
     """
     ids = places.field("doc_id")
     order = np.lexsort((places.field("start").to_numpy(), ids.fill_null(0).to_numpy(),
@@ -105,19 +104,19 @@ def _grouped(codes: np.ndarray, places: pa.StructArray) -> Iterator[pa.RecordBat
     heads = np.flatnonzero(new)
     extra = np.diff(np.append(heads, len(codes))) - 1
     again = extra > 0
-    names = ["code", "apart", *NAMES, "again", "others"]
-    none = pa.nulls(len(heads), pa.list_(places.type))
+    names = ["code", *NAMES, "others"]
+    others = places.take(pa.array(order[~new]))
+    empty = pa.array(np.zeros(len(heads) + 1, np.int32), mask=np.append(~again, False))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(codes[heads].view(np.int64)), pa.array(np.zeros(len(heads), np.int64)),
-         *places.take(pa.array(order[heads])).flatten(), pa.array(again), none], names)
+        [pa.array(codes[heads].view(np.int64)), *places.take(pa.array(order[heads])).flatten(),
+         pa.ListArray.from_arrays(empty, others.slice(0, 0))], names)
     if again.any():
-        others = places.take(pa.array(order[~new]))
         offsets = np.append(0, np.cumsum(extra[again])).astype(np.int32)
-        keys = others.field("doc_key").to_numpy()[offsets[:-1]]
+        keys = others.field("doc_key").to_numpy()[offsets[:-1]].astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(codes[heads[again]].view(np.int64)), pa.array(keys + 1),
-             *(pa.nulls(len(keys), field.type) for field in PLACE), pa.array(np.ones(len(keys), bool)),
-             pa.ListArray.from_arrays(pa.array(offsets), others)], names)
+            [pa.array(mix(codes[heads[again]] ^ mix(keys)).view(np.int64)),
+             *(pa.nulls(len(keys), field.type) for field in PLACE), pa.ListArray.from_arrays(pa.array(offsets), others)],
+            names)
 
 
 def units(texts: DataFrame, values: Values, size: int, form: str, length: int = 0) -> DataFrame:
@@ -157,31 +156,36 @@ def units(texts: DataFrame, values: Values, size: int, form: str, length: int =
 
     columns = ["doc_id", "doc_key", "text"] + ["ranges"] * ranged
     # Dealt out by name here, so that all that is asked of the units shares one shuffle.
-    return texts.select(*columns).mapInArrow(run, UNITS_DDL).repartition("code", "apart")
+    return texts.select(*columns).mapInArrow(run, UNITS_DDL).repartition("code")
+
+
+def _apart() -> Column:
+    """Does a row hold the other places of a name, and not a first one?"""
+    return F.coalesce(F.size("others") > 0, F.lit(False))
 
 
 def _places(found: DataFrame) -> DataFrame:
-    return found.select(F.inline(F.coalesce("others", F.array(F.struct(*NAMES)))))
+    return found.select(F.inline(F.when(_apart(), F.col("others")).otherwise(F.array(F.struct(*NAMES)))))
 
 
 def repeated(found: DataFrame) -> DataFrame:
     """Places of all units whose name occurs more than once."""
-    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("code", "apart")))
-    return _places(counted.filter("n > 1 or again"))
+    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("code")))
+    return _places(counted.filter("n > 1 or others is not null"))
 
 
 def first_places(found: DataFrame) -> DataFrame:
     """The first place of each name, by document id and start."""
-    return _ranked(found).filter("nth = 1 and apart = 0").select(*NAMES)
+    return _ranked(found).filter((F.col("nth") == 1) & ~_apart()).select(*NAMES)
 
 
 def later_places(found: DataFrame) -> DataFrame:
     """All places of each name but the first."""
-    return _places(_ranked(found).filter("nth > 1 or apart != 0"))
+    return _places(_ranked(found).filter((F.col("nth") > 1) | _apart()))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
-    order = Window.partitionBy("code", "apart").orderBy("doc_id", "start", "doc_key")
+    order = Window.partitionBy("code").orderBy("doc_id", "start", "doc_key")
     return found.withColumn("nth", F.row_number().over(order))
 
 

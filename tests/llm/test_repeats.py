@@ -61,7 +61,7 @@ def test_passage_of_many_documents_costs_its_task_one_row_per_batch(spark, docum
     passage = " ".join(f"p{i}" for i in range(30))
     docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('d', id, ' {passage} e', id) AS text")
     found = units(keyed_texts(docs), word_values, 20, "single")
-    hot = found.filter("apart = 0").groupBy("code").count().agg({"count": "max"}).first()[0]
+    hot = found.groupBy("code").count().agg({"count": "max"}).first()[0]
     assert hot <= 2 * found.sparkSession.sparkContext.defaultParallelism
     got = drop_repeated_windows(docs).groupBy("n_words", "n_removed").count().collect()
     assert sorted(tuple(r) for r in got) == [(32, 0, 1), (32, 30, 2999)]
