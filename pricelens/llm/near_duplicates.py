@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.fingerprints import mix, prefix_sums, span_codes, text_blocks
 from pricelens.llm.superminhash import shingle_sets, signatures
 from pricelens.llm.tables import read_table
 from pricelens.operators.components import component_roots
+from pricelens.operators.skew import frequent_keys, join_spread
 from pricelens.session import ensure_checkpoint_dir
 
 #: Shingles in a block of documents that are compared with another block.
@@ -67,11 +68,14 @@ def shingled_documents(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "id bigint, codes array<bigint>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose sets share at least ``percent`` of their union."""
+def confirmed(pairs: DataFrame, sets: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (src, dst) whose sets share at least ``percent`` of their union.
+
+    ``hubs`` holds the frequent values of ``dst``.
+    """
     shared = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(sets.select(F.col("id").alias("src"), F.col("codes").alias("a")), "src")
-            .join(sets.select(F.col("id").alias("dst"), F.col("codes").alias("b")), "dst")
+    return (join_spread(pairs.join(sets.select(F.col("id").alias("src"), F.col("codes").alias("a")), "src"),
+                        sets.select(F.col("id").alias("dst"), F.col("codes").alias("b")), hubs, "dst", "src")
             .withColumn("shared", shared)
             .filter(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared")))
             .select("src", "dst"))
@@ -79,16 +83,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def central_pairs(banded: DataFrame) -> DataFrame:
     """Pairs (src, dst) of each member of a shared band and the band's most central member."""
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = banded.join(shared, "band").checkpoint()
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    frequent = frequent_keys(shared, "band")
+    members = join_spread(banded, shared, frequent, "band", "id").checkpoint()
     ties = members.groupBy("id").agg(F.sum("n").alias("ties"))
     centres = (members.join(ties, "id").groupBy("band")
                .agg((-F.max(F.struct("ties", -F.col("id")))["col2"]).alias("dst")))
-    return (members.join(centres, "band").select(F.col("id").alias("src"), "dst")
+    return (join_spread(members, centres, frequent, "band", "id").select(F.col("id").alias("src"), "dst")
             .filter("src != dst").distinct())
 
 
-def links_apart(pairs: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_apart(pairs: DataFrame, roots: DataFrame, sets: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """Links between members of one centre that the centre itself does not join.
 
     Documents apart from their centre meet all members of that centre, block by
@@ -98,18 +103,29 @@ def links_apart(pairs: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
         pairs.select("dst", F.col("dst").alias("id")).distinct())
     placed = (groups.join(roots, "id", "left")
               .select("dst", "id", F.coalesce("component", "id").alias("root")))
-    middle = F.max(F.when(F.col("id") == F.col("dst"), F.col("root"))).alias("middle")
-    weighed = placed.join(sets.select("id", F.size("codes").alias("n")), "id")
-    split = (weighed.groupBy("dst").agg(middle, F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"),
-                                        F.count("*").alias("members"), F.min("root").alias("least"),
-                                        F.max("root").alias("most"))
-             .filter("members > 2 and least < most").drop("members", "least", "most"))
-    members = placed.join(split, "dst").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    theirs = members.select("dst", "id", "root", F.lit(False).alias("apart"), F.col("part").alias("theirs"),
-                            every.alias("mine"))
+    # Only documents apart from their centre are compared with all others, so a large
+    # group is copied once per block of these and not once per block of its own.
+    by_root = (placed.join(sets.select("id", F.size("codes").alias("n")), "id").groupBy("dst", "root")
+               .agg(F.sum("n").alias("n"), F.count("*").alias("members"),
+                    F.max(F.when(F.col("id") == F.col("dst"), F.col("root"))).alias("middle")))
+    split = (by_root.groupBy("dst")
+             .agg(F.max("middle").alias("middle"), F.sum("members").alias("members"),
+                  F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"),
+                  F.ceil(F.sum(F.when(F.col("middle").isNull(), F.col("n"))) / BLOCK_SHINGLES).alias("apart_parts"))
+             .filter("members > 2 and apart_parts > 0").drop("members"))
+    members = join_spread(placed, split, hubs, "dst", "id")
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts)
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
+
+    theirs = members.select("dst", "id", "root", F.lit(False).alias("apart"), own("parts").alias("theirs"),
+                            every("apart_parts").alias("mine"))
     mine = members.filter("root != middle").select(
-        "dst", "id", "root", F.lit(True).alias("apart"), every.alias("theirs"), F.col("part").alias("mine"))
+        "dst", "id", "root", F.lit(True).alias("apart"), every("parts").alias("theirs"),
+        own("apart_parts").alias("mine"))
 
     def compare(table: pa.Table) -> pa.Table:
         apart = table["apart"].to_numpy()
@@ -157,12 +173,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, bands:
     signed = signed_documents(docs, shingle, bands, rows).checkpoint()
     sets_of = ["set_code", "n_shingles"]
     heads = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets_of)
-             .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("id")))
+             .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("id"))
+             .select("id", "bands").checkpoint())
     pairs = central_pairs(heads.select(F.explode("bands").alias("band"), "id")).checkpoint()
+    hubs = frequent_keys(pairs.groupBy("dst").agg(F.count("*").alias("n")), "dst")
     likely = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
     sets = shingled_documents(docs.join(likely, "doc_id", "left_semi"), shingle).checkpoint()
-    links = confirmed(pairs, sets, percent).checkpoint()
-    further = links_apart(pairs, component_roots(links), sets, percent)
+    links = confirmed(pairs, sets, hubs, percent).checkpoint()
+    further = links_apart(pairs, component_roots(links), sets, hubs, percent)
     roots = component_roots(links.unionByName(further))
 
     heads = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets_of)
