@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import html as htmllib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import data_dir
 from pricelens.operators import extract
@@ -139,3 +141,20 @@ def test_round_trip_from_staged_rows(spark):
         out = by_key[(f"https://home.example/c/{i - i % 10}", i % 10)]
         assert (out["isbn"], out["title"], out["authors"]) == (row["isbn"], row["title"], row["authors"])
         assert out["url"] == f"https://home.example/book/dp/{row['isbn']}"
+
+
+def test_found_rows_are_handed_on_in_small_batches():
+    """A batch of many pages must not be held parsed, nor all rows found on it."""
+    parsed = []
+
+    def links(url, html):
+        parsed.append(url)
+        return [(url, pos, html) for pos in range(30)]
+
+    schema = T._parse_datatype_string("url string, pos int, href string")
+    pages = pa.RecordBatch.from_pydict({"url": [f"u{i}" for i in range(500)], "html": ["x"] * 500})
+    found = extract._arrow_job(links, schema, many=True)(iter([pages]))
+    first = next(found)
+    assert first.num_rows < 2000 and len(parsed) < 70
+    rows = [row for batch in (first, *found) for row in batch.to_pylist()]
+    assert rows == [{"url": f"u{i}", "pos": pos, "href": "x"} for i in range(500) for pos in range(30)]
