listing_price_history: gather only listed days by ISBN

Symptom: the job shuffled about three times as many bytes as it read; each book and day of the price history moved up to four times.
Evidence: 269 MB of shuffle for 0.09 GB of input. Daily prices were dealt by product and day, by product to find their ISBN, by ISBN and day, and once more for the window that carries prices forward.
Fix: the listed days are looked up per product and stand among its daily prices, so the window runs per product and only rows of listed days go on to be joined and gathered by ISBN.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 876 s, shuffle 1.99 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4020 -> 3301 s, shuffle 18.75 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.82 GB, longest task 79 -> 76 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 851 -> 815 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 586 -> 503 MB.

@@ -29,8 +29,9 @@ def listing_price_history(fetched_pages: DataFrame, prices: DataFrame, products:
     """A book's price on listing pages per day, beside the product-page offer known that day.
 
     Of a day's listings the last fetch counts, and its lowest price on a tie.
-    Observations are reduced to the last one of each book and day before the
-    two are lined up, so a very busy product takes part with one row per day.
+    The listed days of each product stand among its observations, reduced to
+    the last one of each day, so a very busy product takes part with one row
+    per day.  Only the listed days go on to be gathered by ISBN.
     """
     parsed = extract.listing_prices(fetched_pages).withColumn("p", parse_price("price_text"))
     shown = (parsed.filter(F.col("isbn").isNotNull() & (F.col("p.status") == "ok"))
@@ -41,16 +42,19 @@ def listing_price_history(fetched_pages: DataFrame, prices: DataFrame, products:
     codes = (DEFAULT_PROFILE.home_currency, DEFAULT_PROFILE.foreign_currency)
     home, foreign = currency_pair(currencies, *codes)
     currency = F.when(F.col("currency_id") == home, codes[0]).when(F.col("currency_id") == foreign, codes[1])
-    seen = F.max(F.struct("observed_at", "id", "amount")).alias("seen")
-    books = (products.select(F.col("id").alias("product_id"), "isbn")
-             .join(listed.select("isbn").distinct(), "isbn", "left_semi"))
-    offers = (prices.groupBy("product_id", currency.alias("currency_code"), F.col("observed_date").alias("day")).agg(seen)
-              .filter(F.col("currency_code").isNotNull()).join(books, "product_id")
-              .groupBy(*keys).agg(F.max("seen").alias("seen")))
-    # One row per book, currency and day: the calendar bounds each window.
-    known = Window.partitionBy("isbn", "currency_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (listed.join(offers, keys, "full").withColumn("seen", F.max("seen").over(known))
-            .filter(F.col("amount").isNotNull())
+    series = ["product_id", "currency_code"]
+    asked = listed.select(*keys).join(products.select(F.col("id").alias("product_id"), "isbn"), "isbn")
+    observed = prices.select("product_id", currency.alias("currency_code"), F.col("observed_date").alias("day"),
+                             "observed_at", "id", "amount")
+    daily = (observed.unionByName(asked.drop("isbn"), allowMissingColumns=True)
+             .filter(F.col("product_id").isNotNull() & F.col("currency_code").isNotNull())
+             .groupBy(*series, "day").agg(F.max(F.struct("observed_at", "id", "amount")).alias("seen"),
+                                          F.max(F.col("id").isNull()).alias("asked")))
+    # One row per product, currency and day: the calendar bounds each window.
+    upto = Window.partitionBy(*series).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    known = daily.withColumn("seen", F.max("seen").over(upto)).filter("asked").drop("asked")
+    offers = asked.join(known, [*series, "day"]).groupBy(*keys).agg(F.max("seen").alias("seen"))
+    return (listed.join(offers, keys, "left")
             .select(*keys, F.col("amount").alias("listing_price"), F.col("seen.amount").alias("offer_price")))
 
 

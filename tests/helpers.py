@@ -79,3 +79,20 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert _same(g, w), f"row {i}: {g} != {w}"
+
+
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """Run ``df`` and add up a metric of its shuffles, each of them once."""
+    df.collect()
+    found, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif kind == "Exchange":
+            found += node.metrics().apply(metric).value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from helpers import data_dir
+from helpers import data_dir, shuffled
 from jobs import job
 from pricelens.functions import urls
 from pricelens.functions.html_tree import parse
 from pricelens.functions.price_text import parse_price
 from pricelens.operators.extract import sales_rank
 from pricelens.plans.fetches import foreign_match_check
+from pricelens.sources import schemas
 from pricelens.sources.tables import Tables
 from pricelens.sources.warehouse import Warehouse
 from pricelens.plans import fetches
@@ -66,6 +69,46 @@ def test_listing_price_history(spark, tables, pages):
     assert len(got) == len(want) > 100 and set(got) == want
 
 
+DAY = dt.datetime(2026, 1, 1, 12)
+
+
+def listing_history(spark, listed, prices, products):
+    """The history of made-up listings (isbn, fetch time), each priced R$ 10,00."""
+    item = ('<li class="zg-item-immersion"><a class="a-link-normal" href="/x/dp/{}/"></a>'
+            '<span class="p13n-sc-price">R$ 10,00</span></li>')
+    pages = spark.createDataFrame([(f"p{i}", item.format(isbn), at) for i, (isbn, at) in enumerate(listed)],
+                                  schemas.FETCHED_PAGES)
+    return fetches.listing_price_history(
+        pages, spark.createDataFrame([(*row, None, None) for row in prices], schemas.PRICES),
+        spark.createDataFrame([(i, None, isbn, None, None, None) for i, isbn in products], schemas.PRODUCTS),
+        spark.createDataFrame([(1, "BRL", None), (2, "USD", None)], schemas.CURRENCIES))
+
+
+def test_listing_history_of_odd_rows(spark):
+    """Missing keys and dates, products that share an ISBN or an id, and days without an offer."""
+    late = DAY + dt.timedelta(days=3)
+    listed = [("a", DAY), ("a", late), ("b", DAY), ("b", DAY), ("c", late), ("d", late), ("outside", DAY), ("e", None)]
+    products = [(1, "a"), (2, "a"), (3, "b"), (3, "c"), (3, "c"), (None, "d"), (4, None), (5, "e")]
+    prices = [(1, 1, 1, 5.0, DAY.date(), DAY), (2, 2, 1, 6.0, DAY.date(), DAY), (3, 1, 1, 7.0, late.date(), DAY),
+              (4, 1, 2, 1.0, DAY.date(), late), (5, 3, 1, 8.0, None, DAY), (6, 3, 1, None, late.date(), late),
+              (7, None, 1, 9.0, DAY.date(), DAY), (8, 5, None, 2.0, DAY.date(), DAY), (9, 4, 1, 3.0, DAY.date(), DAY)]
+    got = [(r.isbn, r.day, r.offer_price) for r in listing_history(spark, listed, prices, products).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("a", DAY.date(), 6.0), ("a", late.date(), 7.0), ("b", DAY.date(), 8.0), ("c", late.date(), None),
+        ("d", late.date(), None), ("outside", DAY.date(), None), ("e", None, None)], key=str)
+
+
+def test_listing_history_gathers_only_listed_days_by_isbn(spark):
+    """Books priced on many days and listed on one."""
+    books, days = range(30), range(40)
+    prices = [(100 * b + d, b, 1, float(d), (DAY + dt.timedelta(days=d)).date(), DAY + dt.timedelta(days=d))
+              for b in books for d in days]
+    history = listing_history(spark, [(f"i{b}", DAY + dt.timedelta(days=9)) for b in books], prices,
+                              [(b, f"i{b}") for b in books])
+    assert {r.offer_price for r in history.collect()} == {9.0}
+    assert shuffled(history) < 3 * len(prices)
+
+
 def test_rebuilt_history(spark, tables, pages, tmp_path):
     w = Warehouse(spark, data_dir(FOLDER), str(tmp_path))
     got = [tuple(r) for r in fetches.rebuild_price_history(w).collect()]
