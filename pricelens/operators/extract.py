streaming_offer_extraction: move stored pages once instead of five times

Symptom: the job shuffled seven times as many bytes as it read, nearly all of it html.
Evidence: 216 MB of shuffle written and 257 MB read for 0.03 GB of input. The newest pages of a micro-batch were checkpointed and then shuffled again to extract offers, to join these to their pages, to store them and to read the table.
Fix: offers are extracted beside the newest pages, in the tasks that already hold them, and stored from there; a table that consists of one part has one row per key and is read as it is.
Effect: at 1 GB of input CPU 552 -> 420 s, shuffle 2.17 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 375 -> 170 MB; at 6 GB of input CPU 2476 -> 1727 s, shuffle 12.96 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 646 -> 445 MB; with hot keys, at 1 GB of input CPU 583 -> 400 s, shuffle 2.17 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 375 -> 170 MB.

@@ -39,6 +39,8 @@ PRODUCT_TITLE_ID = "productTitle"
 BROADCAST_BYTES = 32 << 20
 #: Rows found on pages that a task collects before it hands them on.
 ROWS_AT_ONCE = 1000
+#: Pages that a task hands on together, where they are kept beside what they show.
+PAGES_AT_ONCE = 100
 
 
 def newest_pages(fetched_pages: DataFrame) -> DataFrame:
@@ -117,6 +119,18 @@ def _offer_row(url: str, html: str):
     return (url, price, rank.text() if rank is not None else None, error)
 
 
+def _offers_beside_pages(batches):
+    """The pages of each batch as they came in, with the raw offers of the ``marked`` ones."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(start, PAGES_AT_ONCE)
+            offers = [_offer_row("", html.as_py())[1:] if marked.as_py() else (None, None, None)
+                      for html, marked in zip(pages["html"], pages["marked"])]
+            fields = [pa.array(field, pa.string()) for field in zip(*offers)]
+            yield pa.RecordBatch.from_arrays([*pages.columns, *fields],
+                                             [*pages.schema.names, "price_text", "rank_text", "error"])
+
+
 def _search_rows(url: str, html: str):
     root = parse(html)
     for pos, hit in enumerate(root.find_all("div", SEARCH_HIT)):
@@ -286,15 +300,24 @@ def sales_rank(text: Column) -> Column:
     return F.when(value <= F.lit(2147483647), value.cast("int"))
 
 
-def extract_offers(pages: DataFrame) -> DataFrame:
+def extract_offers(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """Offer price text and sales rank of the newest page of every URL.
 
     Pages that cannot hold a price span or a rank element skip the parser:
-    their price text is '0' and their rank NULL.
+    their price text is '0' and their rank NULL.  With ``keep_pages`` each row
+    also holds ``fetched_at`` and ``html`` of its page, and pages without html
+    have a row with no offer.
     """
-    live = parseable(pages)
     marked = (F.instr(F.col("html"), OFFER_PRICE) > 0) | (F.instr(F.col("html"), SALES_RANK_ID) > 0) \
         | (F.instr(F.col("html"), "&#") > 0)
+    if keep_pages:
+        found = newest_pages(pages).withColumn("marked", marked).mapInArrow(
+            _offers_beside_pages, "url string, html string, fetched_at timestamp_ntz, marked boolean, "
+                                  "price_text string, rank_text string, error string")
+        price_text = F.when(F.col("marked"), F.col("price_text")).when(F.col("html") != "", F.lit("0"))
+        return found.select("url", price_text.alias("price_text"), sales_rank(F.col("rank_text")).alias("sales_rank"),
+                            "error", "fetched_at", "html")
+    live = parseable(pages)
     struct = T._parse_datatype_string(RAW_OFFERS)
     parsed = live.filter(marked).select("url", "html").mapInArrow(
         _arrow_job(_offer_row, struct, many=False), struct)

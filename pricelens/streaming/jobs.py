@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,17 +185,23 @@ class NewestTable:
         self.w, self.name, self.keys, self.order = warehouse, name, keys, order
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        payload = [name for name in self.w.schema(self.name).names if name not in self.keys]
+        given = set(rows.columns) - set(self.keys)
+        payload = [name for name in self.w.schema(self.name).names if name in given]
         return top_per_key(rows, self.keys, self.order, payload)
 
-    def add(self, rows: DataFrame) -> None:
-        self.w.append(self.name, self._newest(rows))
+    def add(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add the newest of ``rows``; ``complete`` derives the table's other columns from these."""
+        newest = self._newest(rows)
+        self.w.append(self.name, complete(newest) if complete else newest)
         sizes = self.w.part_sizes(self.name)
         if sum(sizes) > 2 * max(sizes):
             self.w.replace(self.name, self.read())
 
     def read(self) -> DataFrame:
-        return self._newest(self.w.read(self.name)).select(*self.w.schema(self.name).names)
+        rows = self.w.read(self.name)
+        # Every part is written with one row per key, so a single one is settled.
+        settled = self.w.version(self.name) > 0 and len(self.w.part_sizes(self.name)) == 1
+        return (rows if settled else self._newest(rows)).select(*self.w.schema(self.name).names)
 
 
 def _follow(stream: DataFrame, table: NewestTable, checkpoint: str) -> DataFrame:
@@ -222,9 +229,7 @@ def streaming_offer_extraction(warehouse: Warehouse, pages_path: str, checkpoint
     table = NewestTable(warehouse, "stream_offers", ["url"], ["fetched_at", "html"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pages = extract.newest_pages(batch).checkpoint()
-        offers = extract.extract_offers(pages)
-        table.add(pages.join(offers, pages["url"].eqNullSafe(offers["url"]), "left").drop(offers["url"]))
+        table.add(batch, lambda pages: extract.extract_offers(pages, keep_pages=True))
 
     _run_available(stream, handle, checkpoint)
     return (table.read().filter(F.length("html") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import data_dir, shuffled
 from pricelens.operators import extract
 from pricelens.plans import compare, loads
 from pricelens.sources.warehouse import Warehouse
@@ -102,6 +102,39 @@ def test_upserts_survive_restart_and_late_rows(spark, tmp_path):
     assert got == {"https://h.example/a": ("$3.00", 30), "https://h.example/c": ("0", None)}
 
 
+def test_offers_of_odd_pages(spark, tmp_path):
+    """Made-up pages without url, html or time, and two fetched at the same time, in one or two micro-batches."""
+    import datetime as dt
+
+    from pricelens.sources import schemas
+
+    t = dt.datetime(2026, 3, 1)
+    offer = '<span class="offer-price">{}</span><li id="SalesRank">#1,234 in Books</li>'
+    files = [[(None, offer.format("$1.00"), t), ("tie", offer.format("$2.00"), t), ("gone", offer.format("$3.00"), t),
+              ("blank", offer.format("$4.00"), t), ("kept", offer.format("$5.00"), t), ("old", "<p></p>", None)],
+             [("tie", offer.format("$2.50"), t), ("gone", None, t + dt.timedelta(days=1)), ("two", offer.format("a<b></b>"), t),
+              ("blank", "", t + dt.timedelta(days=1)), ("kept", None, t), ("kept", "", None), ("two", "", None)]]
+    folder = tmp_path / "pages"
+    for rows in files:
+        spark.createDataFrame(rows, schemas.FETCHED_PAGES).coalesce(1).write.mode("append").parquet(str(folder))
+    for max_files in (1, 2):
+        w = Warehouse(spark, data_dir("sf0.001"), str(tmp_path / f"wh{max_files}"))
+        offers = jobs.streaming_offer_extraction(w, str(folder), str(tmp_path / f"ck{max_files}"), max_files)
+        assert {tuple(r) for r in offers.collect()} == {
+            (None, "$1.00", 1234, None, t), ("tie", "$2.50", 1234, None, t), ("kept", "$5.00", 1234, None, t),
+            ("old", "0", None, None, None), ("two", None, 1234, "no_price_text", t)}
+
+
+def test_pages_are_shuffled_once_for_their_offers(spark, tmp_path):
+    """Finding the newest page moves the html; neither its offer nor reading the table does so again."""
+    w = Warehouse(spark, data_dir("sf0.001"), str(tmp_path / "wh"))
+    offers = jobs.streaming_offer_extraction(w, w.inputs.path("fetched_pages"), str(tmp_path / "ck"))
+    assert offers.count() > 50 and shuffled(offers) == 0
+    pages = w.read("fetched_pages")
+    kept = extract.extract_offers(extract.newest_pages(pages), keep_pages=True)
+    assert pages.select("url").distinct().count() <= shuffled(kept) <= pages.count()
+
+
 def test_newest_rows_settle_in_a_bounded_number_of_parts(spark, tmp_path):
     """One price per file and micro-batch, in mixed order and with a file that comes twice."""
     import datetime as dt
