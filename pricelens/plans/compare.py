@@ -168,9 +168,11 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
 
     Observations are first reduced to each product, currency and day's last
     one (partial aggregation, so a hot product costs no more than any other).
-    A running maximum then carries prices forward, and each day with an
+    The latest one so far then carries its price forward, and each day with an
     observation is repeated until the next one.  Each window partition holds
-    one product's days, a bound set by the calendar.
+    one product's days, a bound set by the calendar.  Where every observation
+    has a price and the date of its own time, the last price by day is the
+    latest, so prices are shuffled to these windows without times and ids.
     """
     spark = prices.sparkSession
     home_id, foreign_id = currency_pair(currencies, home, foreign)
@@ -179,7 +181,8 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
               "converted_price double, gap_pct double")
     if rate is None:
         return spark.createDataFrame([], schema)
-    last_day = prices.agg(F.max("observed_date")).collect()[0][0]
+    dated = F.coalesce(F.to_date("observed_at") == F.col("observed_date"), F.lit(False))
+    last_day, in_order = prices.agg(F.max("observed_date"), F.bool_and(dated & F.col("amount").isNotNull())).first()
     if last_day is None:
         return spark.createDataFrame([], schema)
     cur = F.col("currency_id")
@@ -188,18 +191,21 @@ def daily_gap_history(prices: DataFrame, currencies: DataFrame, fx_rates: DataFr
              .groupBy("product_id", F.col("observed_date").alias("day"))
              .agg(F.max(F.when(cur == home_id, _obs("amount"))).alias("h"),
                   F.max(F.when(cur == foreign_id, _obs("amount"))).alias("f")))
+    home_price, foreign_price = F.col("h.amount"), F.col("f.amount")
+    if in_order:
+        daily = daily.select("product_id", "day", home_price.alias("h"), foreign_price.alias("f"))
+        home_price, foreign_price = F.col("h"), F.col("f")
     days = Window.partitionBy("product_id").orderBy("day")
     upto = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day))
-    known = (daily.select("product_id", "day", until.alias("until"), F.max("h").over(upto).alias("h"),
-                          F.max("f").over(upto).alias("f"))
+    latest = [(F.last(side, ignorenulls=True) if in_order else F.max(side)).over(upto).alias(side)
+              for side in ("h", "f")]
+    known = (daily.select("product_id", "day", until.alias("until"), *latest)
              .filter(F.col("h").isNotNull() & F.col("f").isNotNull())
              .select("product_id", F.explode(F.sequence("day", "until")).alias("day"), "h", "f"))
-    converted = F.col("f.amount") * F.lit(rate)
-    return known.select("product_id", "day", F.col("h.amount").alias("home_price"),
-                        F.col("f.amount").alias("foreign_price"),
-                        converted.alias("converted_price"),
-                        price_gap(F.col("h.amount"), converted).alias("gap_pct"))
+    converted = foreign_price * F.lit(rate)
+    return known.select("product_id", "day", home_price.alias("home_price"), foreign_price.alias("foreign_price"),
+                        converted.alias("converted_price"), price_gap(home_price, converted).alias("gap_pct"))
 
 
 def daily_gap_summary(prices: DataFrame, currencies: DataFrame, fx_rates: DataFrame,

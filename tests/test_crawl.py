@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from helpers import shuffled
 from pricelens.plans import compare, discovery, history
 from pricelens.sources.warehouse import Warehouse
 
@@ -110,6 +111,33 @@ def test_daily_gaps_carry_prices_forward(spark):
     assert days == {2: (1, 1, 1.0), 3: (1, 1, 1.0), 4: (1, 0, None), 5: (1, 0, None)}
 
 
+def test_daily_gaps_of_odd_observations(spark):
+    """Observations dated by another day than their time, without a price, a time, a date or a product."""
+    def at(day):
+        return T0 + dt.timedelta(day)
+
+    rows = [(1, 1, 1, 60.0, 0, 5), (2, 1, 1, 70.0, 2, 2), (3, 1, 2, 10.0, 0, 0),  # 60 stays the latest price
+            (4, 2, 1, 5.0, 0, 0), (5, 2, 1, None, 1, 1), (6, 2, 2, 10.0, 0, 0),
+            (7, 3, 1, 8.0, 1, None), (8, 3, 1, 9.0, 1, 1), (9, 3, 2, 10.0, 1, None),
+            (10, None, 1, 1.0, 0, 0), (11, None, 2, 1.0, 0, 0), (12, 1, 2, 99.0, None, 9)]
+    prices = spark.createDataFrame(
+        [(n, p, c, a, None if d is None else at(d).date(), None if t is None else at(t), 1, None)
+         for n, p, c, a, d, t in rows], PRICES)
+    got = compare.daily_gap_history(prices, *_rates(spark)).orderBy("product_id", "day").collect()
+    assert [(r.product_id, r.day.day, r.home_price, r.foreign_price) for r in got] == [
+        (1, 1, 60.0, 10.0), (1, 2, 60.0, 10.0), (1, 3, 60.0, 10.0), (2, 1, 5.0, 10.0), (2, 2, None, 10.0),
+        (2, 3, None, 10.0), (3, 2, 9.0, 10.0), (3, 3, 9.0, 10.0)]
+
+
+def test_daily_gaps_shuffle_bare_prices_to_their_product(spark):
+    """Of well-dated observations, times and ids move once, to find the last one of a day."""
+    rows = [(p, c, 10.0 * c, d, 1) for p in range(20) for d in range(30) for c in (1, 2)]
+    gaps = compare.daily_gap_history(_prices(spark, rows), *_rates(spark))
+    assert gaps.count() == 600
+    first = 8 * (5 + 2 * 4)  # bytes of a product's day with two observations of three fields each
+    assert shuffled(gaps, "dataSize") < 1.5 * 600 * first
+
+
 def test_rank_movers(spark):
     # Product 1 has two observations in one load; product 2 has none seven days back.
     prices = _prices(spark, [(1, 1, 1.0, 0, 50), (1, 1, 1.0, 3, 30), (1, 1, 1.0, 3, 20), (1, 1, 1.0, 4, 9),
